@@ -44,9 +44,22 @@ def _literal_map(entries: dict) -> Column:
 
 def first_match(col: Column, rules: Iterable[Rule]) -> Column:
     """``col`` recoded by the first matching rule; the value itself when no rule matches."""
+    order, labels = _compile(col, rules)
+    if order is None:
+        return col
+    return F.coalesce(F.try_element_at(_literal_map(labels), order), col)
+
+
+def matching_rule(col: Column, rules: Iterable[Rule]) -> Column:
+    """The order of the first rule matching ``col``; null when none matches (or ``col`` is null)."""
+    order, _ = _compile(col, rules)
+    return F.lit(None).cast("int") if order is None else order
+
+
+def _compile(col: Column, rules: Iterable[Rule]) -> tuple[Column | None, dict[int, str]]:
     rules = sorted(rules, key=lambda r: r.order)
     if not rules:
-        return col
+        return None, {}
     exact: dict[str, int] = {}
     by_length: dict[int, dict[str, int]] = {}
     labels: dict[int, str] = {}
@@ -66,5 +79,5 @@ def first_match(col: Column, rules: Iterable[Rule]) -> Column:
     for length, table in sorted(by_length.items()):
         hits.append(F.try_element_at(_literal_map(table), F.substring(col, 1, length)))
     winner = hits[0] if len(hits) == 1 else F.least(*hits)
-    return F.coalesce(F.try_element_at(_literal_map(labels), winner), col)
+    return winner, labels
 
