@@ -61,12 +61,18 @@ def newer_than(source: DataFrame, target: DataFrame, cursor: str = CURSOR) -> Da
 def upsert(target: DataFrame, delta: DataFrame, key: str = KEY) -> DataFrame:
     """Target rows whose key is in no delta row, plus every delta row.
 
-    Null keys never match: target rows with a null key stay and delta rows with one are added.
-    Repeated delta keys are all kept.  The anti join's build side is the delta's distinct keys.
+    Null keys never match: target rows with a null key stay and delta rows with one are added,
+    except that a null-key target row equal in every column to a delta row is replaced by it,
+    so applying the same delta twice gives the same table.  Repeated delta keys are all kept.
+    The anti join's build side is the delta's distinct keys; the full-row comparison only
+    touches the (rare) null-key rows.
     """
-    delta_keys = delta.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = target.join(delta_keys, key, "left_anti")
-    return kept.unionByName(delta)
+    delta_keys = delta.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    keyed = target.where(F.col(key).isNotNull()).join(delta_keys, F.col(key) == F.col("_k"), "left_anti")
+    t, d = target.where(F.col(key).isNull()).alias("_t"), delta.where(F.col(key).isNull()).alias("_d")
+    same_row = [F.col(f"_t.{c}").eqNullSafe(F.col(f"_d.{c}")) for c in target.columns]
+    unkeyed = t.join(d, same_row, "left_anti").select(*[F.col(f"_t.{c}").alias(c) for c in target.columns])
+    return keyed.unionByName(unkeyed).unionByName(delta)
 
 
 def _sequenced(batches: DataFrame, staging: DataFrame | None, batch: str) -> DataFrame:
@@ -115,7 +121,8 @@ def _qualifies(cursor: str, lookback_days: int) -> Column:
     """Whether a row belongs to its batch's delta.  A batch whose cursor is null (nothing dated
     has been loaded yet) is treated like a first build."""
     bound = F.col(_CUR) if lookback_days == 0 else F.date_sub(F.col(_CUR), lookback_days)
-    return F.col(_FIRST) | F.col(_CUR).isNull() | (F.col(cursor) > bound)
+    newer = F.coalesce(F.col(cursor) > bound, F.lit(False))
+    return F.col(_FIRST) | F.col(_CUR).isNull() | newer
 
 
 def _surviving(delta: DataFrame, key: str) -> DataFrame:
