@@ -76,9 +76,22 @@ def _fields(line: Column) -> Column:
 
 
 def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per file: its column names, read from its first line."""
+    """One row per file: its column names, and whether they can map a record (the right number of
+    distinct names covering every schema column)."""
     names = F.transform(_fields(_without_cr(F.col("line"))), _text)
-    return lines.where(F.col("line_number") == 1).select(F.col("file_name").alias("_file"), names.alias("_names"))
+    return (
+        lines.where(F.col("line_number") == 1)
+        .select(F.col("file_name").alias("_file"), names.alias("_names"))
+        .select(
+            "_file",
+            "_names",
+            (
+                (F.size("_names") == len(schema.fields))
+                & (F.size(F.array_distinct("_names")) == len(schema.fields))
+                & F.forall(F.array(*[F.lit(f.name) for f in schema.fields]), lambda c: F.array_contains("_names", c))
+            ).alias("_usable"),
+        )
+    )
 
 
 def parse_export_lines(lines: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataFrame:
@@ -88,53 +101,63 @@ def parse_export_lines(lines: DataFrame, schema: StructType = EXPORT_SCHEMA) ->
 
     Columns: the schema's columns, ``export_date``, ``file_name``, ``line_number``, ``line``,
     ``reason``.
+
+    The work is split over stacked projections so that each expensive step runs once per line:
+    extract the fields, key them by the file's header names, lay them out in schema order, then
+    type and check them.
     """
     n = len(schema.fields)
     data = lines.where(F.col("line_number") > 1).withColumn("_line", _without_cr(F.col("line")))
     headers = _headers(lines, schema)
     joined = data.join(headers, data["file_name"] == headers["_file"], "left")
-    shaped = F.col("_line").rlike(_line_pattern(n))
-    raw_fields = F.when(shaped, _fields(F.col("_line")))
-    by_name = F.when(
-        shaped & (F.size(F.array_distinct(F.col("_names"))) == n),
-        F.map_from_arrays(F.col("_names"), raw_fields),
-    )
-    with_map = joined.select("*", by_name.alias("_map"), shaped.alias("_shaped"))
-
-    texts = {f.name: _text(F.try_element_at(F.col("_map"), F.lit(f.name))) for f in schema.fields}
-    typed: dict[str, Column] = {}
-    bad_number = F.lit(False)
-    bad_date = F.lit(False)
-    bad_time = F.lit(False)
-    for field in schema.fields:
-        text = texts[field.name]
-        if isinstance(field.dataType, (LongType, IntegerType)):
-            parsed = F.when(text.rlike(_INTEGER), text.try_cast(field.dataType))
-            bad_number = bad_number | (text.isNotNull() & parsed.isNull())
-        elif isinstance(field.dataType, DateType):
-            parsed = F.try_to_date(text, DATE_FORMAT)
-            bad_date = bad_date | (text.isNotNull() & parsed.isNull())
-        elif isinstance(field.dataType, TimestampNTZType):
-            parsed = _ntz_time(text)
-            bad_time = bad_time | (text.isNotNull() & parsed.isNull())
-        else:
-            parsed = text
-        typed[field.name] = parsed.cast(field.dataType).alias(field.name)
+    keep = ["file_name", "line_number", "line"]
+    shaped = F.coalesce(F.col("_usable"), F.lit(False)) & F.col("_line").rlike(_line_pattern(n))
+    step1 = joined.select(*keep, shaped.alias("_ok"), "_names", F.transform(_fields(F.col("_line")), _text).alias("_t"))
+    step2 = step1.select(*keep, "_ok", F.when(F.col("_ok"), F.map_from_arrays("_names", "_t")).alias("_m"))
+    step3 = step2.select(*keep, "_ok", F.array(*[F.col("_m")[f.name] for f in schema.fields]).alias("_v"))
+
+    def text(i: int) -> Column:
+        return F.col("_v")[i]
+
+    ints = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, (LongType, IntegerType))]
+    dates = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, DateType)]
+    times = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, TimestampNTZType)]
+
+    def as_integer(v: Column) -> Column:
+        return F.when(v.rlike(_INTEGER), v.try_cast("bigint"))
+
+    def as_date(v: Column) -> Column:
+        return F.try_to_date(v, DATE_FORMAT)
+
+    def any_bad(indexes: list[int], parse) -> Column:
+        checks = [text(i).isNotNull() & parse(text(i)).isNull() for i in indexes]
+        out = checks[0]
+        for c in checks[1:]:
+            out = out | c
+        return out
+
     reason = (
-        F.when(~F.col("_shaped") | F.col("_map").isNull(), F.lit("field_count"))
-        .when(bad_number, F.lit("bad_number"))
-        .when(bad_date, F.lit("bad_date"))
-        .when(bad_time, F.lit("bad_timestamp"))
+        F.when(~F.col("_ok"), F.lit("field_count"))
+        .when(any_bad(ints, as_integer), F.lit("bad_number"))
+        .when(any_bad(dates, as_date), F.lit("bad_date"))
+        .when(any_bad(times, _ntz_time), F.lit("bad_timestamp"))
     )
+    typed = []
+    for i, field in enumerate(schema.fields):
+        if i in ints:
+            value = as_integer(text(i))
+        elif i in dates:
+            value = as_date(text(i))
+        elif i in times:
+            value = _ntz_time(text(i))
+        else:
+            value = text(i)
+        typed.append(value.cast(field.dataType).alias(field.name))
     export_date = F.to_date(F.regexp_extract(F.col("file_name"), _FILE_DAY, 1), "yyyyMMdd")
-    return with_map.select(
-        *typed.values(),
-        export_date.alias("export_date"),
-        "file_name",
-        "line_number",
-        "line",
-        reason.alias("reason"),
-    )
+    out = step3.select(*typed, export_date.alias("export_date"), *keep, reason.alias("reason"))
+    # The parsed rows pass through a one-element generator: a later filter on ``reason`` then
+    # applies to the parsed columns instead of being pushed below and re-deriving the fields.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def _text(raw: Column) -> Column:
