@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-# CSV options that make a write/read round trip lossless for text: RFC 4180 doubled quotes,
-# no whitespace trimming, nulls as empty unquoted fields and empty strings as "".
+# CSV options that make a write/read round trip lossless for text: RFC 4180 doubled quotes, no
+# whitespace trimming, empty strings written as "" and nulls as the conventional \N marker
+# (with an empty null marker, Spark would read an empty string back as null).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
