@@ -126,10 +126,19 @@ def _qualifies(cursor: str, lookback_days: int) -> Column:
 
 
 def _surviving(delta: DataFrame, key: str) -> DataFrame:
-    """Delta rows not superseded by a later batch's delta holding the same key."""
-    keyed = delta.where(F.col(key).isNotNull())
+    """Delta rows not superseded by a later batch's delta holding the same key.
+
+    Keyed rows are shuffled by key once; the last batch per key is aggregated from that same
+    exchange and joined back without another shuffle (both sides are already partitioned by the
+    key).  Rows with a null key always survive and never enter the shuffle, so they cannot pile
+    up in the one partition that null hashes to.
+    """
+    keyed = delta.where(F.col(key).isNotNull()).repartition(F.col(key))
     last = keyed.groupBy(F.col(key).alias("_k")).agg(F.max(_SEQ).alias("_last"))
-    kept = keyed.join(last, (F.col(key) == F.col("_k")) & (F.col(_SEQ) == F.col("_last")), "left_semi")
+    # a row's batch is never after its key's last batch, so ">=" selects the last batch; unlike
+    # "==" it is not turned into a second join key, which would force another shuffle
+    kept = keyed.join(last, F.col(key) == F.col("_k"), "inner").where(F.col(_SEQ) >= F.col("_last"))
+    kept = kept.select(*delta.columns)
     return kept.unionByName(delta.where(F.col(key).isNull()))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberstar.operators import dimensions, incremental, marts, reports
@@ -61,15 +61,14 @@ def load_export(
 
 
 def write_extract(store: TableStore, fact: DataFrame, n: int = EXTRACT_ROWS) -> str:
-    """Write a CSV folder with a header holding at most ``n`` rows of ``fact``; returns its path."""
+    """Write a CSV folder with a header holding at most ``n`` rows of ``fact``; returns its path.
+
+    Each extract goes to a new folder and becomes current only once complete."""
     previous = store.current(EXTRACT)
     version = 1 if previous is None else previous.version + 1
     path = f"{store.root}/{EXTRACT}/v{version:08d}"
     files.write_csv(files.extract(fact, n).coalesce(1), path, mode="errorifexists")
-    store.spark.createDataFrame(
-        [(EXTRACT, version, path, "{}", dt.datetime.now())],
-        "table string, version bigint, path string, meta string, committed_at timestamp_ntz",
-    ).coalesce(1).write.mode("append").parquet(store.log_path)
+    store.commit(EXTRACT, path)
     return path
 
 

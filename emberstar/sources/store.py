@@ -18,7 +18,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "table string, version bigint, path string, meta string, committed_at timestamp_ntz"
@@ -36,6 +35,19 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: dict[str, list[Commit]] | None = None
+
+    def _all_commits(self) -> dict[str, list[Commit]]:
+        """Every commit by table, read from the log once per store object; this object's own
+        writes keep it current (a store has one writer)."""
+        if self._seen is None:
+            self._seen = {}
+            log = self._log()
+            if log is not None:
+                for r in log.orderBy("version").collect():
+                    commit = Commit(r["table"], r["version"], r["path"], json.loads(r["meta"] or "{}"))
+                    self._seen.setdefault(commit.table, []).append(commit)
+        return self._seen
 
     @property
     def log_path(self) -> str:
@@ -49,14 +61,8 @@ class TableStore:
 
     def current(self, table: str) -> Commit | None:
         """The latest committed version of ``table``, or None if it was never written."""
-        log = self._log()
-        if log is None:
-            return None
-        rows = log.where(F.col("table") == table).orderBy(F.desc("version")).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return Commit(r["table"], r["version"], r["path"], json.loads(r["meta"] or "{}"))
+        commits = self._all_commits().get(table)
+        return commits[-1] if commits else None
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
@@ -90,16 +96,21 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        return self.commit(table, path, meta, version)
+
+    def commit(self, table: str, path: str, meta: dict | None = None, version: int | None = None) -> Commit:
+        """Record ``path`` (fully written) as the next version of ``table``."""
+        if version is None:
+            previous = self.current(table)
+            version = 1 if previous is None else previous.version + 1
         record = (table, version, path, json.dumps(meta or {}, default=str), dt.datetime.now())
         self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return Commit(table, version, path, meta or {})
+        commit = Commit(table, version, path, meta or {})
+        self._all_commits().setdefault(table, []).append(commit)
+        return commit
 
     def _commits(self, table: str) -> list[Commit]:
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.where(F.col("table") == table).orderBy("version").collect()
-        return [Commit(r["table"], r["version"], r["path"], json.loads(r["meta"] or "{}")) for r in rows]
+        return list(self._all_commits().get(table, []))
 
     def has_batch(self, table: str, batch_id: int) -> bool:
         """Whether a part written by stream batch ``batch_id`` is committed to ``table``."""
