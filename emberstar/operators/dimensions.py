@@ -115,3 +115,52 @@ def check_keys(df: DataFrame, key: str = "id", batch: str = "export_date") -> Da
         "null_ids",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("repeated_ids", "rows_with_repeated_ids", "carried_ids")],
     )
+
+
+def with_keys(fact: DataFrame, columns: Sequence[str], suffix: str = "_id") -> DataFrame:
+    """The fact with a foreign key ``<column>_id`` per coded column: the code half of its value."""
+    return fact.withColumns({f"{c}{suffix}": code_of(F.col(c)) for c in columns})
+
+
+def unique_dimensions(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every listed column's unique dimension in one table ``(dimension, id, description)``, one
+    row per (dimension, id), built from one scan as :func:`unique_dimension` builds one."""
+    long = fact.select(*columns).unpivot([], list(columns), "_column", "_value")
+    pairs = long.select(
+        "_column", code_of(F.col("_value")).alias("id"), description_of(F.col("_value")).alias("description")
+    )
+    counted = pairs.groupBy("_column", "id", "description").agg(F.count(F.lit(1)).alias("_rows"))
+    best = counted.groupBy("_column", "id").agg(
+        F.min_by("description", F.struct(F.negative("_rows"), F.col("description"))).alias("description")
+    )
+    return best.select(F.concat(F.col("_column"), F.lit("_dimension")).alias("dimension"), "id", "description")
+
+
+def with_labels(fact: DataFrame, dims: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The fact with ``<column>_id`` and ``<column>_label`` for each coded column, resolved
+    against unique dimensions ``(dimension, id, description)``.
+
+    Each lookup is a left join on one row per id, so the fact keeps its row count (a null key
+    finds no label).  The joins
+    carry no broadcast hint: adaptive execution broadcasts a dimension once its measured size
+    is below the broadcast threshold and keeps a shuffle join otherwise.
+    """
+    out = with_keys(fact, columns)
+    for c in columns:
+        d = dims.where(F.col("dimension") == f"{c}_dimension").select(
+            F.col("id").alias(f"{c}_id"), F.col("description").alias(f"{c}_label")
+        )
+        out = out.join(d, f"{c}_id", "left")
+    keys = [f"{c}_id" for c in columns]
+    return out.select(*fact.columns, *keys, *[f"{c}_label" for c in columns])
+
+
+def orphaned_keys(fact: DataFrame, dims: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per coded column, the fact rows whose key has no row in its dimension, counted:
+    ``(dimension, orphaned_rows)`` for dimensions with at least one orphan."""
+    keys = with_keys(fact, columns).select(*[f"{c}_id" for c in columns]).unpivot(
+        [], [f"{c}_id" for c in columns], "_column", "id"
+    )
+    keys = keys.select(F.concat(F.regexp_replace("_column", "_id$", ""), F.lit("_dimension")).alias("dimension"), "id")
+    missing = keys.join(dims.select("dimension", "id"), ["dimension", "id"], "left_anti")
+    return missing.groupBy("dimension").agg(F.count(F.lit(1)).alias("orphaned_rows"))
