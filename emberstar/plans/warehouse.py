@@ -157,10 +157,13 @@ DASHBOARD: dict[str, Callable[[DataFrame], DataFrame]] = {
 def dashboard_refresh(store: TableStore, fact: DataFrame, start, end) -> DataFrame:
     """Recompute every dashboard dataset for one date range, each stored as its own table.
 
-    The range filter is applied once and the filtered rows are reused by all seven datasets.
+    The range's rows are stored once (the date filter reaches the fact's scan), and all seven
+    datasets are aggregated from that stored copy instead of each recomputing the fact.
     Returns the stored headline figures.
     """
-    rows = reports.in_date_range(fact, start, end)
+    meta = {"start": str(start), "end": str(end)}
+    store.write("dashboard_rows", reports.in_date_range(fact, start, end), meta=meta)
+    rows = store.read("dashboard_rows")
     for name, build in DASHBOARD.items():
-        store.write(name, build(rows), meta={"start": str(start), "end": str(end)})
+        store.write(name, build(rows), meta=meta)
     return store.read("dashboard_kpis")
