@@ -32,6 +32,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberstar.session import checkpoint_root
+
 KEY = "id"
 CURSOR = "incident_date"
 BATCH = "export_date"
@@ -194,6 +196,7 @@ def replay(
     cursors = _running_cursors(batch_table)
     delta = _attach(rows, cursors, batch).where(_qualifies(cursor, lookback_days))
     if lookback_days > 0:
+        checkpoint_root(batches.sparkSession)
         rounds = 0
         while True:
             cursors = cursors.checkpoint()
