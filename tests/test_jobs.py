@@ -175,3 +175,26 @@ def test_fact_with_labels(spark, base):
     heat = {r.id: r.description for r in dimensions.unique_dimension(spark, base, "heat_source").collect()}
     for r in labelled.select("heat_source_id", "heat_source_label").distinct().collect():
         assert heat[r.heat_source_id] == r.heat_source_label
+
+
+def test_cardinality_lists_empty_columns(spark):
+    from emberstar.operators.profiling import approx_cardinality
+
+    df = spark.createDataFrame([("a", None), ("b", None), ("a", None)], "x string, y string")
+    got = {r.column_name: (r.rows, r.approx_distinct) for r in approx_cardinality(df, ["x", "y"]).collect()}
+    assert got == {"x": (3, 2), "y": (0, 0)}
+
+
+def test_keys_labels_and_orphans(spark):
+    from emberstar.operators import dimensions as dims_ops
+
+    fact = spark.createDataFrame([("11 a",), ("11  a",), ("12 b",), ("",)], "heat_source string")
+    dims = dims_ops.unique_dimensions(fact, ["heat_source"])
+    got = {r.id: r.description for r in dims.collect()}
+    assert got == {"11": "a", "12": "b", "": ""}
+    labelled = dims_ops.with_labels(fact, dims, ["heat_source"]).collect()
+    assert len(labelled) == 4
+    assert sorted((r.heat_source_id, r.heat_source_label) for r in labelled) == [("", ""), ("11", "a"), ("11", "a"), ("12", "b")]
+    partial = dims.where("id <> '12'")
+    orphans = dims_ops.orphaned_keys(fact, partial, ["heat_source"]).collect()
+    assert [(r.dimension, r.orphaned_rows) for r in orphans] == [("heat_source_dimension", 1)]
