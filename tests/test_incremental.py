@@ -127,3 +127,18 @@ def test_upsert_and_newer_than(spark):
     assert sorted(r.estimated_property_loss for r in newer) == [11, 12]
     empty = target.limit(0)
     assert incremental.newer_than(delta, empty).count() == 3
+
+
+def test_hot_key_matches_sequential_loop(spark):
+    # made-up batches in which one id holds most rows of every export
+    rows = []
+    for day in range(1, 6):
+        for j in range(40):
+            rows.append((99, D(2025, 1, day * 2 + j % 2), j, D(2025, 1, day * 2 + 1)))
+        rows.append((day, D(2025, 1, day * 2 + 1), 1000 + day, D(2025, 1, day * 2 + 1)))
+        rows.append((None, D(2025, 1, day * 2 + 1), 2000 + day, D(2025, 1, day * 2 + 1)))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = incremental.replay(df).toPandas()
+    exp = sequential_replay(df.toPandas())
+    cols = ["id", "incident_date", "estimated_property_loss", "export_date"]
+    assert as_counter(got, cols) == as_counter(exp, cols)
