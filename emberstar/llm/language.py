@@ -22,6 +22,8 @@ from emberstar.llm.storing import stored
 
 #: Labelled texts to learn from, for each language at most.
 SAMPLE = 400
+#: Languages to learn, the most frequent first.
+LANGUAGES = 500
 #: Hashed trigram features.
 FEATURES = 2048
 #: Answer for texts without a letter.
@@ -112,10 +114,11 @@ def pairwise(sample: DataFrame, column: str, names: list[str]) -> Choice:
 def sample_of(labelled: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows of each ``lang``, chosen by a hash of the text.
 
-    A first pass thins out frequent languages where they are read, so few texts are shuffled.
+    A first pass thins out frequent languages where they are read, so few texts are shuffled.  It
+    needs one row for each of at most LANGUAGES languages, which is what gets broadcast.
     """
     chance = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    counts = labelled.groupBy("lang").count()
+    counts = F.broadcast(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES))
     return (
         labelled.join(counts, "lang").where(chance * F.col("count") < 1.5 * size)
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
