@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from emberstar.llm import benchmark_overlap as overlap
-from emberstar.llm import byte_bpe, language, near_copies, personal_data, secrets
+from emberstar.llm import (
+    byte_bpe, language, main_text, near_copies, outliers, personal_data, repeated_text, secrets, token_lengths,
+)
 from emberstar.llm.spans import listed, of_kinds
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -83,3 +85,28 @@ def tokenize_documents(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Word statistics of each document, and whether it is kept for training."""
+    return outliers.judged(table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def remove_repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the lines and long sentences that an earlier document holds."""
+    return repeated_text.without_repeats(table(spark, tables, "documents").select("doc_id", "text")).select(
+        "doc_id", "text", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def count_token_lengths(spark: SparkSession, tables: str) -> DataFrame:
+    """The histogram of document lengths in tokens, with the answers for every context limit."""
+    docs = byte_bpe.with_tokens(table(spark, tables, "documents").select("text"), rank_file())
+    return token_lengths.length_histogram(docs.select(F.size("ids").alias("n_tokens")))
+
+
+def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = table(spark, tables, "pages").select("page_id", "url", "html")
+    return main_text.with_main_text(pages, main_text.learn(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
