@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberstar.llm import benchmark_overlap, byte_bpe, jobs, language, near_copies, secrets
-from emberstar.llm.storing import stored
+from emberstar.llm.storing import packed, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and those without a letter."""
-    found = language.with_language(docs, language.learn(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.with_language(packed(docs), language.learn(docs))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ LANGUAGES = 500
 FEATURES = 2048
 #: Answer for texts without a letter.
 UNKNOWN = "und"
+#: Answer for other texts where no language could be learned.
+UNLEARNED = "mis"
 #: Language families by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
     "germanic": "af da de en fo fy is lb nb nl nn no sv yi",
@@ -86,7 +88,9 @@ class Model(NamedTuple):
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         rows = [i for i, t in enumerate(texts) if t and HAS_LETTER(t)]
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        if not rows or not self.families.names:
+        if not self.families.names:
+            return [UNLEARNED if t and HAS_LETTER(t) else UNKNOWN for t in texts], scores
+        if not rows:
             return names, scores
         features = np.array([trigrams(texts[i]) for i in rows])
         family, sure = self.families.pick(features)
@@ -107,7 +111,7 @@ def pairwise(sample: DataFrame, column: str, names: list[str]) -> Choice:
             .select("features", (F.col(column) == names[a]).cast("double").alias("label")))
         for a, b in pairs
     ]
-    weights = np.array([f.coefficients.toArray() for f in fits]).reshape(len(fits), -1).T
+    weights = np.array([f.coefficients.toArray() for f in fits]).reshape(len(fits), FEATURES).T
     return Choice(names, pairs, weights, np.array([f.intercept for f in fits]))
 
 
@@ -151,8 +155,8 @@ def learn(labelled: DataFrame, size: int = SAMPLE) -> Model:
 def with_language(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1).
 
-    Null texts and texts without a letter get :data:`UNKNOWN` and 0, as does every text where
-    nothing could be learned.
+    Null texts and texts without a letter get :data:`UNKNOWN` and 0.  Where nothing could be learned,
+    the others get :data:`UNLEARNED` and 0.
     """
 
     @F.pandas_udf("lang string, score double")
@@ -162,5 +166,5 @@ def with_language(docs: DataFrame, model: Model, text: str = "text") -> DataFram
             yield pd.DataFrame({"lang": [x for names, _ in parts for x in names],
                                 "score": [x for _, scores in parts for x in scores]})
 
-    return (docs.withColumn("_found", predicted(F.col(text)))
-            .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found"))
+    return (docs.withColumn("_language", predicted(F.col(text)))
+            .withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language"))

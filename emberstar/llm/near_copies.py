@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType
 
-from emberstar.llm.storing import stored
+from emberstar.llm.storing import packed, stored
 
 RADIUS = 2
 SEED = 42
@@ -130,8 +130,9 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, shingle: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``id``, ``text_key``, ``bits`` and ``component_id``.
+    """One row per row of ``docs``: ``id``, ``text_key``, ``bits``, ``component`` and ``component_id``.
 
+    ``component`` tells groups apart even where different texts share an id.
     ``component_id`` is the smallest id among the documents reachable over links, the row's own
     included; rows with a null id are linked like any other and count for no smallest id.  Null and
     wordless texts have fingerprint 0.  Repeated rows each get their row.
@@ -144,8 +145,9 @@ def near_copies(docs: DataFrame, shingle: int = 3, id: str = "doc_id", text: str
         values.withColumn("node", F.xxhash64("bits")).join(group, "node", "left")
         .select("bits", "first_id", F.coalesce("component", "node").alias("component")), "fingerprint-groups")
     first = stored(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "first-ids")
-    named = stored(grouped.join(first, "component").select("bits", "component_id"), "fingerprint-components")
-    return marked.join(named, "bits").select(F.col("doc_id").alias(id), "text_key", "bits", "component_id")
+    named = stored(grouped.join(first, "component").select("bits", "component", "component_id"), "fingerprint-components")
+    return marked.join(named, "bits").select(
+        F.col("doc_id").alias(id), "text_key", "bits", "component", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -156,10 +158,7 @@ def one_of_each(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     found = near_copies(docs, shingle)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
-    # Documents without any id form components of their own fingerprints.
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("bits "), F.col("bits").cast("string")))
-    stay = stored(found.groupBy(group.alias("group")).agg(first.alias("first")).select("first.doc_id", "first.text_key"),
-                  "first-documents")
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(stay["doc_id"]) & (keyed["_text_key"] == stay["text_key"])
-    return keyed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    stay = stored(found.groupBy("component").agg(first.alias("first")).select("first.doc_id", "first.text_key"), "first-documents")
+    rows = packed(docs).drop("text")
+    same = rows["doc_id"].eqNullSafe(stay["doc_id"]) & (rows["text_key"] == stay["text_key"])
+    return rows.join(stay, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from emberstar.llm.spans import masked
-from emberstar.llm.storing import stored
+from emberstar.llm.storing import packed, stored
 
 #: Words that end a unit with their sentence.
 LONG = 8
@@ -63,8 +63,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Null texts stay null.  Rows that repeat both id and text count as one document and are cut alike;
     documents without an id come last in the order.
     """
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    found = stored(with_units(keyed.select("doc_id", F.col("_text_key").alias("text_key"), "text"))
+    rows = packed(docs)
+    found = stored(with_units(rows.select("doc_id", "text_key", "text"))
                    .select("doc_id", "text_key", F.explode("units").alias("u")).select("doc_id", "text_key", "u.*"), "text-units")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
     firsts = stored(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -72,7 +72,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     later = found.join(firsts, "digest").where(place != F.col("first"))
     cuts = later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
     cuts = stored(cuts, "removed-units").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "removed")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_text_key").eqNullSafe(F.col("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     removed = F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>"))
-    return (keyed.join(cuts, same, "left").withColumn("removed", removed)
-            .withColumn("text", masked(F.col("text"), F.col("removed"), "")).select(*docs.columns, "removed"))
+    rows = rows.join(cuts, same, "left").withColumn("removed", removed)
+    new = {"text": masked(F.col("text"), F.col("removed"), "")}
+    kept = [c for c in docs.columns if c != "removed"]
+    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in kept), "removed")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from emberstar.llm.spans import find, in_order, masked, run_start
+from emberstar.llm.storing import packed
 
 #: Kinds that are reported wherever they stand, in the order of spans with the same start.
 CERTAIN = ["assign", "access", "hex"]
@@ -93,13 +94,14 @@ def secrets(docs: DataFrame, text: str = "text", name: str = "secrets") -> DataF
         return F.filter(find(whole, kind, PATTERNS[kind]), lambda s: valid(kind, s["value"]))
 
     found = in_order(F.concat(*map(of, kinds)), kinds)
-    return docs.withColumn("_parts", found).withColumn(name, reported(F.col("_parts"))).drop("_parts")
+    return docs.withColumn("_secret_parts", found).withColumn(name, reported(F.col("_secret_parts"))).drop("_secret_parts")
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every reported secret in ``text`` replaced by :data:`MASK`, and ``n_chars`` to match."""
-    clean = secrets(docs, name="_secrets").withColumn("text", masked(F.col("text"), F.col("_secrets"), MASK))
+    found = secrets(packed(docs)).withColumn("text", masked(F.col("text"), F.col("secrets"), MASK))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = F.when(F.size("_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        clean = clean.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

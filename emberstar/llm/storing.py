@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from emberstar.session import fresh_dir
 
@@ -24,9 +24,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_key(text: Column) -> Column:
-    """Tells apart rows that share a document id but not their text."""
-    return F.xxhash64(text)
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, a ``text_key`` that tells apart texts under one id, and all columns as ``row``.
+
+    Filters work on these names and return ``row.*``, whatever else the documents' columns are called.
+    """
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), row)
 
 
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
