@@ -156,11 +156,11 @@ def with_labels(fact: DataFrame, dims: DataFrame, columns: Sequence[str]) -> Dat
 
 
 def orphaned_keys(fact: DataFrame, dims: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per coded column, the fact rows whose key has no row in its dimension, counted:
-    ``(dimension, orphaned_rows)`` for dimensions with at least one orphan."""
+    """Keys in ``fact`` that their dimension lacks: ``(dimension, id, orphaned_rows)``, one row for
+    each such key."""
     keys = with_keys(fact, columns).select(*[f"{c}_id" for c in columns]).unpivot(
         [], [f"{c}_id" for c in columns], "_column", "id"
     )
     keys = keys.select(F.concat(F.regexp_replace("_column", "_id$", ""), F.lit("_dimension")).alias("dimension"), "id")
     missing = keys.join(dims.select("dimension", "id"), ["dimension", "id"], "left_anti")
-    return missing.groupBy("dimension").agg(F.count(F.lit(1)).alias("orphaned_rows"))
+    return missing.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("orphaned_rows"))

@@ -113,8 +113,9 @@ def _attach(rows: DataFrame, cursors: DataFrame, batch: str) -> DataFrame:
     small = cursors.select(
         _SEQ, F.col(_SRC).alias("_src_b"), F.col("_batch").alias("_batch_b"), _CUR, _FIRST
     )
+    # One row per export: the calendar bounds it, so every task can hold it.
     joined = rows.join(
-        small, (F.col(_SRC) == F.col("_src_b")) & key.eqNullSafe(F.col("_batch_b")), "inner"
+        F.broadcast(small), (F.col(_SRC) == F.col("_src_b")) & key.eqNullSafe(F.col("_batch_b")), "inner"
     )
     return joined.drop("_src_b", "_batch_b")
 

@@ -77,38 +77,20 @@ def by_neighborhood_collated(df: DataFrame, collation: str = COLLATION) -> DataF
     return grouped.select(DISTRICT, *STANDARD_MEASURES)
 
 
-APPROX_RSD = 0.01
-"""Relative standard deviation of the distinct-count sketches: a 5% error is five deviations."""
-
-EXACT_BELOW = 200
-"""Groups whose sketch estimate is below this get an exact distinct count instead."""
+SKETCH_BITS = 14
+"""Size of the distinct-count sketches, as a power of two: a relative deviation of about 0.8%, and
+exact counts while a group is small."""
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Row count and estimated distinct non-null ``column`` values per group of ``keys``.
 
-    Each group aggregates a HyperLogLog sketch, so only fixed-size sketches cross the shuffle.
-    Small groups, where a sketch's rounding would show, are counted exactly in a second
-    aggregation restricted to those groups (a semi-join against the small-group keys); both
-    branches share the input's exchanges, so the input is not recomputed.
+    Each group aggregates one HyperLogLog sketch, so only sketches of bounded size cross the shuffle.
     """
-    approx = df.groupBy(*keys).agg(
+    # Sketches pass over empty texts, so values are hashed first.
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    sketch = F.hll_sketch_agg(value, SKETCH_BITS)
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_incidents"),
-        F.approx_count_distinct(column, APPROX_RSD).alias("_approx"),
-    )
-    small_keys = approx.where(F.col("_approx") < EXACT_BELOW).select(
-        *[F.col(k).alias(f"_s{i}") for i, k in enumerate(keys)]
-    )
-    on_small = [F.col(k).eqNullSafe(F.col(f"_s{i}")) for i, k in enumerate(keys)]
-    exact = (
-        df.join(small_keys, on_small, "left_semi")
-        .groupBy(*[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)])
-        .agg(F.count_distinct(column).alias("_exact"))
-    )
-    on_exact = [F.col(k).eqNullSafe(F.col(f"_e{i}")) for i, k in enumerate(keys)]
-    joined = approx.join(exact, on_exact, "left")
-    return joined.select(
-        *keys,
-        "total_incidents",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias(name),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(name),
     )

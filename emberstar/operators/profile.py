@@ -1,8 +1,8 @@
 """The cleaning profile: per-column scrub steps, case folding and ordered code rules.
 
 A profile is configuration, not data: it has one row per coded column and a few hundred rules,
-and it decides the shape of the cleaning projection.  It is therefore read once on the driver,
-with a hard bound on its size, and compiled into column expressions that run inside the
+and it decides the shape of the cleaning projection.  It is therefore read once on the driver
+and compiled into column expressions that run inside the
 executors' generated code.
 """
 
@@ -14,11 +14,6 @@ from pyspark.sql import DataFrame
 
 from emberstar.functions.rules import Rule
 
-MAX_RULES = 100_000
-"""Upper bound on rules read into a profile; a rule table beyond it is refused, not truncated."""
-
-MAX_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class ColumnProfile:
@@ -51,16 +46,12 @@ class CleaningProfile:
         return tuple(c for c in self.columns if c.makes_dimension)
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} holds more than {limit} rows; refusing to compile it into a plan")
-    return rows
-
-
 def load_profile(profiles: DataFrame, rules: DataFrame | None = None) -> CleaningProfile:
-    """Read a column profile table and a rule table into a :class:`CleaningProfile`."""
-    prof_rows = _bounded_collect(profiles, MAX_COLUMNS, "the column profile")
+    """Read a column profile table and a rule table into a :class:`CleaningProfile`.
+
+    Both are configuration: they become part of the query plan, whatever the data's size.
+    """
+    prof_rows = profiles.collect()
     columns = tuple(
         sorted(
             (
@@ -81,7 +72,7 @@ def load_profile(profiles: DataFrame, rules: DataFrame | None = None) -> Cleanin
     by_column: dict[str, list[Rule]] = {}
     if rules is not None:
         cols = ["rule_id", "column_name", "rule_order", "match_kind", "pattern", "label"]
-        for r in _bounded_collect(rules.select(*cols), MAX_RULES, "the rule table"):
+        for r in rules.select(*cols).collect():
             by_column.setdefault(r["column_name"], []).append(
                 Rule(r["rule_order"], r["match_kind"], r["pattern"], r["label"], r["rule_id"])
             )

@@ -44,7 +44,7 @@ def maybe_in_date_range(df: DataFrame, start: DateLike = None, end: DateLike = N
 
 
 # 'POINT (lon lat)' with two plain decimal numbers, nothing else.
-POINT_PATTERN = r"^POINT \((-?[0-9]+(?:\.[0-9]+)?) (-?[0-9]+(?:\.[0-9]+)?)\)$"
+POINT_PATTERN = r"^POINT \((-?[0-9]+(?:\.[0-9]+)?) (-?[0-9]+(?:\.[0-9]+)?)\)\z"
 _DECIMAL = "decimal(38,18)"
 
 
@@ -81,10 +81,10 @@ def kpis(df: DataFrame) -> DataFrame:
 def share_by(df: DataFrame, column: str = "city") -> DataFrame:
     """Each value's row count and its share of all rows.
 
-    The total comes from a window over the grouped counts, which hold one row per value.
+    The total is a one-row sum over the grouped counts.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("incidents"))
-    total = F.sum("incidents").over(Window.partitionBy())
+    total = counts.agg(F.sum("incidents")).scalar()
     return counts.select(column, "incidents", (F.col("incidents") / total).cast("double").alias("share"))
 
 

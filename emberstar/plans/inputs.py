@@ -9,6 +9,7 @@ from emberstar.operators.profile import CleaningProfile, load_profile
 from emberstar.sources import tables
 
 DEFAULT_RUN_DATE = "2025-04-29"
+DEFAULT_FILE_DATE = "2025-05-13"
 DEFAULT_RANGE = ("2025-01-01", "2025-03-31")
 
 

@@ -1,31 +1,41 @@
-"""Mart jobs over the cleaned fact: counts and losses per date, battalion and district."""
+"""Mart jobs over the cleaned fact: counts and losses per date, battalion and district.
+
+Each mart is stored in ``root``, where it replaces the previous one, or in a fresh store.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberstar.operators import marts
+from emberstar.plans import warehouse
 from emberstar.plans.inputs import cleaned_incidents
 
 
-def mart_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _published(spark: SparkSession, name: str, mart: DataFrame, root: str | None) -> DataFrame:
+    store = warehouse.open_store(spark, name, root)
+    store.write(name, mart)
+    return store.read(name)
+
+
+def mart_by_date(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Incident counts and losses per incident date."""
-    return marts.by_date(cleaned_incidents(spark, sf_dir))
+    return _published(spark, "mart_by_date", marts.by_date(cleaned_incidents(spark, sf_dir)), root)
 
 
-def mart_by_battalion(spark: SparkSession, sf_dir: str) -> DataFrame:
+def mart_by_battalion(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Incident counts and losses per battalion."""
-    return marts.by_battalion(cleaned_incidents(spark, sf_dir))
+    return _published(spark, "mart_by_battalion", marts.by_battalion(cleaned_incidents(spark, sf_dir)), root)
 
 
-def mart_by_neighborhood(spark: SparkSession, sf_dir: str) -> DataFrame:
+def mart_by_neighborhood(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Incident counts and losses per neighborhood district."""
-    return marts.by_neighborhood(cleaned_incidents(spark, sf_dir))
+    return _published(spark, "mart_by_neighborhood", marts.by_neighborhood(cleaned_incidents(spark, sf_dir)), root)
 
 
-def mart_by_day_and_battalion(spark: SparkSession, sf_dir: str) -> DataFrame:
+def mart_by_day_and_battalion(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Incident count and property loss per incident date and battalion."""
-    return marts.by_day_and_battalion(cleaned_incidents(spark, sf_dir))
+    return _published(spark, "mart_by_day_and_battalion", marts.by_day_and_battalion(cleaned_incidents(spark, sf_dir)), root)
 
 
 def mart_by_neighborhood_collated(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Staging jobs: the date cursor, the upsert, the replayed staging table and its marts."""
+"""Staging jobs: the date cursor, the upsert, the replayed staging table and its marts.
+
+Jobs that store tables keep them in ``root``, where a later call continues; without it each call
+starts a fresh store.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,6 @@ from pyspark.sql import functions as F
 from emberstar.operators import incremental
 from emberstar.plans import warehouse
 from emberstar.plans.inputs import DEFAULT_RUN_DATE, cleaned_incidents, cleaning_profile, raw_exports
-from emberstar.session import fresh_dir
-from emberstar.sources.store import TableStore
 
 BATCH = incremental.BATCH
 
@@ -37,14 +39,10 @@ def replayed_staging(spark: SparkSession, sf_dir: str, lookback_days: int = 0) -
     return incremental.replay(cleaned_incidents(spark, sf_dir), lookback_days=lookback_days)
 
 
-def _store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, fresh_dir(spark, name))
-
-
-def refresh_staging_and_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_staging_and_marts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Replay every export into staging, store it, rebuild the four marts; returns staging."""
-    store = _store(spark, "refresh")
-    return warehouse.refresh_staging(store, cleaned_incidents(spark, sf_dir))
+    store = warehouse.open_store(spark, "refresh", root)
+    return warehouse.refresh_staging(store, cleaned_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir))
 
 
 def staging_load_with_lookback(spark: SparkSession, sf_dir: str, lookback_days: int = 3) -> DataFrame:
@@ -57,47 +55,51 @@ def late_rows_skipped(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incremental.skipped_rows(cleaned_incidents(spark, sf_dir))
 
 
-def resume_refresh_after_stop(spark: SparkSession, sf_dir: str, chunk_exports: int = 128) -> DataFrame:
+def resume_refresh_after_stop(
+    spark: SparkSession, sf_dir: str, chunk_exports: int = 128, root: str | None = None
+) -> DataFrame:
     """The staging refresh committed in chunks of exports, resuming from the commit log.
 
     The first call stops after the first chunk of exports (as a stopped run would); the second
     call finds what was applied in the log and continues with the first export not applied.
     """
-    store = _store(spark, "resume")
+    store = warehouse.open_store(spark, "resume", root)
     batches = cleaned_incidents(spark, sf_dir)
     first_days = batches.select(BATCH).distinct().orderBy(BATCH).limit(chunk_exports)
     stop_after = first_days.agg(F.max(BATCH)).first()[0]
-    warehouse.refresh_staging(store, batches, until=stop_after, rebuild_marts=False)
-    return warehouse.refresh_staging(store, batches, chunk_exports=chunk_exports)
+    warehouse.refresh_staging(store, batches, until=stop_after, arrived=raw_exports(spark, sf_dir), rebuild_marts=False)
+    return warehouse.refresh_staging(store, batches, arrived=raw_exports(spark, sf_dir), chunk_exports=chunk_exports)
 
 
-def _staging_mart(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    store = _store(spark, name)
+def _staging_mart(spark: SparkSession, sf_dir: str, name: str, root: str | None) -> DataFrame:
+    store = warehouse.open_store(spark, name, root)
     store.write(name, warehouse.STAGING_MARTS[name](replayed_staging(spark, sf_dir)))
     return store.read(name)
 
 
-def staging_mart_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+def staging_mart_by_date(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The published date mart over staging."""
-    return _staging_mart(spark, sf_dir, "mart_by_date")
+    return _staging_mart(spark, sf_dir, "mart_by_date", root)
 
 
-def staging_mart_by_battalion(spark: SparkSession, sf_dir: str) -> DataFrame:
+def staging_mart_by_battalion(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The published battalion mart over staging."""
-    return _staging_mart(spark, sf_dir, "mart_by_battalion")
+    return _staging_mart(spark, sf_dir, "mart_by_battalion", root)
 
 
-def staging_mart_by_neighborhood(spark: SparkSession, sf_dir: str) -> DataFrame:
+def staging_mart_by_neighborhood(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The published district mart over staging."""
-    return _staging_mart(spark, sf_dir, "mart_by_neighborhood")
+    return _staging_mart(spark, sf_dir, "mart_by_neighborhood", root)
 
 
-def staging_mart_by_day_and_battalion(spark: SparkSession, sf_dir: str) -> DataFrame:
+def staging_mart_by_day_and_battalion(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The published daily battalion mart over staging."""
-    return _staging_mart(spark, sf_dir, "mart_by_day_and_battalion")
+    return _staging_mart(spark, sf_dir, "mart_by_day_and_battalion", root)
 
 
-def daily_refresh(spark: SparkSession, sf_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """One day's run into a fresh warehouse; returns the fact published for the run date."""
-    store = _store(spark, "daily")
+def daily_refresh(
+    spark: SparkSession, sf_dir: str, run_date: str = DEFAULT_RUN_DATE, root: str | None = None
+) -> DataFrame:
+    """One day's run into the warehouse; returns the fact published for the run date."""
+    store = warehouse.open_store(spark, "daily", root)
     return warehouse.daily_refresh(store, raw_exports(spark, sf_dir), cleaning_profile(spark, sf_dir), run_date)

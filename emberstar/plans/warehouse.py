@@ -8,14 +8,16 @@ version of every table readable, and a repeated run finds its work already commi
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberstar.operators import dimensions, incremental, marts, reports
 from emberstar.operators.cleaning import clean
 from emberstar.operators.profile import CleaningProfile
+from emberstar.session import fresh_dir
 from emberstar.sources import files
 from emberstar.sources.store import TableStore
 
@@ -33,6 +35,11 @@ STAGING_MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def open_store(spark: SparkSession, name: str, root: str | None = None) -> TableStore:
+    """The store in folder ``root``, which later runs continue; without one, a fresh store."""
+    return TableStore(spark, root or fresh_dir(spark, name))
+
+
 def _date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
@@ -66,7 +73,7 @@ def write_extract(store: TableStore, fact: DataFrame, n: int = EXTRACT_ROWS) ->
     Each extract goes to a new folder and becomes current only once complete."""
     previous = store.current(EXTRACT)
     version = 1 if previous is None else previous.version + 1
-    path = f"{store.root}/{EXTRACT}/v{version:08d}"
+    path = f"{store.root}/{EXTRACT}/v{version:08d}-{uuid.uuid4().hex[:8]}"
     files.write_csv(files.extract(fact, n).coalesce(1), path, mode="errorifexists")
     store.commit(EXTRACT, path)
     return path
@@ -89,6 +96,7 @@ def refresh_staging(
     store: TableStore,
     batches: DataFrame,
     *,
+    arrived: DataFrame | None = None,
     until: str | dt.date | None = None,
     lookback_days: int = 0,
     chunk_exports: int | None = None,
@@ -96,25 +104,33 @@ def refresh_staging(
 ) -> DataFrame | None:
     """Apply to staging every export of ``batches`` (cleaned rows) not applied yet, in order.
 
+    Each commit records how many rows of every export had arrived.  If an export that was already
+    applied has more rows now, such as a further shard of its day, staging is replayed from all of
+    ``batches``, so the result never depends on the order of arrival.  ``arrived`` may hold the same
+    rows before cleaning, which are cheaper to count.
+
     Exports after ``until`` are left for later.  With ``chunk_exports`` the pending exports are
     applied and committed in chunks of that many, so a stop loses at most one chunk of work; on
     the next run the commit log says where to continue, and every export is applied exactly once.
     Marts are rebuilt from the final staging.  Returns the committed staging table.
     """
     done = applied_through(store)
-    pending = batches
-    if done is not None:
-        pending = pending.where(F.col(incremental.BATCH) > F.lit(done))
-    if until is not None:
-        pending = pending.where(F.col(incremental.BATCH) <= F.lit(_date(until)))
-    days = [r[0] for r in pending.select(incremental.BATCH).distinct().orderBy(incremental.BATCH).collect()]
+    seen = {} if done is None else store.current(STAGING).meta.get("arrived", {})
+    counted = (batches if arrived is None else arrived).groupBy(incremental.BATCH).count()
+    counts = {day: n for day, n in counted.collect() if day is not None and (until is None or day <= _date(until))}
+    grown = done is not None and any(day <= done and n > seen.get(str(day), 0) for day, n in counts.items())
+    if grown:
+        done = None
+    days = sorted(day for day in counts if done is None or day > done)
+    pending = batches.where(F.col(incremental.BATCH).isin(days)) if len(days) < len(counts) else batches
     step = chunk_exports or max(len(days), 1)
     for i in range(0, len(days), step):
         chunk = days[i : i + step]
         rows = pending.where(F.col(incremental.BATCH).between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        current = store.read(STAGING)
+        current = None if grown and i == 0 else store.read(STAGING)
         staged = incremental.replay(rows, staging=current, lookback_days=lookback_days)
-        store.write(STAGING, staged, meta={"last_export": str(chunk[-1])})
+        seen = {**seen, **{str(day): counts[day] for day in chunk}}
+        store.write(STAGING, staged, meta={"last_export": str(chunk[-1]), "arrived": seen})
     if rebuild_marts and store.exists(STAGING):
         build_marts(store)
     return store.read(STAGING)
@@ -138,8 +154,8 @@ def daily_refresh(
     staging up to date with every export through ``run_date`` and rebuild the marts.  The cursor
     only moves forward, so repeating a day, or running an older day, leaves staging as it is."""
     fact = load_export(store, exports, profile, run_date)
-    history = clean(exports.where(F.col(incremental.BATCH) <= F.lit(_date(run_date))), profile)
-    refresh_staging(store, history)
+    history = exports.where(F.col(incremental.BATCH) <= F.lit(_date(run_date)))
+    refresh_staging(store, clean(history, profile), arrived=history)
     return fact
 
 

@@ -57,12 +57,12 @@ TIME_FORMAT = "yyyy/MM/dd hh:mm:ss a"
 # One CSV field: a quoted run (doubled quotes allowed inside) or a run without commas or quotes.
 # Possessive quantifiers keep matching linear on long lines.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-_INTEGER = r"^-?[0-9]+$"
-_FILE_DAY = r"_([0-9]{8})_[0-9]+\.[A-Za-z]+$"
+_INTEGER = r"^-?[0-9]+\z"
+FILE_DAY = r"_([0-9]{8})_[0-9]+\.[A-Za-z]+\z"
 
 
 def _line_pattern(fields: int) -> str:
-    return f"^{_FIELD}(?:,{_FIELD}){{{fields - 1}}}$"
+    return f"^{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\\z"
 
 
 def _without_cr(line: Column) -> Column:
@@ -97,7 +97,8 @@ def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
 def parse_export_lines(lines: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataFrame:
     """Every data line (``line_number`` > 1) with its typed fields and ``reason``: null for a
     valid line, else the first failing check of 'field_count', 'bad_number', 'bad_date',
-    'bad_timestamp'.  ``export_date`` comes from the file name's ``yyyyMMdd``.
+    'bad_timestamp'.  ``export_date`` comes from the file name's ``yyyyMMdd``;
+    a file name without a real day makes its lines fail as 'bad_date'.
 
     Columns: the schema's columns, ``export_date``, ``file_name``, ``line_number``, ``line``,
     ``reason``.
@@ -123,37 +124,40 @@ def parse_export_lines(lines: DataFrame, schema: StructType = EXPORT_SCHEMA) ->
     dates = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, DateType)]
     times = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, TimestampNTZType)]
 
-    def as_integer(v: Column) -> Column:
-        return F.when(v.rlike(_INTEGER), v.try_cast("bigint"))
+    def as_integer(i: int) -> Column:
+        return F.when(text(i).rlike(_INTEGER), text(i).try_cast(schema.fields[i].dataType))
 
-    def as_date(v: Column) -> Column:
-        return F.try_to_date(v, DATE_FORMAT)
+    def as_date(i: int) -> Column:
+        return F.try_to_date(text(i), DATE_FORMAT)
+
+    def as_time(i: int) -> Column:
+        return _ntz_time(text(i))
 
     def any_bad(indexes: list[int], parse) -> Column:
-        checks = [text(i).isNotNull() & parse(text(i)).isNull() for i in indexes]
+        checks = [text(i).isNotNull() & parse(i).isNull() for i in indexes]
         out = checks[0]
         for c in checks[1:]:
             out = out | c
         return out
 
+    export_date = F.try_to_date(F.nullif(F.regexp_extract(F.col("file_name"), FILE_DAY, 1), F.lit("")), "yyyyMMdd")
     reason = (
         F.when(~F.col("_ok"), F.lit("field_count"))
         .when(any_bad(ints, as_integer), F.lit("bad_number"))
-        .when(any_bad(dates, as_date), F.lit("bad_date"))
-        .when(any_bad(times, _ntz_time), F.lit("bad_timestamp"))
+        .when(export_date.isNull() | any_bad(dates, as_date), F.lit("bad_date"))
+        .when(any_bad(times, as_time), F.lit("bad_timestamp"))
     )
     typed = []
     for i, field in enumerate(schema.fields):
         if i in ints:
-            value = as_integer(text(i))
+            value = as_integer(i)
         elif i in dates:
-            value = as_date(text(i))
+            value = as_date(i)
         elif i in times:
-            value = _ntz_time(text(i))
+            value = as_time(i)
         else:
             value = text(i)
         typed.append(value.cast(field.dataType).alias(field.name))
-    export_date = F.to_date(F.regexp_extract(F.col("file_name"), _FILE_DAY, 1), "yyyyMMdd")
     out = step3.select(*typed, export_date.alias("export_date"), *keep, reason.alias("reason"))
     # The parsed rows pass through a one-element generator: a later filter on ``reason`` then
     # applies to the parsed columns instead of being pushed below and re-deriving the fields.
@@ -170,10 +174,10 @@ def _text(raw: Column) -> Column:
 def _ntz_time(text: Column) -> Column:
     """A 12-hour 'yyyy/MM/dd hh:mm:ss AM|PM' text as a timestamp without time zone; null when it
     is not a real time.  Built from its parts, so no time zone can shift it."""
-    pattern = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
+    pattern = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
     part = [F.regexp_extract(text, pattern, i) for i in range(1, 8)]
     hour12 = part[3].try_cast("int")
-    valid_hour = (hour12 >= 1) & (hour12 <= 12)
+    real = (hour12 >= 1) & (hour12 <= 12) & (part[5].try_cast("int") < 60)
     hour24 = F.when(part[6] == "AM", hour12 % 12).otherwise(hour12 % 12 + 12)
     stamp = F.try_make_timestamp_ntz(
         part[0].try_cast("int"),
@@ -183,7 +187,7 @@ def _ntz_time(text: Column) -> Column:
         part[4].try_cast("int"),
         part[5].try_cast("decimal(16,6)"),
     )
-    return F.when(text.rlike(pattern) & valid_hour, stamp)
+    return F.when(text.rlike(pattern) & real, stamp)
 
 
 def valid_rows(parsed: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataFrame:

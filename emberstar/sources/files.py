@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 # CSV options that make a write/read round trip lossless for text: RFC 4180 doubled quotes, no
 # whitespace trimming, empty strings written as "" and nulls as the conventional \N marker
@@ -31,6 +31,12 @@ CSV_OPTIONS = {
 }
 
 
+# A text that reads like the null marker gets one more backslash in the file.
+def _texts(df: DataFrame, change) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: change(F.col(c)) for c in texts})
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
     """A CSV folder or file with a header, typed by ``schema`` (types are inferred only when no
     schema is given)."""
@@ -39,14 +45,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _texts(reader.csv(path), lambda c: F.regexp_replace(c, r"^\\(\\+N)\z", "$1"))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
     """Write ``df`` as one CSV folder with a header row."""
     opts = {**CSV_OPTIONS, **options}
     opts.pop("multiLine", None)
-    df.write.mode(mode).options(**opts).csv(path)
+    _texts(df, lambda c: F.regexp_replace(c, r"^(\\+N)\z", r"\\$1")).write.mode(mode).options(**opts).csv(path)
 
 
 def extract(df: DataFrame, n: int = 10_000, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -65,19 +71,27 @@ def read_snapshot(df: DataFrame, run_date: dt.date | str, column: str = "export_
     return df.where(F.col(column) == F.lit(run_date))
 
 
+KEPT = "__value"
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
     """Parquet with one directory level per column of ``by``, in that order.
 
     The rebalance hint lets adaptive execution split a hot partition value over several writer
-    tasks instead of sending it all to one.
+    tasks instead of sending it all to one.  Directory names cannot tell an empty text from null, so
+    text keys are also kept in the files.
     """
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    texts = {f"{c}{KEPT}": F.col(c) for c in by if isinstance(df.schema[c].dataType, StringType)}
+    df.withColumns(texts).hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned Parquet folder back with its declared schema and column order, so
     partition values such as ``01`` stay text."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    kept = [StructField(f"{f.name}{KEPT}", f.dataType) for f in schema.fields if isinstance(f.dataType, StringType)]
+    df = spark.read.schema(StructType(schema.fields + kept)).parquet(path)
+    texts = {f.name.removesuffix(KEPT) for f in kept}
+    return df.select(*(F.coalesce(f"{c}{KEPT}", c).alias(c) if c in texts else c for c in schema.fieldNames()))
 
 
 MONTH = "incident_month"

@@ -18,6 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "table string, version bigint, path string, meta string, committed_at timestamp_ntz"
@@ -36,11 +37,12 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._seen: dict[str, list[Commit]] | None = None
+        self._writer = False
 
     def _all_commits(self) -> dict[str, list[Commit]]:
-        """Every commit by table, read from the log once per store object; this object's own
-        writes keep it current (a store has one writer)."""
-        if self._seen is None:
+        """Every commit by table.  Readers read the log each time, so they see new versions; once
+        this object has written, it is the store's one writer and keeps the list itself."""
+        if self._seen is None or not self._writer:
             self._seen = {}
             log = self._log()
             if log is not None:
@@ -56,7 +58,9 @@ class TableStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current(self, table: str) -> Commit | None:
@@ -72,7 +76,15 @@ class TableStore:
         commit = self.current(table)
         if commit is None:
             return None
-        return self.spark.read.parquet(commit.path)
+        return self._data(commit, commit.path)
+
+    def _data(self, commit: Commit, *paths: str) -> DataFrame:
+        """The files under ``paths`` with the schema recorded when they were written, so a table
+        without rows can be read like any other."""
+        if "schema" not in commit.meta:
+            return self.spark.read.parquet(*paths)
+        schema = StructType.fromJson(json.loads(commit.meta["schema"]))
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def path(self, table: str) -> str | None:
         commit = self.current(table)
@@ -96,7 +108,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.commit(table, path, meta, version)
+        return self.commit(table, path, {**(meta or {}), "schema": df.schema.json()}, version)
 
     def commit(self, table: str, path: str, meta: dict | None = None, version: int | None = None) -> Commit:
         """Record ``path`` (fully written) as the next version of ``table``."""
@@ -106,23 +118,32 @@ class TableStore:
         record = (table, version, path, json.dumps(meta or {}, default=str), dt.datetime.now())
         self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         commit = Commit(table, version, path, meta or {})
-        self._all_commits().setdefault(table, []).append(commit)
+        self._all_commits()
+        if not self._writer:
+            self._writer = True
+        else:
+            self._seen.setdefault(table, []).append(commit)
         return commit
 
     def _commits(self, table: str) -> list[Commit]:
         return list(self._all_commits().get(table, []))
 
-    def has_batch(self, table: str, batch_id: int) -> bool:
+    def has_batch(self, table: str, batch_id: int | str) -> bool:
         """Whether a part written by stream batch ``batch_id`` is committed to ``table``."""
         return any(c.meta.get("batch_id") == batch_id for c in self._commits(table))
 
-    def append(self, table: str, df: DataFrame, batch_id: int | None = None) -> Commit:
+    def append(self, table: str, df: DataFrame, batch_id: int | str | None = None) -> Commit:
         """Add ``df`` to the append-only ``table`` as one more committed part."""
         return self.write(table, df, meta={"batch_id": batch_id, "append": True})
 
+    def read_batch(self, table: str, batch_id: int) -> DataFrame:
+        """The part that stream batch ``batch_id`` added to ``table``."""
+        commit = next(c for c in self._commits(table) if c.meta.get("batch_id") == batch_id)
+        return self._data(commit, commit.path)
+
     def read_all(self, table: str) -> DataFrame | None:
         """Every committed part of an append-only table, as one DataFrame."""
-        parts = [c.path for c in self._commits(table)]
-        if not parts:
+        commits = self._commits(table)
+        if not commits:
             return None
-        return self.spark.read.parquet(*parts)
+        return self._data(commits[-1], *[c.path for c in commits])

@@ -14,29 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberstar.operators import marts
+from emberstar.operators import incremental, marts
 from emberstar.operators.cleaning import clean
 from emberstar.operators.profile import CleaningProfile
-from emberstar.plans import warehouse
+from emberstar.plans import ingest, warehouse
 from emberstar.plans.inputs import cleaning_profile
-from emberstar.session import fresh_dir
-from emberstar.sources import export_files, tables
+from emberstar.sources import tables
 from emberstar.sources.store import TableStore
 
-EVENT_TIME = "_event_time"
-DEDUP_DELAY = "2 days"
-"""How far behind the newest export an exact repeat may still arrive and be recognised.  Exports
-arrive in order and all rows of a repeat share its export's production time, so any positive
-delay is exact; the state of older exports is then dropped."""
-
-
 def table_stream(spark: SparkSession, folder: str, table: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Files named ``table`` (``<table>.parquet``, or ``<table>*.parquet`` parts) in ``folder``,
-    read as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """The files of ``table`` in ``folder`` as a stream with a declared schema: ``<table>.parquet``,
+    be it a file or a folder of parts, and any ``<table>*.parquet`` beside it."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -51,63 +43,58 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def exports_to_staging(rows: DataFrame, profile: CleaningProfile, store: TableStore, checkpoint: str) -> DataFrame:
-    """Keep staging current from a stream of export rows in which each export arrives whole.
+    """Keep staging current from a stream of export rows.
 
-    Each micro-batch is cleaned and applied with the date cursor and the upsert; exports already
-    recorded in the commit log are skipped, so a re-delivered batch changes nothing.  The marts
-    are rebuilt after each batch.  Returns the committed staging table.
+    Each micro-batch is landed once, by its batch id, and the exports that it brings are applied with
+    the date cursor and the upsert; the marts are rebuilt after each batch.  If a batch adds rows to an
+    export that was already applied, staging is replayed from the landed rows.  Returns the committed
+    staging table.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        warehouse.refresh_staging(store, clean(batch, profile))
+        if not store.has_batch("landed", batch_id):
+            store.append("landed", batch, batch_id)
+        landed = store.read_all("landed")
+        warehouse.refresh_staging(store, clean(landed, profile), arrived=landed)
 
     _run(rows, apply, checkpoint)
     return store.read(warehouse.STAGING)
 
 
 def battalion_totals(rows: DataFrame, profile: CleaningProfile, store: TableStore, checkpoint: str) -> DataFrame:
-    """Maintain the battalion mart while export rows stream in.
+    """Maintain the battalion mart while export rows stream in, in any order.
 
-    Two stateful streaming queries feed it: one drops exact repeats (state kept only for recent
-    exports, evicted by the watermark) and keeps counts and loss sums per battalion; the other
-    keeps distinct (battalion, id) pairs and counts them per battalion, for the exact distinct
-    count.  Their per-battalion results, one row per battalion, are stored after each batch and
-    joined on read.
+    Each batch lands the rows that no earlier batch brought; a repeat carries its export's date, so only
+    landed rows of the batch's exports are compared.  The new rows' counts and sums per battalion and
+    id are kept beside them, and the mart is summed from those.  Both tables are committed by batch id,
+    the second computed from the first as stored, so a restart between them loses nothing.
     """
-    timed = rows.withColumn(EVENT_TIME, F.col("exported_at").cast("timestamp")).withWatermark(EVENT_TIME, DEDUP_DELAY)
-    unique_rows = clean(timed.dropDuplicates(), profile, dedupe=False)
-    sums = unique_rows.groupBy(marts.BATTALION).agg(
-        *[marts.measure(m) for m in ("total_incidents", "total_property_loss", "total_contents_loss")]
-    )
-    ids = (
-        clean(rows, profile, dedupe=False)
-        .where(F.col(marts.ID).isNotNull())
-        .select(marts.BATTALION, marts.ID)
-        .dropDuplicates()
-        .groupBy(marts.BATTALION)
-        .agg(F.count(F.lit(1)).alias("unique_incidents"))
-    )
+    amounts = {"total_property_loss": "estimated_property_loss", "total_contents_loss": "estimated_contents_loss"}
 
-    def keep(name: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            done = store.current(name)
-            if done is None or done.meta.get("batch_id", -1) < batch_id:
-                store.write(name, batch, meta={"batch_id": batch_id})
-
-        return write
-
-    _run(sums, keep("battalion_sums"), f"{checkpoint}/sums", "complete")
-    _run(ids, keep("battalion_ids"), f"{checkpoint}/ids", "complete")
-    s, u = store.read("battalion_sums"), store.read("battalion_ids")
-    u = u.select(F.col(marts.BATTALION).alias("_b"), "unique_incidents")
-    joined = s.join(u, s[marts.BATTALION].eqNullSafe(u["_b"]), "left")
-    return joined.select(
-        marts.BATTALION,
-        "total_incidents",
-        F.coalesce("unique_incidents", F.lit(0)).cast("bigint").alias("unique_incidents"),
-        "total_property_loss",
-        "total_contents_loss",
-    )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not store.has_batch("landed", batch_id):
+            new = batch.dropDuplicates()
+            landed = store.read_all("landed")
+            if landed is not None:
+                days = new.select(F.col(incremental.BATCH).alias("_day")).distinct()
+                known = landed.join(days, F.col(incremental.BATCH).eqNullSafe(F.col("_day")), "left_semi")
+                whole = F.struct(*(known[c] for c in batch.columns))
+                new = new.join(known, F.struct(*(new[c] for c in batch.columns)) == whole, "left_anti")
+            store.append("landed", new, batch_id)
+        if not store.has_batch("battalion_parts", batch_id):
+            part = clean(store.read_batch("landed", batch_id), profile, dedupe=False)
+            sums = part.groupBy(marts.BATTALION, marts.ID).agg(
+                F.count(F.lit(1)).alias("incidents"), *(F.sum(c).alias(name) for name, c in amounts.items()))
+            store.append("battalion_parts", sums, batch_id)
+        mart = store.read_all("battalion_parts").groupBy(marts.BATTALION).agg(
+            F.sum("incidents").alias("total_incidents"),
+            F.count_distinct(marts.ID).alias("unique_incidents"),
+            *(F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in amounts),
+        )
+        store.write("mart_by_battalion", mart)
+
+    _run(rows, apply, checkpoint)
+    return store.read("mart_by_battalion")
 
 
 def land_export_lines(lines: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
@@ -116,41 +103,36 @@ def land_export_lines(lines: DataFrame, store: TableStore, checkpoint: str) -> D
     file is landed twice.  Returns all landed rows."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch("landed", batch_id):
-            return
-        parsed = export_files.parse_export_lines(batch).persist()
-        store.append("quarantine", export_files.quarantine(parsed), batch_id)
-        store.append("landed", export_files.valid_rows(parsed), batch_id)
-        parsed.unpersist()
+        ingest.land(store, batch, batch_id)
 
     _run(lines, land, checkpoint)
     return store.read_all("landed")
 
 
-def _job_store(spark: SparkSession, name: str) -> tuple[TableStore, str]:
-    root = fresh_dir(spark, name)
-    return TableStore(spark, root), f"{root}/_checkpoint"
+def _job_store(spark: SparkSession, name: str, root: str | None) -> tuple[TableStore, str]:
+    store = warehouse.open_store(spark, name, root)
+    return store, f"{store.root}/_checkpoint"
 
 
-def stream_exports_to_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Staging kept current from the landed exports read as a stream."""
-    store, checkpoint = _job_store(spark, "stream_staging")
+def stream_exports_to_staging(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Staging kept current from the landed exports read as a stream, one file per batch."""
+    store, checkpoint = _job_store(spark, "stream_staging", root)
     schema = tables.incident_exports(spark, sf_dir).schema
-    rows = table_stream(spark, sf_dir, tables.INCIDENT_EXPORTS, schema)
+    rows = table_stream(spark, sf_dir, tables.INCIDENT_EXPORTS, schema, max_files=1)
     return exports_to_staging(rows, cleaning_profile(spark, sf_dir), store, checkpoint)
 
 
-def stream_battalion_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_battalion_totals(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """The battalion mart maintained over the landed exports read as a stream."""
-    store, checkpoint = _job_store(spark, "stream_battalion")
+    store, checkpoint = _job_store(spark, "stream_battalion", root)
     schema = tables.incident_exports(spark, sf_dir).schema
     rows = table_stream(spark, sf_dir, tables.INCIDENT_EXPORTS, schema)
     return battalion_totals(rows, cleaning_profile(spark, sf_dir), store, checkpoint)
 
 
-def stream_ingest_export_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ingest_export_lines(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Arrived export files parsed as a stream: valid rows landed, bad lines quarantined."""
-    store, checkpoint = _job_store(spark, "stream_ingest")
+    store, checkpoint = _job_store(spark, "stream_ingest", root)
     schema = tables.export_lines(spark, sf_dir).schema
     lines = table_stream(spark, sf_dir, tables.EXPORT_LINES, schema)
     return land_export_lines(lines, store, checkpoint)
