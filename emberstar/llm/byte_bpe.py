@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Encoded matches a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Character that stands for byte 0; the other bytes follow.
 FIRST_CHAR = 0x100
 
