@@ -24,8 +24,9 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     For a limit between two lengths, add its distance from the lower one times ``docs_over`` there.
     """
     counts = stored(
-        lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).cast("long").alias("n_tokens"))
-        .agg(F.count(F.lit(1)).alias("n_docs"))
+        lengths.groupBy(F.col(length).cast("long").alias("n_tokens"))
+        # A filter on the length itself would be pushed down and encode every text a second time.
+        .agg(F.count(length).alias("n_docs")).where("n_docs > 0")
         .withColumn("block", F.expr(f"n_tokens div {BLOCK}")), "token-lengths")
     longest_first = Window.orderBy(F.desc("block"))
     whole = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
