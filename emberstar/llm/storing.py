@@ -3,15 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberstar.session import fresh_dir
 
 #: Bytes of text that the array code handles at a time; a longer single text is its own block.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
+#: Rows that travel to Python at a time while a table is written. Spark's own default of 10,000 long texts
+#: would be held several times over, by the executor and by each of its Python workers.
+BATCH_ROWS = 1_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Run what is executed inside with batches of BATCH_ROWS rows, or fewer if the session says so."""
+    before = spark.conf.get(BATCH_SETTING)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -20,7 +37,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage, so later jobs neither repeat the work nor depend on a lost executor.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
