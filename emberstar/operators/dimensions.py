@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberstar.functions.text import code_of, description_of
@@ -90,30 +90,25 @@ def check_keys(df: DataFrame, key: str = "id", batch: str = "export_date") -> Da
     """Per batch: rows, null keys, keys held by more than one row, the rows holding them, and
     keys already seen in an earlier batch.
 
-    Work is done on (batch, key) pairs, which a hot key cannot inflate beyond one pair per batch.
+    The rows are read once, into (batch, key) pairs that all five figures follow from.  A hot or
+    null key is one pair per batch, however many rows hold it.
     """
-    pairs = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(batch, key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    pairs = df.groupBy(batch, key).agg(F.count(F.lit(1)).alias("_rows"))
     first_seen = F.min(batch).over(Window.partitionBy(key))
-    per_pair = pairs.select(batch, "_rows", (F.col(batch) > first_seen).alias("_carried"))
-    key_stats = per_pair.groupBy(batch).agg(
-        F.count_if(F.col("_rows") > 1).cast("bigint").alias("repeated_ids"),
-        F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).cast("bigint").alias("rows_with_repeated_ids"),
-        F.count_if("_carried").cast("bigint").alias("carried_ids"),
-    )
-    row_stats = df.groupBy(batch).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(key).isNull()).cast("bigint").alias("null_ids"),
+    per_pair = pairs.select(
+        batch, "_rows", F.col(key).isNull().alias("_null"), (F.col(batch) > first_seen).alias("_later")
     )
-    out = row_stats.join(key_stats, batch, "left")
-    return out.select(
-        batch,
-        "rows",
-        "null_ids",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("repeated_ids", "rows_with_repeated_ids", "carried_ids")],
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).cast("bigint")
+
+    repeated = ~F.col("_null") & (F.col("_rows") > 1)
+    return per_pair.groupBy(batch).agg(
+        F.sum("_rows").alias("rows"),
+        rows_where(F.col("_null")).alias("null_ids"),
+        F.count_if(repeated).cast("bigint").alias("repeated_ids"),
+        rows_where(repeated).alias("rows_with_repeated_ids"),
+        F.count_if(~F.col("_null") & F.col("_later")).cast("bigint").alias("carried_ids"),
     )
 
 

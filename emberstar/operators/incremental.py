@@ -66,15 +66,13 @@ def upsert(target: DataFrame, delta: DataFrame, key: str = KEY) -> DataFrame:
     Null keys never match: target rows with a null key stay and delta rows with one are added,
     except that a null-key target row equal in every column to a delta row is replaced by it,
     so applying the same delta twice gives the same table.  Repeated delta keys are all kept.
-    The anti join's build side is the delta's distinct keys; the full-row comparison only
-    touches the (rare) null-key rows.
+    One anti join serves both: rows match on the key and, where that is null, on the whole row,
+    which also spreads null-key rows over the join's partitions.
     """
-    delta_keys = delta.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    keyed = target.where(F.col(key).isNotNull()).join(delta_keys, F.col(key) == F.col("_k"), "left_anti")
-    t, d = target.where(F.col(key).isNull()).alias("_t"), delta.where(F.col(key).isNull()).alias("_d")
-    same_row = [F.col(f"_t.{c}").eqNullSafe(F.col(f"_d.{c}")) for c in target.columns]
-    unkeyed = t.join(d, same_row, "left_anti").select(*[F.col(f"_t.{c}").alias(c) for c in target.columns])
-    return keyed.unionByName(unkeyed).unionByName(delta)
+    whole_row = F.when(F.col(key).isNull(), F.struct(*target.columns))
+    replaced = delta.select(F.col(key).alias("_k"), whole_row.alias("_row"))
+    same = F.col(key).eqNullSafe(F.col("_k")) & whole_row.eqNullSafe(F.col("_row"))
+    return target.join(replaced, same, "left_anti").unionByName(delta)
 
 
 def _sequenced(batches: DataFrame, staging: DataFrame | None, batch: str) -> DataFrame:

@@ -61,21 +61,28 @@ def unmatched_values(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
     """Per profiled column, each distinct non-null value (after its scrub-before steps and case
     folding) that none of the column's rules matches, with the rows holding it.
 
-    One scan: each row yields one (column, value, matched) triple per column, and only the
-    unmatched triples are counted.
+    Raw values are counted first, in one scan, so scrubbing and rules run once for each distinct
+    value instead of once for each row.
     """
-    triples = []
+    names = [c.column_name for c in profile.columns]
+    counted = (
+        raw.select(*names)
+        .unpivot([], names, "column_name", "_raw")
+        .where(F.col("_raw").isNotNull())
+        .groupBy("column_name", "_raw")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    checked = []
     for c in profile.columns:
-        value = scrub(F.col(c.column_name), c.scrub_before)
+        value = scrub(F.col("_raw"), c.scrub_before)
         if c.upper_case:
             value = F.upper(value)
         hit = matching_rule(value, profile.rules_for(c.column_name))
-        triples.append(
-            F.struct(F.lit(c.column_name).alias("column_name"), value.alias("value"), hit.isNull().alias("unmatched"))
-        )
-    long = raw.select(F.explode(F.array(*triples)).alias("t")).select("t.*")
+        result = F.struct(value.alias("value"), hit.isNull().alias("unmatched"))
+        checked.append(F.when(F.col("column_name") == c.column_name, result))
     return (
-        long.where(F.col("value").isNotNull() & F.col("unmatched"))
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        counted.select("column_name", "_rows", F.coalesce(*checked).alias("_checked"))
+        .where("_checked.unmatched")
+        .groupBy("column_name", F.col("_checked.value").alias("value"))
+        .agg(F.sum("_rows").alias("rows"))
     )

@@ -35,8 +35,17 @@ def upsert_by_id(spark: SparkSession, sf_dir: str, run_date: str = DEFAULT_RUN_D
 
 
 def replayed_staging(spark: SparkSession, sf_dir: str, lookback_days: int = 0) -> DataFrame:
-    """Staging after every landed export has gone through the date cursor and the upsert."""
-    return incremental.replay(cleaned_incidents(spark, sf_dir), lookback_days=lookback_days)
+    """Staging after every landed export has gone through the date cursor and the upsert.
+
+    With a lookback the cursors are found in several passes over the history, so its cleaned rows are
+    stored once; each pass then reads only ids and dates.
+    """
+    history = cleaned_incidents(spark, sf_dir)
+    if lookback_days:
+        store = warehouse.open_store(spark, "cleaned-history")
+        store.write("history", history)
+        history = store.read("history")
+    return incremental.replay(history, lookback_days=lookback_days)
 
 
 def refresh_staging_and_marts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

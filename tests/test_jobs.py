@@ -198,3 +198,17 @@ def test_keys_labels_and_orphans(spark):
     partial = dims.where("id <> '12'")
     orphans = dims_ops.orphaned_keys(fact, partial, ["heat_source"]).collect()
     assert [(r.dimension, r.orphaned_rows) for r in orphans] == [("heat_source_dimension", 1)]
+
+
+def test_key_figures_of_hand_counted_exports(spark):
+    from emberstar.operators.dimensions import check_keys
+
+    ids = {"2025-01-01": [1, 1, 2, None, None], "2025-01-02": [1, 3, 3, 3, None], "2025-01-03": [None]}
+    rows = [(i, day) for day, held in ids.items() for i in held]
+    got = check_keys(spark.createDataFrame(rows, "id bigint, export_date string")).orderBy("export_date")
+    assert got.columns == ["export_date", "rows", "null_ids", "repeated_ids", "rows_with_repeated_ids", "carried_ids"]
+    assert [tuple(r) for r in got.collect()] == [
+        ("2025-01-01", 5, 2, 1, 2, 0),
+        ("2025-01-02", 5, 1, 1, 3, 1),
+        ("2025-01-03", 1, 1, 0, 0, 0),
+    ]
