@@ -56,6 +56,14 @@ def matching_rule(col: Column, rules: Iterable[Rule]) -> Column:
     return F.lit(None).cast("int") if order is None else order
 
 
+def matching_rule_id(col: Column, rules: Iterable[Rule]) -> Column:
+    """The id of the first rule matching ``col``; null when none matches (or ``col`` is null)."""
+    ids = {rule.order: rule.rule_id for rule in rules}
+    if not ids:
+        return F.lit(None).cast("bigint")
+    return F.try_element_at(_literal_map(ids), matching_rule(col, rules)).cast("bigint")
+
+
 def _compile(col: Column, rules: Iterable[Rule]) -> tuple[Column | None, dict[int, str]]:
     rules = sorted(rules, key=lambda r: r.order)
     if not rules:

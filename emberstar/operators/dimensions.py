@@ -10,6 +10,7 @@ shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,5 +158,46 @@ def orphaned_keys(fact: DataFrame, dims: DataFrame, columns: Sequence[str]) -> D
         [], [f"{c}_id" for c in columns], "_column", "id"
     )
     keys = keys.select(F.concat(F.regexp_replace("_column", "_id$", ""), F.lit("_dimension")).alias("dimension"), "id")
-    missing = keys.join(dims.select("dimension", "id"), ["dimension", "id"], "left_anti")
-    return missing.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("orphaned_rows"))
+    counted = keys.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("orphaned_rows"))
+    return counted.join(dims.select("dimension", "id"), ["dimension", "id"], "left_anti")
+
+
+def key_tests(
+    staging: DataFrame, dims: DataFrame, columns: Sequence[str], key: str = "id", cursor: str = "incident_date"
+) -> DataFrame:
+    """The warehouse's key tests: one row ``(table_name, column_name, test, failures)`` per test, passed
+    ones included.
+
+    ``not_null`` counts rows without a value, ``unique`` the values held by more than one row, and
+    ``relationships`` the staging rows whose code its dimension lacks.
+    """
+    names = [dimension_name(c) for c in columns]
+    tests = [("staging", key, "not_null"), ("staging", cursor, "not_null"), ("staging", key, "unique")]
+    tests += [("staging", c, "relationships") for c in columns]
+    tests += [(name, "id", test) for name in names for test in ("not_null", "unique")]
+    expected = staging.sparkSession.createDataFrame(tests, "table_name string, column_name string, test string")
+
+    def result(table: Column, column: Column, test: str, failures: Column) -> list[Column]:
+        return [table.alias("table_name"), column.alias("column_name"), F.lit(test).alias("test"), failures.alias("failures")]
+
+    of_staging, of_id = F.lit("staging"), F.lit("id")
+    nulls = staging.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in (key, cursor)]).unpivot(
+        [], [key, cursor], "_column", "_nulls"
+    )
+    repeated = staging.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    orphans = orphaned_keys(staging, dims, columns).groupBy("dimension").agg(F.sum("orphaned_rows").alias("_rows"))
+    ids = dims.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("_rows")).groupBy("dimension").agg(
+        F.sum(F.when(F.col("id").isNull(), F.col("_rows"))).alias("_nulls"),
+        F.count_if(F.col("id").isNotNull() & (F.col("_rows") > 1)).alias("_repeated"),
+    )
+    found = [
+        nulls.select(*result(of_staging, F.col("_column"), "not_null", F.col("_nulls"))),
+        repeated.agg(F.count(F.lit(1)).alias("_ids")).select(*result(of_staging, F.lit(key), "unique", F.col("_ids"))),
+        orphans.select(
+            *result(of_staging, F.regexp_replace("dimension", "_dimension$", ""), "relationships", F.col("_rows"))
+        ),
+        ids.select(*result(F.col("dimension"), of_id, "not_null", F.col("_nulls"))),
+        ids.select(*result(F.col("dimension"), of_id, "unique", F.col("_repeated"))),
+    ]
+    failures = reduce(DataFrame.unionByName, found)
+    return expected.join(failures, ["table_name", "column_name", "test"], "left").fillna(0, ["failures"])

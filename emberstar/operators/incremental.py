@@ -28,6 +28,7 @@ Tables of one row per batch are bounded by the number of days of history, not by
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,21 +127,30 @@ def _qualifies(cursor: str, lookback_days: int) -> Column:
     return F.col(_FIRST) | F.col(_CUR).isNull() | newer
 
 
+def _replaced(delta: DataFrame, key: str) -> DataFrame:
+    """The (key, batch) pairs whose delta rows a later batch replaces: ``_k``, ``_s``, their ``_rows`` and
+    ``_by``, the batch that replaces them.
+
+    A key is one pair per batch here, however many rows hold it.  A null key is never replaced; that
+    is settled after the window, since a filter pushed below it would keep Spark from reusing the
+    shuffle that the delta's rows come from.
+    """
+    pairs = delta.groupBy(key, _SEQ).agg(F.count(F.lit(1)).alias("_rows"))
+    later = F.lead(_SEQ).over(Window.partitionBy(key).orderBy(_SEQ))
+    found = pairs.select(
+        F.col(key).alias("_k"), F.col(_SEQ).alias("_s"), "_rows", F.when(F.col(key).isNotNull(), later).alias("_by")
+    )
+    return found.where(F.col("_by").isNotNull())
+
+
 def _surviving(delta: DataFrame, key: str) -> DataFrame:
     """Delta rows not superseded by a later batch's delta holding the same key.
 
-    Keyed rows are shuffled by key once; the last batch per key is aggregated from that same
-    exchange and joined back without another shuffle (both sides are already partitioned by the
-    key).  Rows with a null key always survive and never enter the shuffle, so they cannot pile
-    up in the one partition that null hashes to.
+    Rows meet the replaced pairs by key and batch, so the rows of a hot key spread over its batches,
+    and adaptive execution can split what is left of it: no aggregation sits between shuffle and join.
     """
-    keyed = delta.where(F.col(key).isNotNull()).repartition(F.col(key))
-    last = keyed.groupBy(F.col(key).alias("_k")).agg(F.max(_SEQ).alias("_last"))
-    # a row's batch is never after its key's last batch, so ">=" selects the last batch; unlike
-    # "==" it is not turned into a second join key, which would force another shuffle
-    kept = keyed.join(last, F.col(key) == F.col("_k"), "inner").where(F.col(_SEQ) >= F.col("_last"))
-    kept = kept.select(*delta.columns)
-    return kept.unionByName(delta.where(F.col(key).isNull()))
+    replaced = _replaced(delta, key).select("_k", "_s")
+    return delta.join(replaced, F.col(key).eqNullSafe(F.col("_k")) & (F.col(_SEQ) == F.col("_s")), "left_anti")
 
 
 def _true_cursors(delta: DataFrame, batches: DataFrame, key: str, cursor: str) -> DataFrame:
@@ -217,6 +227,39 @@ def replay(
     return _surviving(delta, key).select(*columns)
 
 
+def changes(
+    batches: DataFrame,
+    *,
+    staging: DataFrame | None = None,
+    key: str = KEY,
+    cursor: str = CURSOR,
+    batch: str = BATCH,
+) -> DataFrame:
+    """What each batch changes when :func:`replay` applies it with the strict cursor, one row per batch.
+
+    Columns: the batch, ``fact_rows`` (its rows), ``cursor_date`` (staging's latest date before it),
+    ``delta_rows`` (rows it adds), ``replaced_rows`` (staging rows it removes) and ``staging_rows``
+    (staging's rows after it).
+    """
+    rows = _sequenced(batches, staging, batch)
+    cursors = _running_cursors(_batch_table(rows, batch, cursor))
+    attached = _attach(rows, cursors, batch)
+    taken = _qualifies(cursor, 0)
+    added = attached.groupBy(_SEQ).agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.count_if(taken).alias("delta_rows")
+    )
+    removed = _replaced(attached.where(taken), key).groupBy(F.col("_by").alias(_SEQ)).agg(
+        F.sum("_rows").alias("replaced_rows")
+    )
+    steps = cursors.join(added, _SEQ).join(removed, _SEQ, "left").fillna(0, ["replaced_rows"])
+    total = F.sum(F.col("delta_rows") - F.col("replaced_rows")).over(Window.orderBy(_SEQ))
+    steps = steps.withColumn("staging_rows", total).where(F.col(_SRC) == 1)
+    return steps.select(
+        F.col("_batch").alias(batch), "fact_rows", F.col(_CUR).alias("cursor_date"), "delta_rows", "replaced_rows",
+        "staging_rows",
+    )
+
+
 def skipped_rows(batches: DataFrame, *, key: str = KEY, cursor: str = CURSOR, batch: str = BATCH) -> DataFrame:
     """Rows the strict cursor leaves out of each batch's delta, after the first build, with
     ``reason`` ('null_date' or 'not_newer') and ``cursor_date``, the staging maximum used."""
@@ -228,5 +271,31 @@ def skipped_rows(batches: DataFrame, *, key: str = KEY, cursor: str = CURSOR, ba
     return skipped.select(*batches.columns, reason.alias("reason"), F.col(_CUR).alias("cursor_date"))
 
 
+def corrections(df: DataFrame, key: str = KEY, batch: str = BATCH, ignore: Sequence[str] = ("exported_at",)) -> DataFrame:
+    """Every column that differs between two successive batches holding the same key.
+
+    A column's values in a batch are the distinct non-null values of the key's rows there, as text in
+    byte order, so a key repeated within a batch is covered.  Columns: the key, the batch,
+    column_name, ``previous_<batch>``, old_values, new_values.  Rows without a key are left out.
+    """
+    columns = [c for c in df.columns if c not in (key, batch, *ignore)]
+    held = df.where(F.col(key).isNotNull()).groupBy(key, batch).agg(
+        *[F.sort_array(F.collect_set(F.col(c).cast("string"))).alias(c) for c in columns]
+    )
+    earlier = F.lag(F.struct(batch, *columns)).over(Window.partitionBy(key).orderBy(batch))
+    pairs = held.withColumn("_old", earlier).where(F.col("_old").isNotNull())
+    fields = F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col("_old")[c].alias("old"), F.col(c).alias("new")) for c in columns
+    ])
+    changed = pairs.select(
+        key, batch, F.col("_old")[batch].alias(f"previous_{batch}"),
+        F.explode(F.filter(fields, lambda f: f["old"] != f["new"])).alias("_field"),
+    )
+    return changed.select(
+        key, batch, F.col("_field.name").alias("column_name"), f"previous_{batch}",
+        F.col("_field.old").alias("old_values"), F.col("_field.new").alias("new_values"),
+    )
+
+
 def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

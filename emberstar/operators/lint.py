@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberstar.functions.rules import EXACT, PREFIX, matching_rule
+from emberstar import UNKNOWN
+from emberstar.functions.rules import EXACT, PREFIX, matching_rule, matching_rule_id
 from emberstar.functions.text import scrub
-from emberstar.operators.profile import CleaningProfile
+from emberstar.operators.cleaning import cleaned_value
+from emberstar.operators.profile import CleaningProfile, ColumnProfile
 
 
 def shadowed_rules(rules: DataFrame) -> DataFrame:
@@ -57,6 +59,20 @@ def shadowed_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+def _raw_values(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """Each distinct raw value of every profiled column, null included, with its rows, in one scan."""
+    names = [c.column_name for c in profile.columns]
+    return raw.select(*names).unpivot([], names, "column_name", "value").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def _compared_value(value: Column, column: ColumnProfile) -> Column:
+    """The form of a raw value that the column's rules are compared with."""
+    value = scrub(value, column.scrub_before)
+    return F.upper(value) if column.upper_case else value
+
+
 def unmatched_values(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
     """Per profiled column, each distinct non-null value (after its scrub-before steps and case
     folding) that none of the column's rules matches, with the rows holding it.
@@ -64,25 +80,34 @@ def unmatched_values(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
     Raw values are counted first, in one scan, so scrubbing and rules run once for each distinct
     value instead of once for each row.
     """
-    names = [c.column_name for c in profile.columns]
-    counted = (
-        raw.select(*names)
-        .unpivot([], names, "column_name", "_raw")
-        .where(F.col("_raw").isNotNull())
-        .groupBy("column_name", "_raw")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
     checked = []
     for c in profile.columns:
-        value = scrub(F.col("_raw"), c.scrub_before)
-        if c.upper_case:
-            value = F.upper(value)
+        value = _compared_value(F.col("value"), c)
         hit = matching_rule(value, profile.rules_for(c.column_name))
         result = F.struct(value.alias("value"), hit.isNull().alias("unmatched"))
         checked.append(F.when(F.col("column_name") == c.column_name, result))
     return (
-        counted.select("column_name", "_rows", F.coalesce(*checked).alias("_checked"))
+        _raw_values(raw, profile)
+        .where(F.col("value").isNotNull())
+        .select("column_name", "rows", F.coalesce(*checked).alias("_checked"))
         .where("_checked.unmatched")
         .groupBy("column_name", F.col("_checked.value").alias("value"))
-        .agg(F.sum("_rows").alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
     )
+
+
+def recoded_values(raw: DataFrame, profile: CleaningProfile, sentinel: str = UNKNOWN) -> DataFrame:
+    """What cleaning makes of each distinct raw value of every profiled column, and by which rule.
+
+    Columns: column_name, value (unchanged, null included), cleaned, rule_id (the first matching rule,
+    null if none), rows.
+    """
+    results = []
+    for c in profile.columns:
+        rules = profile.rules_for(c.column_name)
+        cleaned = F.coalesce(cleaned_value(F.col("value"), c, rules), F.lit(sentinel))
+        rule_id = matching_rule_id(_compared_value(F.col("value"), c), rules)
+        result = F.struct(cleaned.alias("cleaned"), rule_id.alias("rule_id"))
+        results.append(F.when(F.col("column_name") == c.column_name, result))
+    audited = _raw_values(raw, profile).withColumn("_result", F.coalesce(*results))
+    return audited.select("column_name", "value", "_result.cleaned", "_result.rule_id", "rows")

@@ -60,6 +60,22 @@ def by_day_and_battalion(df: DataFrame) -> DataFrame:
     return mart(df, [DATE, BATTALION], ("total_incidents", "total_property_loss"))
 
 
+def beside(mart: DataFrame, strict: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A mart's measures next to those of the same mart over other rows, prefixed ``strict_``.
+
+    One row per group of either; a group that one of them lacks has 0 there.
+    """
+    measures = [c for c in mart.columns if c not in keys]
+    both = mart.withColumn("_strict", F.lit(False)).unionByName(strict.withColumn("_strict", F.lit(True)))
+
+    def figure(name: str, of_strict: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_strict") == of_strict, F.col(name))), F.lit(0))
+
+    return both.groupBy(*keys).agg(
+        *[figure(m, False).alias(m) for m in measures], *[figure(m, True).alias(f"strict_{m}") for m in measures]
+    )
+
+
 COLLATION = "UNICODE_CI_AI_RTRIM"
 """Groups text ignoring letter case, accents and trailing spaces, as a case- and
 accent-insensitive database collation does; other spaces still count."""

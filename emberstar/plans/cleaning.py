@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberstar.functions.rules import EXACT, PREFIX
 from emberstar.functions.text import code_of, description_of
 from emberstar.operators import cleaning
-from emberstar.operators.lint import shadowed_rules, unmatched_values
+from emberstar.operators.lint import recoded_values, shadowed_rules, unmatched_values
 from emberstar.plans.inputs import cleaned_incidents, cleaning_profile, raw_exports
 from emberstar.sources import tables
 
@@ -104,3 +104,8 @@ def unmatched_coded_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scrubbed raw values that no rule of their column recognizes, with their row counts."""
     profile = cleaning_profile(spark, sf_dir)
     return unmatched_values(raw_exports(spark, sf_dir), profile)
+
+
+def audit_recoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What cleaning made of every raw coded value, by which rule, and in how many rows."""
+    return recoded_values(raw_exports(spark, sf_dir), cleaning_profile(spark, sf_dir))

@@ -6,10 +6,12 @@ starts a fresh store.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberstar.operators import incremental
+from emberstar.operators import incremental, marts
 from emberstar.plans import warehouse
 from emberstar.plans.inputs import DEFAULT_RUN_DATE, cleaned_incidents, cleaning_profile, raw_exports
 
@@ -59,6 +61,33 @@ def staging_load_with_lookback(spark: SparkSession, sf_dir: str, lookback_days:
     return replayed_staging(spark, sf_dir, lookback_days)
 
 
+def staging_with_lookback_marts(
+    spark: SparkSession, sf_dir: str, lookback_days: int = 3, root: str | None = None
+) -> DataFrame:
+    """The four marts over staging loaded with a lookback, next to the figures of the strict date cursor.
+
+    The lookback marts are stored as tables of their own; the published strict marts stay as they are.
+    """
+    store = warehouse.open_store(spark, "lookback", root)
+    store.write("cleaned_history", cleaned_incidents(spark, sf_dir))
+    history = store.read("cleaned_history")
+    store.write("lookback_staging", incremental.replay(history, lookback_days=lookback_days))
+    store.write("strict_staging", incremental.replay(history))
+    lookback, strict = store.read("lookback_staging"), store.read("strict_staging")
+    compared = []
+    for name, build in warehouse.STAGING_MARTS.items():
+        store.write(f"lookback_{name}", build(lookback))
+        mart = store.read(f"lookback_{name}")
+        keys = [c for c in mart.columns if c not in marts.STANDARD_MEASURES]
+        figures = marts.beside(mart, build(strict), keys)
+        compared.append(figures.withColumn("mart", F.lit(name.removeprefix("mart_"))))
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), compared)
+    measures = marts.STANDARD_MEASURES
+    return together.select(
+        "mart", marts.DATE, marts.BATTALION, marts.DISTRICT, *measures, *[f"strict_{m}" for m in measures]
+    )
+
+
 def late_rows_skipped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows the strict date cursor drops from each export after the first build, with why."""
     return incremental.skipped_rows(cleaned_incidents(spark, sf_dir))
@@ -112,3 +141,14 @@ def daily_refresh(
     """One day's run into the warehouse; returns the fact published for the run date."""
     store = warehouse.open_store(spark, "daily", root)
     return warehouse.daily_refresh(store, raw_exports(spark, sf_dir), cleaning_profile(spark, sf_dir), run_date)
+
+
+def catch_up_warehouse(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Bring a lasting warehouse up to date; returns what each export applied so far changed."""
+    store = warehouse.open_store(spark, "warehouse", root)
+    return warehouse.catch_up(store, raw_exports(spark, sf_dir), cleaning_profile(spark, sf_dir))
+
+
+def incident_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every field that a re-sent incident changed against the previous export holding its id."""
+    return incremental.corrections(cleaned_incidents(spark, sf_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ FACT = "fact"
 STAGING = "staging"
 DIMENSIONS = "dimensions"
 EXTRACT = "extract"
+CHANGES = "staging_changes"
 EXTRACT_ROWS = 10_000
 
 STAGING_MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -63,11 +65,11 @@ def load_export(
     published = store.spark.read.parquet(commit.path)
     columns = [c.target_column for c in profile.dimension_columns]
     store.write(DIMENSIONS, dimensions.dimensions(published, columns), partition_by=["dimension"])
-    write_extract(store, published, extract_rows)
+    write_extract(store, published, extract_rows, meta={"run_date": str(run_date)})
     return published
 
 
-def write_extract(store: TableStore, fact: DataFrame, n: int = EXTRACT_ROWS) -> str:
+def write_extract(store: TableStore, fact: DataFrame, n: int = EXTRACT_ROWS, meta: dict | None = None) -> str:
     """Write a CSV folder with a header holding at most ``n`` rows of ``fact``; returns its path.
 
     Each extract goes to a new folder and becomes current only once complete."""
@@ -75,7 +77,7 @@ def write_extract(store: TableStore, fact: DataFrame, n: int = EXTRACT_ROWS) ->
     version = 1 if previous is None else previous.version + 1
     path = f"{store.root}/{EXTRACT}/v{version:08d}-{uuid.uuid4().hex[:8]}"
     files.write_csv(files.extract(fact, n).coalesce(1), path, mode="errorifexists")
-    store.commit(EXTRACT, path)
+    store.commit(EXTRACT, path, meta)
     return path
 
 
@@ -92,6 +94,35 @@ def applied_through(store: TableStore) -> dt.date | None:
     return dt.date.fromisoformat(commit.meta["last_export"])
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """Rows that have arrived of each export, the exports to apply now, and whether staging must be
+    replayed from the first export."""
+
+    counts: dict[dt.date, int]
+    days: list[dt.date]
+    replay: bool
+
+
+def arrivals(
+    store: TableStore, rows: DataFrame, until: str | dt.date | None = None, record_changes: bool = False
+) -> Arrivals:
+    """Compare the exports in ``rows`` with what the commit log says was applied to staging.
+
+    An applied export that has more rows now calls for a replay, and so does a missing record of
+    what applied exports changed, if it is wanted.
+    """
+    done = applied_through(store)
+    seen = {} if done is None else store.current(STAGING).meta.get("arrived", {})
+    counted = rows.groupBy(incremental.BATCH).count()
+    counts = {day: n for day, n in counted.collect() if day is not None and (until is None or day <= _date(until))}
+    replay = done is not None and any(day <= done and n > seen.get(str(day), 0) for day, n in counts.items())
+    if record_changes and done is not None:
+        recorded = store.current(CHANGES)
+        replay = replay or recorded is None or recorded.meta["last_export"] < str(done)
+    return Arrivals(counts, sorted(day for day in counts if replay or done is None or day > done), replay)
+
+
 def refresh_staging(
     store: TableStore,
     batches: DataFrame,
@@ -101,6 +132,7 @@ def refresh_staging(
     lookback_days: int = 0,
     chunk_exports: int | None = None,
     rebuild_marts: bool = True,
+    record_changes: bool = False,
 ) -> DataFrame | None:
     """Apply to staging every export of ``batches`` (cleaned rows) not applied yet, in order.
 
@@ -112,22 +144,21 @@ def refresh_staging(
     Exports after ``until`` are left for later.  With ``chunk_exports`` the pending exports are
     applied and committed in chunks of that many, so a stop loses at most one chunk of work; on
     the next run the commit log says where to continue, and every export is applied exactly once.
-    Marts are rebuilt from the final staging.  Returns the committed staging table.
+    Marts are rebuilt from the final staging.  With ``record_changes``, and always in a store that holds
+    such a record, a table says what each export changed.  Returns the committed staging table.
     """
-    done = applied_through(store)
-    seen = {} if done is None else store.current(STAGING).meta.get("arrived", {})
-    counted = (batches if arrived is None else arrived).groupBy(incremental.BATCH).count()
-    counts = {day: n for day, n in counted.collect() if day is not None and (until is None or day <= _date(until))}
-    grown = done is not None and any(day <= done and n > seen.get(str(day), 0) for day, n in counts.items())
-    if grown:
-        done = None
-    days = sorted(day for day in counts if done is None or day > done)
+    record_changes = record_changes or store.exists(CHANGES)
+    new = arrivals(store, batches if arrived is None else arrived, until, record_changes)
+    counts, days = new.counts, new.days
+    seen = {} if new.replay or not store.exists(STAGING) else store.current(STAGING).meta.get("arrived", {})
     pending = batches.where(F.col(incremental.BATCH).isin(days)) if len(days) < len(counts) else batches
     step = chunk_exports or max(len(days), 1)
     for i in range(0, len(days), step):
         chunk = days[i : i + step]
         rows = pending.where(F.col(incremental.BATCH).between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        current = None if grown and i == 0 else store.read(STAGING)
+        current = None if new.replay and i == 0 else store.read(STAGING)
+        if record_changes:
+            _record_changes(store, incremental.changes(rows, staging=current), chunk)
         staged = incremental.replay(rows, staging=current, lookback_days=lookback_days)
         seen = {**seen, **{str(day): counts[day] for day in chunk}}
         store.write(STAGING, staged, meta={"last_export": str(chunk[-1]), "arrived": seen})
@@ -136,12 +167,41 @@ def refresh_staging(
     return store.read(STAGING)
 
 
+def _record_changes(store: TableStore, changes: DataFrame, chunk: list[dt.date]) -> None:
+    """Continue the record of changes by those of ``chunk``.  It is written ahead of staging, so a run
+    that stops between the two finds the chunk unapplied and writes its part of the record anew."""
+    earlier = store.read(CHANGES)
+    if earlier is not None:
+        changes = earlier.where(F.col(incremental.BATCH) < F.lit(chunk[0])).unionByName(changes)
+    store.write(CHANGES, changes, meta={"last_export": str(chunk[-1])})
+
+
 def build_marts(store: TableStore) -> None:
     """Rebuild the four marts from the committed staging table; each replaces its previous
-    version only once fully written."""
-    staging = store.read(STAGING)
+    version only once fully written, and one already built from this staging stays."""
+    staging, version = store.read(STAGING), store.current(STAGING).version
     for name, build in STAGING_MARTS.items():
-        store.write(name, build(staging))
+        built = store.current(name)
+        if built is None or built.meta.get("staging") != version:
+            store.write(name, build(staging), meta={"staging": version})
+
+
+def catch_up(store: TableStore, exports: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """Apply every landed export that the warehouse has not applied yet, and publish the newest one.
+
+    Returns what each export applied since the warehouse began changed in staging.  Staging is
+    committed after the newest export is published, so a stopped run does both again; a run without
+    new exports writes nothing.
+    """
+    batches = clean(exports, profile)
+    new = arrivals(store, exports, record_changes=True)
+    if not new.counts:
+        return incremental.changes(batches)
+    newest, published = max(new.counts), store.current(EXTRACT)
+    if new.days or published is None or published.meta.get("run_date") != str(newest):
+        load_export(store, exports, profile, newest)
+    refresh_staging(store, batches, arrived=exports, record_changes=True)
+    return store.read(CHANGES)
 
 
 def daily_refresh(
