@@ -8,8 +8,6 @@ import pytest
 from emberstar.sources import export_files
 from emberstar.sources.tables import export_lines
 
-from conftest import data_root
-
 INTS = {"id", "number_of_alarms", "estimated_property_loss", "estimated_contents_loss", "civilian_injuries", "fire_injuries"}
 
 
@@ -81,7 +79,7 @@ def classify(line: str, names: list[str]):
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_parse_matches_hand_split(spark, sf):
-    lines = export_lines(spark, os.path.join(data_root(), sf))
+    lines = export_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], sf))
     parsed = export_files.parse_export_lines(lines)
     rows = lines.toPandas()
     headers = {r.file_name: split_strict(r.line.rstrip("\r")) for r in rows.itertuples() if r.line_number == 1}

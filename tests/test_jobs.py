@@ -34,9 +34,7 @@ def bag(pdf, cols):
 def base(request):
     import os
 
-    from conftest import data_root
-
-    return os.path.join(data_root(), request.param)
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def test_scrub_and_recode_variants(spark, base):
