@@ -1,4 +1,5 @@
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -32,8 +33,6 @@ def bag(pdf, cols):
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def base(request):
-    import os
-
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
