@@ -1,47 +1,77 @@
 """Text that repeats across documents, found by hashing lines and long sentences.
 
-A line is cut after every sentence of :data:`LONG` words or more; shorter sentences belong to the next
-cut.  The cuts depend on nearby words only, so a passage is cut alike wherever a line holds it.  Each
-unit's digest ignores case and spacing.  Of equal units the one earliest by document id and
-position stays, and the others are removed, their offsets in the original text retained.
+Every line is hashed, however short.  A line of several sentences is cut around those of :data:`LONG`
+words or more.  A short rest at the end of a line counts only together with what stands before it, so
+common words after a text of its own stay.  Each unit's digest ignores case and spacing.  Of equal
+units the one earliest by document id and position stays, and the others are removed, their offsets in
+the original text retained.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from emberstar.llm.spans import masked
 from emberstar.llm.storing import packed, stored
 
-#: Words that end a unit with their sentence.
+#: Words of a sentence that is a unit of its own.
 LONG = 8
-#: Units of fewer words stay, however often they repeat.
+#: Words that a part of a line has at least to count without the text before it.
 LEAST = 5
 
-CUT = re.compile(r"(?<=[.!?])[^\S\n]+|\s*\n\s*")
+#: Scripts written without spaces, from Thai to Chinese: each letter with its marks counts as a word.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+MARKS = "".join(c for c in map(chr, [*range(0x0E00, 0x10A0), *range(0x1780, 0x1800), 0x3099, 0x309A]) if unicodedata.category(c)[0] == "M")
+WORD = re.compile(rf"[{UNSPACED}][{MARKS}]*|[^\s{UNSPACED}]+")
+LINE = re.compile(r"[^\n]+")
+STOPS = frozenset(".!?\u3002\uff01\uff1f")
 UNITS = "array<struct<digest:binary,start:int,end:int>>"
 ARROW_UNITS = pa.list_(pa.struct([("digest", pa.binary()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+def borders(words: list[str]) -> list[int]:
+    """Where the units of a line start, and its end: around long sentences."""
+    out, start = [0], 0
+    for end in [i for i, w in enumerate(words, 1) if w[-1] in STOPS or i == len(words)]:
+        if end - start >= LONG:
+            out += [start, end] if start - out[-1] >= LEAST else [end]
+        start = end
+    return out if out[-1] == len(words) else [*out, len(words)]
+
+
+def parts(words: list[str]) -> Iterator[tuple[int, int]]:
+    """First word and end of each unit of a line."""
+    before = 0
+    for start, end in pairwise(borders(words)):
+        yield before if end - start < LEAST else start, end
+        before = start
+
+
 def units(text: str) -> Iterator[tuple[bytes, int, int]]:
-    """Digest, start and end of each unit of LEAST words or more."""
-    start = at = 0
-    words: list[str] = []
-    while at < len(text):
-        cut = CUT.search(text, at)
-        end, after = cut.span() if cut else (len(text), len(text))
-        sentence = text[at:end].split()
-        words += sentence
-        at = after
-        if len(sentence) >= LONG or cut is None or "\n" in cut[0]:
-            if len(words) >= LEAST:
-                yield xxhash.xxh3_128_digest(" ".join(words).lower().encode()), start, end
-            start, words = at, []
+    """Digest, start and end of each unit; those of one line may overlap."""
+    for line in LINE.finditer(text):
+        found = list(WORD.finditer(text, *line.span()))
+        words = [m[0].lower() for m in found]
+        for start, end in parts(words) if words else ():
+            yield xxhash.xxh3_128_digest(" ".join(words[start:end]).encode()), found[start].start(), found[end - 1].end()
+
+
+def joined(spans: Column) -> Column:
+    """Sorted spans, with those that overlap made one."""
+    def add(to: Column, s: Column) -> Column:
+        last = F.try_element_at(to, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
+        return F.when((F.size(to) > 0) & (s["start"] < last["end"]),
+                      F.concat(F.slice(to, 1, F.size(to) - 1), F.array(longer))).otherwise(F.concat(to, F.array(s)))
+
+    return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), add)
 
 
 def with_units(docs: DataFrame) -> DataFrame:
@@ -70,7 +100,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     firsts = stored(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                     .where("first <> last").select("digest", "first"), "repeated-units")
     later = found.join(firsts, "digest").where(place != F.col("first"))
-    cuts = later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    cuts = later.groupBy("doc_id", "text_key").agg(joined(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("removed"))
     cuts = stored(cuts, "removed-units").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "removed")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     removed = F.coalesce("removed", F.array().cast("array<struct<start:int,end:int>>"))
