@@ -2,7 +2,10 @@
 
 Every line is hashed, however short.  A line of several sentences is cut around those of :data:`LONG`
 words or more.  A short rest at the end of a line counts only together with what stands before it, so
-common words after a text of its own stay.  Each unit's digest ignores case and spacing.  Of equal
+common words after a text of its own stay.  Longer stretches are also cut after words whose checksum is
+the lowest nearby.  These places depend on a few words around them, so they fall alike inside any shared
+passage, whatever its punctuation; each two neighbouring pieces are a unit, which keeps chance repeats of
+a few words.  Each unit's digest ignores case and spacing.  Of equal
 units the one earliest by document id and position stays, and the others are removed, their offsets in
 the original text retained.
 """
@@ -13,6 +16,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import pairwise
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -23,7 +27,8 @@ from emberstar.llm.storing import packed, stored
 
 #: Words of a sentence that is a unit of its own.
 LONG = 8
-#: Words that a part of a line has at least to count without the text before it.
+#: Words that a part of a line has at least to count without the text before it, and words on each
+#: side that a cut inside a stretch is compared with.
 LEAST = 5
 
 #: Scripts written without spaces, from Thai to Chinese: each letter with its marks counts as a word.
@@ -46,12 +51,24 @@ def borders(words: list[str]) -> list[int]:
     return out if out[-1] == len(words) else [*out, len(words)]
 
 
+def cuts(words: list[str]) -> list[int]:
+    """Places inside a stretch of words, after those with the lowest checksum among their neighbours."""
+    marks = [crc32(w.encode()) for w in words] if len(words) > 2 * LEAST else []
+    return [i + 1 for i in range(LEAST, len(marks) - LEAST)
+            if marks[i] < marks[i - 1] and marks[i] <= marks[i + 1]
+            and marks[i] < min(marks[i - LEAST : i]) and marks[i] <= min(marks[i + 1 : i + LEAST + 1])]
+
+
 def parts(words: list[str]) -> Iterator[tuple[int, int]]:
     """First word and end of each unit of a line."""
     before = 0
     for start, end in pairwise(borders(words)):
-        yield before if end - start < LEAST else start, end
-        before = start
+        places = [start, *(start + i for i in cuts(words[start:end])), end]
+        if len(places) == 2:
+            yield before if end - start < LEAST else start, end
+        else:
+            yield from zip(places, places[2:])
+        before = places[-2]
 
 
 def units(text: str) -> Iterator[tuple[bytes, int, int]]:
