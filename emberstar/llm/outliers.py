@@ -3,7 +3,8 @@
 Word statistics of a document form a vector.  For each language and source the minimum covariance
 determinant is approached by concentration steps: from medians and absolute deviations on, the
 :data:`CORE` share of documents nearest to the centre gives the next centre and covariance.  Documents
-whose Mahalanobis distance exceeds :data:`CUTOFF` are rejected.  Each step is a grouped aggregation over
+whose Mahalanobis distance exceeds :data:`CUTOFF` are rejected.  A group too small for an estimate is
+judged by that of its language, or else by that of all documents.  Each step is a grouped aggregation over
 a few numbers per document, so a source of any size is summed where it lies.
 """
 
@@ -20,7 +21,7 @@ WINDOW = 5
 #: Share of a group that the robust estimates rest on.
 CORE = 0.75
 STEPS = 3
-#: Smaller groups give no estimate; their documents only face the fixed limits.
+#: Smaller groups give no estimate of their own.
 LEAST_GROUP = 10
 #: Squared distance beyond which a document is rejected: the 0.9999 quantile of chi-squared with four degrees of freedom.
 CUTOFF = 23.5
@@ -35,6 +36,8 @@ VECTOR = {
 }
 NAMES = list(VECTOR)
 PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
+#: What stands for the source in the estimates of a whole language, and of all documents.
+LANGUAGE, ALL = "language", "all"
 
 
 def repeated_words(windows: Column) -> Column:
@@ -130,20 +133,37 @@ def matched(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame
     return rows.join(groups, same, how).drop("_lang", "_source")
 
 
+def with_group(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with the estimate that judges them: of their group, their language, or all documents."""
+    nothing = F.lit(None).cast(vectors.schema["lang"].dataType)
+    wider = F.explode(F.array(F.struct(F.col("lang"), F.lit(LANGUAGE).alias("source")),
+                              F.struct(nothing.alias("lang"), F.lit(ALL).alias("source"))))
+    wide = estimates(vectors.select(wider.alias("to"), *NAMES).select("to.*", *NAMES))
+    own = estimates(vectors.select("lang", "source", *NAMES))
+    estimate = F.struct(*(c for c in own.columns if c not in ("lang", "source")))
+    language = wide.where(F.col("source") == LANGUAGE).select(F.col("lang").alias("_lang"), estimate.alias("_language"))
+    everything = wide.where(F.col("source") == ALL).select(estimate.alias("_all"))
+    return (
+        matched(vectors, own.select("lang", "source", estimate.alias("_own")), "left")
+        .join(F.broadcast(language), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .join(F.broadcast(everything), F.lit(True), "left")
+        .select(*vectors.columns, F.coalesce("_own", "_language", "_all").alias("_group")).select(*vectors.columns, "_group.*")
+    )
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """``doc_id``, the statistics, ``base_failed``, ``distance`` and ``kept`` for each row of ``docs``.
 
     Fewer than ten words, or more than a fifth of the words in repeated windows, fail a document at
-    once and keep it out of the estimates.  Groups of fewer than LEAST_GROUP documents have no
-    ``distance`` and keep theirs.
+    once and keep it out of the estimates.  Only where fewer than
+    LEAST_GROUP documents are left in all is there no ``distance``, and these are kept.
     """
     stats = with_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
     stats = stats.withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
     stats = stored(stats, "document-statistics")
     vector = {name: F.expr(formula) for name, (formula, _) in VECTOR.items()}
     good = stats.where("NOT base_failed").withColumns(vector)
-    groups = estimates(good.select("lang", "source", *NAMES))
-    passed = matched(good, groups, "left").withColumn("distance", distance())
+    passed = with_group(good).withColumn("distance", distance())
     columns = [*stats.columns, "distance"]
     failed = stats.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return passed.select(columns).unionByName(failed.select(columns)).withColumn(
