@@ -47,6 +47,8 @@ MAIN, SIDE = set(MAIN_WORDS.split()), set(SIDE_WORDS.split())
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+")
+#: Opening and closing tags of each hidden element, and whether they close themselves.
+HIDDEN_TAGS = {tag: re.compile(rf"<(?:(/){tag}\s*|{tag}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*?(/?))>", re.I) for tag in HIDDEN}
 
 
 class Node:
@@ -61,10 +63,26 @@ class Node:
         self.texts: list[tuple[int, str]] = []
 
 
+def closed_at(page: str, tag: str) -> dict[int, int]:
+    """The end of each element of this tag by its start, for those that are closed."""
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    for m in HIDDEN_TAGS[tag].finditer(page):
+        if m[1]:
+            if opened:
+                ends[opened.pop()] = m.end()
+        elif m[2] and tag == "svg":
+            ends[m.start()] = m.end()
+        else:
+            opened.append(m.start())
+    return ends
+
+
 def nodes_of(page: str) -> list[Node]:
     """The page's block elements in document order, the root first. Unclosed and stray tags are tolerated."""
     nodes = [Node("html", "", -1, 0, 0)]
     opened, links, at, order = [0], 0, 0, 0
+    closed: dict[str, dict[int, int]] = {}
 
     def text(upto: int) -> None:
         nonlocal order
@@ -83,8 +101,14 @@ def nodes_of(page: str) -> list[Node]:
         if not tag or tag in ("html", "body") and not m[1]:
             continue
         if tag in HIDDEN and not m[1]:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else at if tag == "head" else len(page)
+            if tag in ("script", "style"):
+                end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            else:
+                # An element that is never closed hides nothing but its tag.
+                if tag not in closed:
+                    closed[tag] = closed_at(page, tag)
+                at = closed[tag].get(m.start(), at)
         elif tag in INLINE:
             links = max(0, links + (-1 if m[1] else 1)) if tag == "a" else links
             nodes[opened[-1]].tags += 1
