@@ -25,7 +25,7 @@ PATTERNS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]++""",
     "access": r"AKIA[A-Z0-9]++",
     "hex": run_start("[0-9a-f]") + r"[0-9a-f]{32,}+",
-    "key": r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+    "key": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
     "user": r"""(?<![A-Za-z])(?i:user(?:name)?|login|client_?id|account)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9._@-]{3,}+""",
     "endpoint": r"(?<![A-Za-z])(?:https?|ftp|s3|jdbc:[a-z]++|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9]",
 }
