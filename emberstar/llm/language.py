@@ -116,16 +116,19 @@ def pairwise(sample: DataFrame, column: str, names: list[str]) -> Choice:
 
 
 def sample_of(labelled: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows of each ``lang``, chosen by a hash of the text.
+    """At most ``size`` different texts of each ``lang``, chosen by their hash.
 
     A first pass thins out frequent languages where they are read, so few texts are shuffled.  It
     needs one row for each of at most LANGUAGES languages, which is what gets broadcast.
     """
-    chance = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    counts = F.broadcast(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES))
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    chance = F.shiftrightunsigned("hash", 11) / float(1 << 53)
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("hash").alias("n_texts"))
+    counts = F.broadcast(counts.orderBy(F.desc("n"), "lang").limit(LANGUAGES))
     return (
-        labelled.join(counts, "lang").where(chance * F.col("count") < 1.5 * size)
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
+        labelled.join(counts, "lang").where(chance * F.col("n_texts") < 1.5 * size)
+        .groupBy("lang", "hash").agg(F.first("text").alias("text"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
         .where(F.col("place") <= size).select("lang", "text")
     )
 
