@@ -8,7 +8,8 @@ kept inside a dropped sidebar, nor a region kept for nothing.
 
 There are no labelled pages to learn from, so pages with an ``article`` or ``main`` element label
 themselves.  Each is also learned in other layouts: the elements are renamed as other sites name them,
-and side matter made of the page's own sentences is added, so names and text alone do not decide.
+and side matter made of the page's own sentences is added, so names and text alone do not decide.  Where a
+table has no such page, a small set of example pages takes their place.
 """
 
 from __future__ import annotations
@@ -238,9 +239,33 @@ ADDED = [
     '<div class="related" data-side><ul><li><a>{}</a></li><li><a>{}</a></li></ul></div>',
     '<div class="newsletter" data-side><p>{}</p></div>',
 ]
+#: Sentences, menu entries and closing lines of the example pages.
+SENTENCES = [
+    "The council agreed on Monday to repair the old bridge before winter.", "Nobody was hurt.",
+    "Most of the work, she said, had been done by volunteers from the nearby villages.", "Prices rose again, though more slowly.",
+    "When the rain stopped, the players came back and finished the match in front of a small crowd.", "It took three years.",
+    "Mix the flour with the butter, add a little water, and leave the dough to rest for an hour.", "The reasons are simple.",
+    "Researchers compared the samples with those from earlier decades, and found fewer species in nearly every lake.",
+    "He wrote the first chapters on the train, in a notebook that he kept until his death.",
+]
+MENU = ["Home", "News", "About us", "Contact", "Sport", "Archive", "Shop", "Help"]
+CLOSING = ["All rights reserved.", "Terms of use, privacy and cookies.", "Made with care. Contact the editors for corrections.", "Back to top"]
 HOME = re.compile(r"<article\b[^>]*>(.*)</article\s*>", re.S | re.I)
 
 
+def example_pages() -> list[str]:
+    """Pages of different lengths with an article, a menu and a footer."""
+    pages = []
+    for k in range(60):
+        said = [" ".join(SENTENCES[(7 * k + 3 * i + j * j) % len(SENTENCES)] for j in range(1 + (k + i) % 5)) for i in range(1 + k % 7)]
+        menu = "".join(f"<li><a>{MENU[(k + i) % len(MENU)]}</a></li>" for i in range(2 + k % 5))
+        menu = f"<ul>{menu}</ul>" if k % 2 else re.sub("</?li>", " ", menu)
+        text = "".join(f"<p>{p}</p>" for p in said)
+        closing = " ".join(CLOSING[(k + i) % len(CLOSING)] for i in range(1 + k % 3))
+        pages.append(f"<nav>{menu}</nav><article><h1>{SENTENCES[k % 10][:30]}</h1>{text}</article><footer>{closing}</footer>")
+    return pages
+
+
 def in_layout(page: str, layout: dict[str, str], added: list[str]) -> str:
     """The page with its elements renamed, and side matter before, at the end of and after its article."""
     before, inside, after = added
@@ -253,15 +278,19 @@ def in_layout(page: str, layout: dict[str, str], added: list[str]) -> str:
     return page
 
 
-def examples(page: str) -> Iterator[tuple[list[float], float]]:
-    """Features and label of each node of a page with an article, in its own and in another layout."""
+def examples(page: str, every: bool = False) -> Iterator[tuple[list[float], float]]:
+    """Features and label of each node of a page with an article or main element, in its own and in another or every layout."""
     home = HOME.search(page)
+    if not home:
+        page = re.sub(r"<(/?)main\b", r"<\1article", page, flags=re.I)
+        home = HOME.search(page)
     if not home:
         return
     seed = crc32(page.encode())
     sentences = re.findall(r"[^.<>]{20,200}\.", home[1])[:50] or ["More."]
     added = [ADDED[(seed // 5 + 3 * k) % len(ADDED)].format(sentences[k % len(sentences)], sentences[-1]) for k in range(3)]
-    for text in (in_layout(page, LAYOUTS[0], ["", "", ""]), in_layout(page, LAYOUTS[seed % len(LAYOUTS)], added)):
+    others = LAYOUTS if every else [LAYOUTS[seed % len(LAYOUTS)]]
+    for text in (in_layout(page, LAYOUTS[0], ["", "", ""]), *(in_layout(page, layout, added) for layout in others)):
         nodes = nodes_of(text)
         inside = [False] * len(nodes)
         holds = [False] * len(nodes)
@@ -275,17 +304,18 @@ def examples(page: str) -> Iterator[tuple[list[float], float]]:
 
 
 def learn(pages: DataFrame, size: int = SAMPLE) -> list[Tree]:
-    """Fit the trees on at most ``size`` of the ``pages (html)`` that have an article, chosen by a hash."""
+    """Fit the trees on at most ``size`` of the ``pages (html)`` that have an article or main element, chosen by a hash."""
 
     @F.pandas_udf("array<struct<values:array<float>,label:double>>")
     def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([[{"values": v, "label": y} for v, y in examples(t)] for t in texts])
 
-    chosen_pages = pages.where(F.lower("html").contains("<article")).orderBy(F.xxhash64("html")).limit(size)
+    chosen_pages = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).orderBy(F.xxhash64("html")).limit(size)
     rows = stored(chosen_pages.select(F.explode(labelled("html")).alias("e")).select("e.values", "e.label"), "page-nodes")
     if rows.select("label").distinct().count() < 2:
-        return []
+        made = [(values, label) for page in example_pages() for values, label in examples(page, every=True)]
+        rows = stored(pages.sparkSession.createDataFrame(made, "values array<float>, label double"), "example-nodes")
     sample = rows.select(array_to_vector("values").alias("features"), "label").coalesce(2)
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, maxBins=32).fit(sample)
     return [tree_of(t.toDebugString, w) for t, w in zip(model.trees, model.treeWeights, strict=True)]
@@ -294,8 +324,8 @@ def learn(pages: DataFrame, size: int = SAMPLE) -> list[Tree]:
 def with_main_text(pages: DataFrame, trees: list[Tree], name: str = "text") -> DataFrame:
     """``pages`` with the main text of ``html``, its white space collapsed.
 
-    Null and empty pages, and pages without main text, give an empty text.  Without trees, because
-    nothing could be learned, everything visible is main text.
+    Null and empty pages, and pages without main text, give an empty text.  Without trees
+    everything visible is main text.
     """
 
     @F.pandas_udf("string")
