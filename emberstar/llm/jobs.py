@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from emberstar.llm import benchmark_overlap as overlap
 from emberstar.llm import (
-    byte_bpe, language, main_text, near_copies, outliers, personal_data, repeated_text, secrets, token_lengths,
+    byte_bpe, chat_format, language, main_text, near_copies, outliers, personal_data, repeated_text, secrets,
+    token_lengths,
 )
+from emberstar.llm.filter_orders import filter_orders
+from emberstar.llm.ranked_search import ranked_search
 from emberstar.llm.spans import listed, of_kinds
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -110,3 +113,27 @@ def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
     pages = table(spark, tables, "pages").select("page_id", "url", "html")
     return main_text.with_main_text(pages, main_text.learn(pages)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def format_chats(records: DataFrame) -> DataFrame:
+    """Digests of the turns and of the learned text that each chat's training text holds.
+
+    ``records`` has a ``conv_id`` and the chat as a JSON ``record`` of any known layout.
+    """
+    said = chat_format.turns_of(F.col("chat.formatted"), F.col("chat.learned"))
+    read = chat_format.with_chat(records.select("conv_id", "record")).withColumn("said", said)
+    turns = F.transform("said.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("said.turns").cast("long").alias("n_turns"), digest(F.array_join(turns, "")).alias("turns_sha256"),
+        F.length("said.learned").cast("long").alias("loss_chars"), digest(F.col("said.learned")).alias("loss_sha256"),
+        F.length("chat.formatted").cast("long").alias("formatted_chars"), "chat.fingerprint")
+
+
+def search_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that match each benchmark text best, ranked."""
+    return ranked_search(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def compare_filter_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document filter removes at each step of every order of the filters, per language."""
+    return filter_orders(table(spark, tables, "documents"), table(spark, tables, "labels"))
