@@ -12,7 +12,7 @@ gives no rows.  Other columns are ignored, whatever their names.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from string import ascii_uppercase
 
 import pyarrow as pa
@@ -87,28 +87,30 @@ WITH RECURSIVE parts AS (
     0L AS kept, 0L AS removed, 0L AS redundant, 0L AS unique_fails, 0L AS good_lost, 0L AS toxic_lost
   FROM parts
   UNION ALL
-  SELECT s.part, concat(s.prefix, f.letter), s.step + 1, s.applied | f.bit,
-    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & (s.applied | f.bit) = 0, c.docs, 0L)),
-    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.docs, 0L)),
-    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & f.bit != 0 AND c.mask & s.applied != 0, c.docs, 0L)),
-    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask = f.bit, c.docs, 0L)),
-    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.good, 0L)),
-    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.toxic, 0L))
-  FROM steps s JOIN {letters} f ON s.applied & f.bit = 0 JOIN parts p ON p.part = s.part
+  SELECT s.part, concat(s.prefix, substr({filters}, s.next + 1, 1)), s.step + 1, s.applied | s.bit,
+    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & (s.applied | s.bit) = 0, c.docs, 0L)),
+    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & s.bit != 0 AND c.mask & s.applied = 0, c.docs, 0L)),
+    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & s.bit != 0 AND c.mask & s.applied != 0, c.docs, 0L)),
+    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask = s.bit, c.docs, 0L)),
+    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & s.bit != 0 AND c.mask & s.applied = 0, c.good, 0L)),
+    aggregate(p.cells, 0L, (n, c) -> n + if(c.mask & s.bit != 0 AND c.mask & s.applied = 0, c.toxic, 0L))
+  FROM (
+    SELECT part, prefix, step, applied, next, shiftleft(1, next) AS bit FROM steps
+    LATERAL VIEW explode(filter(sequence(0, length({filters}) - 1), i -> shiftright(applied, i) & 1 = 0)) AS next
+  ) s JOIN parts p ON p.part = s.part
 )
 SELECT * FROM steps WHERE step > 0 LIMIT ALL
 """
 METRICS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost")
 
 
-def every_order(cells: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
-    """The figures of every step of every order of ``filters``, from counts per part and mask.
+def every_order(cells: DataFrame, filters: str = FILTERS) -> DataFrame:
+    """The figures of every step of every order of ``filters``, from counts per part and mask; one letter is one filter.
 
     One row per ``part``, ``filter_order`` and ``step``; ``shapley`` sums what the step's filter removes over
     all orders.  Orders share their prefixes, which are worked out once.
     """
-    letters = cells.sparkSession.createDataFrame([(f, 1 << i) for i, f in enumerate(filters)], "letter string, bit int")
-    prefixes = stored(cells.sparkSession.sql(PREFIXES, cells=cells, letters=letters), "filter_prefixes")
+    prefixes = stored(cells.sparkSession.sql(PREFIXES, cells=cells, filters=filters), "filter_prefixes")
     whole = prefixes.where(F.col("step") == len(filters)).select("part", F.col("prefix").alias("filter_order"))
     steps = whole.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(filters)))).alias("step"))
     found = steps.withColumn("prefix", F.expr("left(filter_order, step)")).join(
