@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -182,7 +183,7 @@ def _true_cursors(delta: DataFrame, batches: DataFrame, key: str, cursor: str) -
     return out.select(_SEQ, _SRC, "_batch", "_bmax", F.col("_true").alias(_CUR), (F.col(_SEQ) == 1).alias(_FIRST))
 
 
-def replay(
+def settled_cursors(
     batches: DataFrame,
     *,
     staging: DataFrame | None = None,
@@ -192,59 +193,113 @@ def replay(
     batch: str = BATCH,
     max_rounds: int | None = None,
 ) -> DataFrame:
-    """Staging after applying every batch of ``batches`` in ascending ``batch`` order.
-
-    ``staging`` is the table before the first batch (missing or empty means the first batch is a
-    first build).  Returns rows with the input's columns.
-    """
+    """The cursor that each batch meets when the batches are applied in order: one row per batch, to be
+    passed on to :func:`replay` or :func:`lifetimes`."""
     if lookback_days < 0:
         raise ValueError("lookback_days must be >= 0")
-    columns = batches.columns
     rows = _sequenced(batches, staging, batch)
     batch_table = _batch_table(rows, batch, cursor)
     cursors = _running_cursors(batch_table)
-    delta = _attach(rows, cursors, batch).where(_qualifies(cursor, lookback_days))
-    if lookback_days > 0:
-        checkpoint_root(batches.sparkSession)
-        rounds = 0
-        while True:
-            cursors = cursors.checkpoint()
-            true = _true_cursors(delta, batch_table, key, cursor).checkpoint()
-            changed = (
-                cursors.alias("a")
-                .join(true.alias("b"), _SEQ)
-                .where(~F.col(f"a.{_CUR}").eqNullSafe(F.col(f"b.{_CUR}")))
-                .limit(1)
-                .count()
-            )
-            if not changed:
-                break
-            rounds += 1
-            if max_rounds is not None and rounds > max_rounds:
-                raise RuntimeError("cursor iteration did not settle")
-            cursors = true
-            delta = _attach(rows, cursors, batch).where(_qualifies(cursor, lookback_days))
-    return _surviving(delta, key).select(*columns)
+    if lookback_days == 0:
+        return cursors
+    checkpoint_root(batches.sparkSession)
+    rounds = 0
+    while True:
+        cursors = cursors.checkpoint()
+        delta = _attach(rows, cursors, batch).where(_qualifies(cursor, lookback_days))
+        true = _true_cursors(delta, batch_table, key, cursor).checkpoint()
+        changed = (
+            cursors.alias("a")
+            .join(true.alias("b"), _SEQ)
+            .where(~F.col(f"a.{_CUR}").eqNullSafe(F.col(f"b.{_CUR}")))
+            .limit(1)
+            .count()
+        )
+        if not changed:
+            return cursors
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError("cursor iteration did not settle")
+        cursors = true
+
+
+def replay(
+    batches: DataFrame,
+    *,
+    staging: DataFrame | None = None,
+    lookback_days: int = 0,
+    key: str = KEY,
+    cursor: str = CURSOR,
+    batch: str = BATCH,
+    cursors: DataFrame | None = None,
+) -> DataFrame:
+    """Staging after applying every batch of ``batches`` in ascending ``batch`` order.
+
+    ``staging`` is the table before the first batch (missing or empty means the first batch is a
+    first build).  Returns rows with the input's columns.  With the ``cursors`` of the whole staging table,
+    ``staging`` may be any part of it, and the same part comes back changed.
+    """
+    if cursors is None:
+        cursors = settled_cursors(
+            batches, staging=staging, lookback_days=lookback_days, key=key, cursor=cursor, batch=batch
+        )
+    delta = _attach(_sequenced(batches, staging, batch), cursors, batch).where(_qualifies(cursor, lookback_days))
+    return _surviving(delta, key).select(*batches.columns)
+
+
+ADDED, REMOVED = "added_on", "removed_on"
+
+
+def lifetimes(
+    batches: DataFrame,
+    *,
+    staging: DataFrame | None = None,
+    lookback_days: int = 0,
+    key: str = KEY,
+    cursor: str = CURSOR,
+    batch: str = BATCH,
+    cursors: DataFrame | None = None,
+) -> DataFrame:
+    """Every row that staging holds at some time while :func:`replay` applies ``batches``.
+
+    Beside the input's columns, ``added_on`` is the batch that added the row, null for a row of the given
+    ``staging``, and ``removed_on`` the batch that replaced it, null while it stays.  What a batch changed,
+    and staging as it stood after any batch, follow from these two.
+    """
+    if cursors is None:
+        cursors = settled_cursors(
+            batches, staging=staging, lookback_days=lookback_days, key=key, cursor=cursor, batch=batch
+        )
+    delta = _attach(_sequenced(batches, staging, batch), cursors, batch).where(_qualifies(cursor, lookback_days))
+    # One row per export: the calendar bounds it.
+    removal = F.broadcast(cursors.select(F.col(_SEQ).alias("_by"), F.col("_batch").alias(REMOVED)))
+    replaced = _replaced(delta, key).select("_k", "_s", "_by").join(removal, "_by")
+    held = delta.join(replaced, F.col(key).eqNullSafe(F.col("_k")) & (F.col(_SEQ) == F.col("_s")), "left")
+    return held.select(*batches.columns, F.when(F.col(_SRC) == 1, F.col(batch)).alias(ADDED), REMOVED)
 
 
 def changes(
     batches: DataFrame,
     *,
     staging: DataFrame | None = None,
+    lookback_days: int = 0,
     key: str = KEY,
     cursor: str = CURSOR,
     batch: str = BATCH,
+    cursors: DataFrame | None = None,
 ) -> DataFrame:
-    """What each batch changes when :func:`replay` applies it with the strict cursor, one row per batch.
+    """What each batch changes when :func:`replay` applies it, one row per batch.
 
     Columns: the batch, ``fact_rows`` (its rows), ``cursor_date`` (staging's latest date before it),
     ``delta_rows`` (rows it adds), ``replaced_rows`` (staging rows it removes) and ``staging_rows``
     (staging's rows after it).
     """
-    rows = _sequenced(batches, staging, batch)
-    cursors = _running_cursors(_batch_table(rows, batch, cursor))
-    attached = _attach(rows, cursors, batch)
-    taken = _qualifies(cursor, 0)
+    if cursors is None:
+        cursors = settled_cursors(
+            batches, staging=staging, lookback_days=lookback_days, key=key, cursor=cursor, batch=batch
+        )
+    attached = _attach(_sequenced(batches, staging, batch), cursors, batch)
+    taken = _qualifies(cursor, lookback_days)
     added = attached.groupBy(_SEQ).agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_if(taken).alias("delta_rows")
     )
@@ -260,6 +315,68 @@ def changes(
     )
 
 
+def compare_lookbacks(
+    batches: DataFrame, lookbacks: Sequence[int], key: str = KEY, cursor: str = CURSOR, batch: str = BATCH
+) -> DataFrame:
+    """What :func:`replay` loads and misses with each of ``lookbacks``, one row per value.
+
+    ``loaded_rows`` are the delta rows of all batches and ``staging_rows`` those left in the end.  Distinct
+    keys are ``missing_incidents`` if staging has no row of them, ``outdated_incidents`` if it only has rows of
+    an earlier batch than their last, and else ``current_incidents``.
+    """
+    last = batches.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(batch).alias("_last"))
+    compared = []
+    for days in lookbacks:
+        held = lifetimes(batches, lookback_days=days, key=key, cursor=cursor, batch=batch)
+        stays = F.col(REMOVED).isNull()
+        rows = held.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_loaded"), F.count_if(stays).alias("_staged"), F.max(F.when(stays, F.col(batch))).alias("_held")
+        )
+        per_key = rows.join(last, key, "full")
+        known = F.col(key).isNotNull()
+        compared.append(per_key.agg(
+            F.lit(days).alias("lookback_days"),
+            F.coalesce(F.sum("_loaded"), F.lit(0)).alias("loaded_rows"),
+            F.coalesce(F.sum("_staged"), F.lit(0)).alias("staging_rows"),
+            F.count_if(known & F.col("_held").isNull()).alias("missing_incidents"),
+            F.count_if(known & (F.col("_held") < F.col("_last"))).alias("outdated_incidents"),
+            F.count_if(known & (F.col("_held") == F.col("_last"))).alias("current_incidents"),
+        ))
+    return reduce(DataFrame.unionByName, compared)
+
+
+def month_of(column: str = CURSOR) -> Column:
+    """The first day of a date's calendar month."""
+    return F.trunc(column, "month").alias("month")
+
+
+def months_changed(held: DataFrame, earlier: DataFrame | None = None, cursor: str = CURSOR, batch: str = BATCH) -> DataFrame:
+    """The months of staging that each batch touched: ``removed_rows`` of the month, ``added_rows``, and the
+    ``month_rows`` it holds afterwards.
+
+    ``held`` are the rows that came or went, as :func:`lifetimes` gives them; ``earlier`` is this report for
+    the batches before them.  Null dates are a month of their own.
+    """
+
+    def counted(at: str, name: str) -> DataFrame:
+        return held.where(F.col(at).isNotNull()).groupBy(F.col(at).alias(batch), month_of(cursor)).agg(
+            F.count(F.lit(1)).alias(name)
+        )
+
+    steps = counted(REMOVED, "removed_rows").unionByName(counted(ADDED, "added_rows"), allowMissingColumns=True)
+    changed = steps.groupBy(batch, "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("removed_rows", "added_rows")]
+    )
+    if earlier is not None:
+        before = earlier.groupBy("month").agg(F.max_by("month_rows", batch).alias("added_rows"))
+        changed = before.select(
+            F.lit(None).cast("date").alias(batch), "month", F.lit(0).cast("bigint").alias("removed_rows"), "added_rows"
+        ).unionByName(changed)
+    since = Window.partitionBy("month").orderBy(F.asc_nulls_first(batch))
+    running = changed.withColumn("month_rows", F.sum(F.col("added_rows") - F.col("removed_rows")).over(since))
+    return running.where(F.col(batch).isNotNull())
+
+
 def skipped_rows(batches: DataFrame, *, key: str = KEY, cursor: str = CURSOR, batch: str = BATCH) -> DataFrame:
     """Rows the strict cursor leaves out of each batch's delta, after the first build, with
     ``reason`` ('null_date' or 'not_newer') and ``cursor_date``, the staging maximum used."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ID = "id"
@@ -76,6 +76,81 @@ def beside(mart: DataFrame, strict: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
+MART_KEYS: dict[str, tuple[str, ...]] = {
+    "by_date": (DATE,),
+    "by_battalion": (BATTALION,),
+    "by_neighborhood": (DISTRICT,),
+    "by_day_and_battalion": (DATE, BATTALION),
+}
+SHORT_MARTS = ("by_day_and_battalion",)
+"""Marts that lack the measures in LONG_ONLY."""
+LONG_ONLY = ("unique_incidents", "total_contents_loss")
+
+
+def marts_changed(
+    held: DataFrame, earlier: DataFrame | None = None, added: str = "added_on", removed: str = "removed_on", batch: str = "export_date"
+) -> DataFrame:
+    """The mart rows that each batch changed: a group's measures after every batch that changed any of them.
+
+    ``held`` are the staging rows that came or went, each with the batch that ``added`` it (null if it was
+    there before) and the one that ``removed`` it (null if it stays).  ``earlier`` is this report for the
+    batches before them, from which the sums go on.  Columns: the batch, ``mart``, the keys of all marts
+    (null where a mart does not group by them) and the measures, 0 for a group that vanished.
+
+    A distinct incident enters a group with its first row there and leaves with its last.  Rows that a batch
+    removes and rows it leaves alone never share an id, so the changed rows tell both.
+    """
+    keys = ["mart", DATE, BATTALION, DISTRICT]
+    groups = F.explode(F.array(*[
+        F.struct(
+            F.lit(mart).alias("mart"),
+            *[(F.col(k) if k in own else F.lit(None).cast(held.schema[k].dataType)).alias(k) for k in keys[1:]],
+            (F.lit(None).cast(held.schema[ID].dataType) if mart in SHORT_MARTS else F.col(ID)).alias(ID),
+        )
+        for mart, own in MART_KEYS.items()
+    ]))
+    events = F.explode(F.filter(
+        F.array(
+            F.struct(F.col(added).alias("at"), F.lit(1).alias("sign")),
+            F.struct(F.col(removed).alias("at"), F.lit(-1).alias("sign")),
+        ),
+        lambda e: (e["sign"] == 1) | e["at"].isNotNull(),
+    ))
+    moved = held.select("*", events.alias("_event")).select(
+        groups.alias("_group"), "_event.*", PROPERTY_LOSS, CONTENTS_LOSS
+    )
+    per_id = moved.groupBy(*[F.col(f"_group.{k}").alias(k) for k in (*keys, ID)], "at").agg(
+        F.sum("sign").alias("total_incidents"),
+        F.sum(F.col("sign") * F.col(PROPERTY_LOSS)).alias("total_property_loss"),
+        F.sum(F.col("sign") * F.col(CONTENTS_LOSS)).alias("total_contents_loss"),
+    )
+    so_far = Window.partitionBy(*keys, ID).orderBy(F.asc_nulls_first("at"))
+    rows = F.sum("total_incidents").over(so_far)
+    entered = (rows > 0).cast("bigint") - (rows - F.col("total_incidents") > 0).cast("bigint")
+    per_group = (
+        per_id.withColumn("unique_incidents", F.when(F.col(ID).isNotNull(), entered).otherwise(0))
+        .where(F.col("at").isNotNull())
+        .groupBy(*keys, F.col("at").alias(batch))
+        .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in STANDARD_MEASURES])
+    )
+    shown = {m: F.col(m) for m in STANDARD_MEASURES}
+    for m in LONG_ONLY:
+        shown[m] = F.when(~F.col("mart").isin(*SHORT_MARTS), F.col(m))
+    changed = per_group.where(F.greatest(*[F.abs(F.coalesce(c, F.lit(0))) for c in shown.values()]) > 0)
+    if earlier is not None:
+        before = latest_of(earlier, keys, batch).withColumn(batch, F.lit(None).cast(held.schema[added].dataType))
+        changed = changed.unionByName(before.fillna(0, list(STANDARD_MEASURES)))
+    since = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(batch))
+    running = changed.withColumns({m: F.sum(m).over(since) for m in STANDARD_MEASURES}).where(F.col(batch).isNotNull())
+    return running.select(batch, *keys, *[shown[m].alias(m) for m in STANDARD_MEASURES])
+
+
+def latest_of(changes: DataFrame, keys: Sequence[str], batch: str = "export_date") -> DataFrame:
+    """Each group's measures after the last batch that changed them; groups that vanished are left out."""
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*STANDARD_MEASURES), batch).alias("_last"))
+    return last.select(*keys, "_last.*").where(F.col("total_incidents") > 0)
+
+
 COLLATION = "UNICODE_CI_AI_RTRIM"
 """Groups text ignoring letter case, accents and trailing spaces, as a case- and
 accent-insensitive database collation does; other spaces still count."""

@@ -6,6 +6,7 @@ starts a fresh store.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,3 +153,44 @@ def catch_up_warehouse(spark: SparkSession, sf_dir: str, root: str | None = None
 def incident_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field that a re-sent incident changed against the previous export holding its id."""
     return incremental.corrections(cleaned_incidents(spark, sf_dir))
+
+
+def refresh_staging_by_month(
+    spark: SparkSession, sf_dir: str, lookback_days: int = 3, root: str | None = None
+) -> DataFrame:
+    """Apply new exports to staging, stored by month, and report the months that each export touched.
+
+    Months that no new export touches keep their files.
+    """
+    store = warehouse.open_store(spark, "staging_by_month", root)
+    warehouse.refresh_staging(
+        store, cleaned_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir), lookback_days=lookback_days,
+        rebuild_marts=False, records=[warehouse.MONTHS],
+    )
+    return store.read(warehouse.MONTHS)
+
+
+def marts_from_changes(
+    spark: SparkSession, sf_dir: str, lookback_days: int = 3, root: str | None = None
+) -> DataFrame:
+    """Keep the four marts current by what each export changes in staging; returns the mart rows that
+    every export changed.
+
+    The marts are stored as tables of their own, beside those rebuilt from staging.
+    """
+    store = warehouse.open_store(spark, "marts_from_changes", root)
+    warehouse.refresh_staging(
+        store, cleaned_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir), lookback_days=lookback_days,
+        rebuild_marts=False, records=[warehouse.MART_CHANGES],
+    )
+    warehouse.publish_current_marts(store)
+    return store.read(warehouse.MART_CHANGES)
+
+
+def choose_lookback(
+    spark: SparkSession, sf_dir: str, lookbacks: Sequence[int] = (0, 1, 3, 7, 14, 30, 90, 365)
+) -> DataFrame:
+    """What the staging load would miss and load with each lookback window."""
+    store = warehouse.open_store(spark, "choose_lookback")
+    store.write("dates", cleaned_incidents(spark, sf_dir).select(incremental.KEY, incremental.CURSOR, BATCH))
+    return incremental.compare_lookbacks(store.read("dates"), sorted(set(lookbacks)))

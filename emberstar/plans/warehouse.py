@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberstar.operators import dimensions, incremental, marts, reports
@@ -27,6 +27,8 @@ STAGING = "staging"
 DIMENSIONS = "dimensions"
 EXTRACT = "extract"
 CHANGES = "staging_changes"
+MONTHS = "staging_months"
+MART_CHANGES = "mart_changes"
 EXTRACT_ROWS = 10_000
 
 STAGING_MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -105,24 +107,64 @@ class Arrivals:
 
 
 def arrivals(
-    store: TableStore, rows: DataFrame, until: str | dt.date | None = None, record_changes: bool = False
+    store: TableStore,
+    rows: DataFrame,
+    until: str | dt.date | None = None,
+    records: Collection[str] = (),
+    lookback_days: int = 0,
 ) -> Arrivals:
     """Compare the exports in ``rows`` with what the commit log says was applied to staging.
 
-    An applied export that has more rows now calls for a replay, and so does a missing record of
-    what applied exports changed, if it is wanted.
+    An applied export that has more rows now calls for a replay, and so do another lookback and a missing
+    record of what applied exports changed.  A replay goes through the last export applied, even if
+    ``until`` is earlier, so staging never goes back in time.
     """
     done = applied_through(store)
-    seen = {} if done is None else store.current(STAGING).meta.get("arrived", {})
+    meta = {} if done is None else store.current(STAGING).meta
+    seen = meta.get("arrived", {})
+    last = None if until is None else max(_date(until), done or _date(until))
     counted = rows.groupBy(incremental.BATCH).count()
-    counts = {day: n for day, n in counted.collect() if day is not None and (until is None or day <= _date(until))}
-    replay = done is not None and any(day <= done and n > seen.get(str(day), 0) for day, n in counts.items())
-    if record_changes and done is not None:
-        recorded = store.current(CHANGES)
-        replay = replay or recorded is None or recorded.meta["last_export"] < str(done)
+    counts = {day: n for day, n in counted.collect() if day is not None and (last is None or day <= last)}
+    replay = done is not None and (
+        any(day <= done and n > seen.get(str(day), 0) for day, n in counts.items())
+        or meta.get("lookback_days", 0) != lookback_days
+        or any(not store.exists(r) or store.current(r).meta["last_export"] < str(done) for r in records)
+    )
     return Arrivals(counts, sorted(day for day in counts if replay or done is None or day > done), replay)
 
 
+@dataclass(frozen=True)
+class Step:
+    """Exports about to be applied to ``staging`` (None before the first), and the cursors they meet."""
+
+    rows: DataFrame
+    staging: DataFrame | None
+    lookback_days: int
+    cursors: DataFrame
+
+    def changes(self) -> DataFrame:
+        return incremental.changes(
+            self.rows, staging=self.staging, lookback_days=self.lookback_days, cursors=self.cursors
+        )
+
+    def moved(self) -> DataFrame:
+        """The rows that come to staging or leave it, with the columns that reports need."""
+        held = incremental.lifetimes(
+            self.rows, staging=self.staging, lookback_days=self.lookback_days, cursors=self.cursors
+        )
+        columns = [marts.ID, marts.DATE, marts.BATTALION, marts.DISTRICT, marts.PROPERTY_LOSS, marts.CONTENTS_LOSS]
+        times = [incremental.ADDED, incremental.REMOVED]
+        return held.select(*columns, *times).where(F.coalesce(*times).isNotNull())
+
+
+# Tables that tell what each export changed: made from a step, the rows it moves and the earlier record.
+RECORDS: dict[str, Callable[[Step, DataFrame, DataFrame | None], DataFrame]] = {
+    CHANGES: lambda step, moved, earlier: step.changes(),
+    MONTHS: lambda step, moved, earlier: incremental.months_changed(moved, earlier),
+    MART_CHANGES: lambda step, moved, earlier: marts.marts_changed(moved, earlier),
+}
+
+
 def refresh_staging(
     store: TableStore,
     batches: DataFrame,
@@ -132,10 +174,12 @@ def refresh_staging(
     lookback_days: int = 0,
     chunk_exports: int | None = None,
     rebuild_marts: bool = True,
-    record_changes: bool = False,
+    records: Collection[str] = (),
 ) -> DataFrame | None:
     """Apply to staging every export of ``batches`` (cleaned rows) not applied yet, in order.
 
+    Staging is stored by calendar month, and only the months that an export touches are written again.
+
     Each commit records how many rows of every export had arrived.  If an export that was already
     applied has more rows now, such as a further shard of its day, staging is replayed from all of
     ``batches``, so the result never depends on the order of arrival.  ``arrived`` may hold the same
@@ -144,36 +188,55 @@ def refresh_staging(
     Exports after ``until`` are left for later.  With ``chunk_exports`` the pending exports are
     applied and committed in chunks of that many, so a stop loses at most one chunk of work; on
     the next run the commit log says where to continue, and every export is applied exactly once.
-    Marts are rebuilt from the final staging.  With ``record_changes``, and always in a store that holds
-    such a record, a table says what each export changed.  Returns the committed staging table.
+    A replay is one chunk: until it is complete, readers keep the staging table they had.
+    Marts are rebuilt from the final staging.  ``records`` names the tables of :data:`RECORDS` to keep;
+    a store that holds one keeps it up to date always.  Returns the committed staging table.
     """
-    record_changes = record_changes or store.exists(CHANGES)
-    new = arrivals(store, batches if arrived is None else arrived, until, record_changes)
+    records = [r for r in RECORDS if r in records or store.exists(r)]
+    new = arrivals(store, batches if arrived is None else arrived, until, records, lookback_days)
     counts, days = new.counts, new.days
     seen = {} if new.replay or not store.exists(STAGING) else store.current(STAGING).meta.get("arrived", {})
-    pending = batches.where(F.col(incremental.BATCH).isin(days)) if len(days) < len(counts) else batches
-    step = chunk_exports or max(len(days), 1)
-    for i in range(0, len(days), step):
-        chunk = days[i : i + step]
-        rows = pending.where(F.col(incremental.BATCH).between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        current = None if new.replay and i == 0 else store.read(STAGING)
-        if record_changes:
-            _record_changes(store, incremental.changes(rows, staging=current), chunk)
-        staged = incremental.replay(rows, staging=current, lookback_days=lookback_days)
+    size = chunk_exports if chunk_exports and not new.replay else max(len(days), 1)
+    for i in range(0, len(days), size):
+        chunk = days[i : i + size]
+        rows = batches.where(F.col(incremental.BATCH).between(F.lit(chunk[0]), F.lit(chunk[-1])))
+        if records or lookback_days:
+            # These read the rows several times.
+            store.write("arriving", rows)
+            rows = store.read("arriving")
+        current = None if new.replay else store.read(STAGING)
+        cursors = incremental.settled_cursors(rows, staging=current, lookback_days=lookback_days)
+        step = Step(rows, current, lookback_days, cursors)
+        months = None
+        if records or current is not None:
+            store.write("moving", step.moved())
+            moved = store.read("moving")
+            for name in records:
+                _continue_record(store, name, step, moved, chunk)
+            if current is not None:
+                months = [r[0] for r in moved.select(_month_name()).distinct().collect()]
+                current = store.read(STAGING, months)
+        staged = incremental.replay(rows, staging=current, lookback_days=lookback_days, cursors=cursors)
         seen = {**seen, **{str(day): counts[day] for day in chunk}}
-        store.write(STAGING, staged, meta={"last_export": str(chunk[-1]), "arrived": seen})
+        meta = {"last_export": str(chunk[-1]), "arrived": seen, "lookback_days": lookback_days}
+        store.write_parts(STAGING, staged, _month_name(), months, meta)
     if rebuild_marts and store.exists(STAGING):
         build_marts(store)
     return store.read(STAGING)
 
 
-def _record_changes(store: TableStore, changes: DataFrame, chunk: list[dt.date]) -> None:
-    """Continue the record of changes by those of ``chunk``.  It is written ahead of staging, so a run
-    that stops between the two finds the chunk unapplied and writes its part of the record anew."""
-    earlier = store.read(CHANGES)
+def _month_name() -> Column:
+    return F.coalesce(F.date_format(incremental.CURSOR, "yyyy-MM"), F.lit("undated"))
+
+
+def _continue_record(store: TableStore, name: str, step: Step, moved: DataFrame, chunk: list[dt.date]) -> None:
+    """Continue a record by the exports of ``chunk``.  It is written ahead of staging, so a run that stops
+    between the two finds the chunk unapplied and writes its part of the record anew."""
+    earlier = store.read(name) if step.staging is not None else None
     if earlier is not None:
-        changes = earlier.where(F.col(incremental.BATCH) < F.lit(chunk[0])).unionByName(changes)
-    store.write(CHANGES, changes, meta={"last_export": str(chunk[-1])})
+        earlier = earlier.where(F.col(incremental.BATCH) < F.lit(chunk[0]))
+    new = RECORDS[name](step, moved, earlier)
+    store.write(name, new if earlier is None else earlier.unionByName(new), meta={"last_export": str(chunk[-1])})
 
 
 def build_marts(store: TableStore) -> None:
@@ -186,6 +249,17 @@ def build_marts(store: TableStore) -> None:
             store.write(name, build(staging), meta={"staging": version})
 
 
+def publish_current_marts(store: TableStore) -> None:
+    """Store each mart as ``current_mart_<name>``, read off the record of what exports changed."""
+    last = store.current(MART_CHANGES)
+    for name, keys in marts.MART_KEYS.items() if last else ():
+        built = store.current(f"current_mart_{name}")
+        if built is None or built.meta["changes"] != last.version:
+            mart = marts.latest_of(store.read(MART_CHANGES).where(F.col("mart") == name), keys)
+            measures = [m for m in mart.columns if name not in marts.SHORT_MARTS or m not in marts.LONG_ONLY]
+            store.write(f"current_mart_{name}", mart.select(*measures), meta={"changes": last.version})
+
+
 def catch_up(store: TableStore, exports: DataFrame, profile: CleaningProfile) -> DataFrame:
     """Apply every landed export that the warehouse has not applied yet, and publish the newest one.
 
@@ -194,13 +268,13 @@ def catch_up(store: TableStore, exports: DataFrame, profile: CleaningProfile) ->
     new exports writes nothing.
     """
     batches = clean(exports, profile)
-    new = arrivals(store, exports, record_changes=True)
+    new = arrivals(store, exports, records=[CHANGES])
     if not new.counts:
         return incremental.changes(batches)
     newest, published = max(new.counts), store.current(EXTRACT)
     if new.days or published is None or published.meta.get("run_date") != str(newest):
         load_export(store, exports, profile, newest)
-    refresh_staging(store, batches, arrived=exports, record_changes=True)
+    refresh_staging(store, batches, arrived=exports, records=[CHANGES])
     return store.read(CHANGES)
 
 
@@ -211,11 +285,10 @@ def daily_refresh(
     run_date: str | dt.date,
 ) -> DataFrame:
     """One day's run: publish the dated export as the fact (with dimensions and extract), bring
-    staging up to date with every export through ``run_date`` and rebuild the marts.  The cursor
-    only moves forward, so repeating a day, or running an older day, leaves staging as it is."""
+    staging up to date with every export through ``run_date`` and rebuild the marts.  Repeating a day, or
+    running an older day, leaves staging as it is, but for rows that have come late since."""
     fact = load_export(store, exports, profile, run_date)
-    history = exports.where(F.col(incremental.BATCH) <= F.lit(_date(run_date)))
-    refresh_staging(store, clean(history, profile), arrived=history)
+    refresh_staging(store, clean(exports, profile), arrived=exports, until=run_date)
     return fact
 
 

@@ -17,23 +17,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the session's checkpoint folder.
 
-    When the setting is missing and Spark runs in local mode (a single machine), a private
-    temporary folder is set instead; on a cluster a missing setting is an error, because a
+    When neither is set and Spark runs in local mode (a single machine), a private temporary folder
+    becomes the checkpoint folder; on a cluster a missing setting is an error, because a
     machine-local folder would not survive the loss of that machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder (for example on HDFS or object storage)"
             )
         root = tempfile.mkdtemp(prefix="emberstar-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+        root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -15,13 +15,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "table string, version bigint, path string, meta string, committed_at timestamp_ntz"
+PARTS = "parts"
+PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -71,12 +74,14 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
-    def read(self, table: str) -> DataFrame | None:
-        """The latest committed version of ``table``, or None."""
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame | None:
+        """The latest committed version of ``table``, or None; only the named ``parts`` of it, if given."""
         commit = self.current(table)
         if commit is None:
             return None
-        return self._data(commit, commit.path)
+        if PARTS not in commit.meta:
+            return self._data(commit, commit.path)
+        return self._data(commit, *(p for name, p in commit.meta[PARTS].items() if parts is None or name in parts))
 
     def _data(self, commit: Commit, *paths: str) -> DataFrame:
         """The files under ``paths`` with the schema recorded when they were written, so a table
@@ -84,6 +89,8 @@ class TableStore:
         if "schema" not in commit.meta:
             return self.spark.read.parquet(*paths)
         schema = StructType.fromJson(json.loads(commit.meta["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def path(self, table: str) -> str | None:
@@ -110,6 +117,26 @@ class TableStore:
         writer.parquet(path)
         return self.commit(table, path, {**(meta or {}), "schema": df.schema.json()}, version)
 
+    def write_parts(
+        self, table: str, df: DataFrame, part: Column, replaced: Collection[str] | None = None, meta: dict | None = None
+    ) -> Commit:
+        """Write ``df`` in parts named by ``part`` and commit them in place of the ``replaced`` parts of
+        ``table``, or of all of them.  The files of the other parts stay and are shared by both versions.
+
+        The log lists every part, so there should be few, such as one per month.
+        """
+        previous = self.current(table)
+        version = 1 if previous is None else previous.version + 1
+        path = f"{self.root}/{table}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        named = df.withColumn(PART, part)
+        named.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        kept = {} if previous is None or replaced is None else {
+            name: p for name, p in previous.meta[PARTS].items() if name not in replaced
+        }
+        written = self.spark.read.schema(named.schema).parquet(path).select(PART).distinct().collect()
+        parts = kept | {name: f"{path}/{PART}={name}" for (name,) in sorted(written)}
+        return self.commit(table, path, {**(meta or {}), "schema": df.schema.json(), PARTS: parts}, version)
+
     def commit(self, table: str, path: str, meta: dict | None = None, version: int | None = None) -> Commit:
         """Record ``path`` (fully written) as the next version of ``table``."""
         if version is None:

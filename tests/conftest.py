@@ -21,8 +21,6 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="emberstar-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
