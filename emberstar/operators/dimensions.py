@@ -151,6 +151,89 @@ def with_labels(fact: DataFrame, dims: DataFrame, columns: Sequence[str]) -> Dat
     return out.select(*fact.columns, *keys, *[f"{c}_label" for c in columns])
 
 
+def dimension_history(fact: DataFrame, columns: Sequence[str], batch: str = "export_date") -> DataFrame:
+    """Every description that each code of the listed columns had, with the time it was valid.
+
+    A batch's description of a code is that of :func:`unique_dimensions` over the batch alone; it stays
+    valid until a later batch holds the code with another one.  Columns: dimension, id, description,
+    ``valid_from`` and ``valid_to`` (the batch that replaced it, null while it is current).
+    """
+    long = fact.select(batch, *columns).unpivot([batch], list(columns), "_column", "_value")
+    counted = long.groupBy(
+        "_column", code_of(F.col("_value")).alias("id"), description_of(F.col("_value")).alias("description"), batch
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    shown = counted.groupBy("_column", "id", batch).agg(
+        F.min_by("description", F.struct(F.negative("_rows"), F.col("description"))).alias("description")
+    )
+    in_time = Window.partitionBy("_column", "id").orderBy(batch)
+    changed = shown.withColumn("_before", F.lag("description").over(in_time)).where(
+        ~F.col("_before").eqNullSafe(F.col("description"))
+    )
+    return changed.select(
+        F.concat(F.col("_column"), F.lit("_dimension")).alias("dimension"), "id", "description",
+        F.col(batch).alias("valid_from"), F.lead(batch).over(in_time).alias("valid_to"),
+    )
+
+
+def with_labels_as_of(fact: DataFrame, history: DataFrame, columns: Sequence[str], at: str = "export_date") -> DataFrame:
+    """The fact with ``<column>_id`` and ``<column>_label`` for each coded column, with the description that
+    ``history`` has for the date ``at``; null where the code had none yet.
+
+    A code's periods travel as one row, so every lookup is an equality join on the code that keeps the
+    fact's row count, and the period is picked from the joined row.
+    """
+    periods = history.groupBy("dimension", "id").agg(
+        F.array_sort(F.collect_list(F.struct("valid_from", "description"))).alias("_periods")
+    )
+    out = with_keys(fact, columns)
+    for c in columns:
+        of_column = periods.where(F.col("dimension") == dimension_name(c)).select(
+            F.col("id").alias(f"{c}_id"), F.col("_periods").alias(f"_{c}")
+        )
+        begun = F.filter(f"_{c}", lambda p: p["valid_from"] <= F.col(at))
+        label = F.try_element_at(begun, F.lit(-1))["description"].alias(f"{c}_label")
+        joined = out.join(of_column, f"{c}_id", "left")
+        out = joined.select(*out.columns, label)
+    return out.select(*fact.columns, *[f"{c}_id" for c in columns], *[f"{c}_label" for c in columns])
+
+
+def code_drift(fact: DataFrame, columns: Sequence[str], threshold: float = 4.0, batch: str = "export_date") -> DataFrame:
+    """How each code's share of the rows differs from the month before, by calendar month of ``batch``.
+
+    A month is compared with the latest earlier month that has rows.  ``z`` is the difference in shares
+    over its standard error if both months had the same share, ``drifted`` whether it reaches
+    ``threshold`` either way, and ``distance`` half the sum of all differences in the dimension.
+    """
+    month = F.trunc(batch, "month").alias("month")
+    long = fact.select(month, *columns).unpivot(["month"], list(columns), "_column", "_value")
+    counted = long.groupBy("_column", "month", code_of(F.col("_value")).alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+    # One row per month: the calendar bounds it.
+    in_time = Window.orderBy("month")
+    months = fact.groupBy(month).agg(F.count(F.lit(1)).alias("_m")).select(
+        "month", "_m", F.lag("_m").over(in_time).alias("_n"), F.lead("month").over(in_time).alias("_next")
+    )
+    known = counted.join(F.broadcast(months), "month")
+    nothing = F.lit(0).cast("bigint")
+    both = known.select("_column", "month", "id", "rows", nothing.alias("previous_rows")).unionByName(
+        known.where(F.col("_next").isNotNull()).select(
+            "_column", F.col("_next").alias("month"), "id", nothing.alias("rows"), F.col("rows").alias("previous_rows")
+        )
+    )
+    pairs = both.groupBy("_column", "month", "id").agg(
+        F.sum("rows").alias("rows"), F.sum("previous_rows").alias("previous_rows")
+    ).join(F.broadcast(months.where(F.col("_n").isNotNull())), "month")
+    share, previous = F.col("rows") / F.col("_m"), F.col("previous_rows") / F.col("_n")
+    p = (F.col("rows") + F.col("previous_rows")) / (F.col("_m") + F.col("_n"))
+    error = F.sqrt(p * (1 - p) * (1 / F.col("_m") + 1 / F.col("_n")))
+    scored = pairs.select(
+        F.concat(F.col("_column"), F.lit("_dimension")).alias("dimension"), "month", "id", "rows", "previous_rows",
+        share.alias("share"), previous.alias("previous_share"),
+        F.when(p < 1, F.try_divide(share - previous, error)).otherwise(0.0).alias("z"),
+    )
+    apart = F.sum(F.abs(F.col("share") - F.col("previous_share"))).over(Window.partitionBy("dimension", "month")) / 2
+    return scored.withColumns({"drifted": F.abs("z") >= threshold, "distance": apart})
+
+
 def orphaned_keys(fact: DataFrame, dims: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keys in ``fact`` that their dimension lacks: ``(dimension, id, orphaned_rows)``, one row for
     each such key."""

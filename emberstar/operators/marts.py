@@ -185,3 +185,29 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str], column: str, name: st
         F.count(F.lit(1)).alias("total_incidents"),
         F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(name),
     )
+
+
+def daily_ids(df: DataFrame) -> DataFrame:
+    """One summary per date, null dates left out: its rows, and a sketch of its ids that can be merged."""
+    hashed = F.when(F.col(ID).isNotNull(), F.xxhash64(ID))
+    return df.where(F.col(DATE).isNotNull()).groupBy(DATE).agg(
+        F.count(F.lit(1)).alias("total_incidents"), F.hll_sketch_agg(hashed, SKETCH_BITS).alias("ids")
+    )
+
+
+def distinct_in_windows(days: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Rows and estimated distinct ids in the last ``windows`` days up to each date of :func:`daily_ids`.
+
+    An id on several days of a window counts once, as sketches are merged, not numbers added.  All dates are
+    one window partition: a row of bounded size for each, so the calendar bounds it, not the data.
+    """
+    dated = days.withColumn("_day", F.unix_date(DATE))
+    figures = []
+    for n in sorted(set(windows)):
+        span = Window.orderBy("_day").rangeBetween(1 - n, 0)
+        merged = F.hll_sketch_estimate(F.hll_union_agg("ids").over(span)).cast("bigint")
+        figures.append(F.struct(
+            F.lit(n).alias("window_days"), F.sum("total_incidents").over(span).alias("total_incidents"),
+            F.coalesce(merged, F.lit(0)).alias("approx_unique_incidents"),
+        ))
+    return dated.select(DATE, F.array(*figures).alias("_all")).select(DATE, F.explode("_all").alias("_one")).select(DATE, "_one.*")

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberstar.operators.marts import BATTALION, DATE, DISTRICT, PROPERTY_LOSS
+from emberstar.operators.marts import BATTALION, DATE, DISTRICT, ID, PROPERTY_LOSS
 
 DateLike = str | dt.date | None
 
@@ -69,6 +69,18 @@ def location_grid(df: DataFrame, cell_size: str | Decimal = "0.01", point: str =
     ).agg(F.count(F.lit(1)).alias("incidents"))
 
 
+def location_pyramid(df: DataFrame, cell_size: str | Decimal = "0.01", levels: int = 8, point: str = "point") -> DataFrame:
+    """The location grid at ``levels`` zoom levels: at each level after 0, cells are twice as wide and high.
+
+    The rows are only read for level 0; a larger cell's number is that of its cells halved, rounded down.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
+    cells = location_grid(df, cell_size, point).select("*", level)
+    return cells.groupBy(
+        "level", F.expr("shiftright(cell_x, level)").alias("cell_x"), F.expr("shiftright(cell_y, level)").alias("cell_y")
+    ).agg(F.sum("incidents").alias("incidents"))
+
+
 def kpis(df: DataFrame) -> DataFrame:
     """Headline figures in one row: civilian injuries, incidents with a fire injury, incidents."""
     return df.agg(
@@ -126,3 +138,36 @@ def trend_by(df: DataFrame, grain: str = "month", keys: Sequence[str] = (DISTRIC
         .groupBy(period, *keys)
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
+
+
+SITUATION = "primary_situation"
+
+
+def trend_levels(df: DataFrame) -> DataFrame:
+    """Incidents per period, district and situation with every subtotal.
+
+    ``grain`` is 'all', 'year', 'month' or 'week' (null dates count in 'all' only).  Within each period there
+    are groups by both keys, by either, and by neither; a key that a group does not go by is null.  One
+    job: rows are first combined per group and id, which counts distinct ids without holding them.
+    """
+    date, whole = F.col(DATE), F.struct(F.lit("all").alias("grain"), F.lit(None).cast("date").alias("period"))
+    periods = F.array(
+        whole,
+        *[F.struct(F.lit(g).alias("grain"), F.date_trunc(g, date).cast("date").alias("period")) for g in GRAINS],
+    )
+    none = F.lit(None).cast("string")
+    groups = F.array(*[
+        F.struct(F.lit(i).alias("grouping"), d.alias(DISTRICT), s.alias(SITUATION))
+        for i, (d, s) in enumerate([(F.col(DISTRICT), F.col(SITUATION)), (F.col(DISTRICT), none), (none, F.col(SITUATION)), (none, none)])
+    ])
+    rows = df.select(ID, PROPERTY_LOSS, DATE, DISTRICT, SITUATION).groupBy(ID, DATE, DISTRICT, SITUATION).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(PROPERTY_LOSS).alias("loss")
+    )
+    dated = rows.select("*", F.explode(F.when(date.isNull(), F.array(whole)).otherwise(periods)).alias("_p"))
+    spread = dated.select(ID, "rows", "loss", "_p.*", F.explode(groups).alias("_g")).select("*", "_g.*")
+    keys = ["grain", "period", "grouping", DISTRICT, SITUATION]
+    per_id = spread.groupBy(*keys, ID).agg(F.sum("rows").alias("rows"), F.sum("loss").alias("loss"))
+    return per_id.groupBy(*keys).agg(
+        F.sum("rows").alias("total_incidents"), F.count(ID).alias("unique_incidents"),
+        F.coalesce(F.sum("loss"), F.lit(0)).cast("bigint").alias("total_property_loss"),
+    ).drop("grouping")

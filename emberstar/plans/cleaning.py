@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from emberstar.functions.rules import EXACT, PREFIX
 from emberstar.functions.text import code_of, description_of
 from emberstar.operators import cleaning
-from emberstar.operators.lint import recoded_values, shadowed_rules, unmatched_values
+from emberstar.operators.lint import recoded_values, shadowed_rules, suggested_labels, unmatched_values
+from emberstar.plans import warehouse
 from emberstar.plans.inputs import cleaned_incidents, cleaning_profile, raw_exports
 from emberstar.sources import tables
 
@@ -109,3 +110,10 @@ def unmatched_coded_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audit_recoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What cleaning made of every raw coded value, by which rule, and in how many rows."""
     return recoded_values(raw_exports(spark, sf_dir), cleaning_profile(spark, sf_dir))
+
+
+def suggest_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A proposed label for every coded value that no rule recognizes."""
+    store = warehouse.open_store(spark, "suggest_labels")
+    store.write("unmatched", unmatched_coded_values(spark, sf_dir))
+    return suggested_labels(store.read("unmatched"), tables.code_rules(spark, sf_dir))

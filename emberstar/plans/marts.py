@@ -5,6 +5,8 @@ Each mart is stored in ``root``, where it replaces the previous one, or in a fre
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberstar.operators import marts
@@ -48,3 +50,11 @@ def approx_unique_incidents_by_date(spark: SparkSession, sf_dir: str) -> DataFra
     return marts.approx_distinct_by(
         cleaned_incidents(spark, sf_dir), [marts.DATE], marts.ID, "approx_unique_incidents"
     )
+
+
+def unique_incidents_in_windows(
+    spark: SparkSession, sf_dir: str, windows: Sequence[int] = (7, 30, 365), root: str | None = None
+) -> DataFrame:
+    """Estimated distinct incidents over the last days up to every date, from one stored summary per date."""
+    days = _published(spark, "daily_ids", marts.daily_ids(cleaned_incidents(spark, sf_dir)), root)
+    return marts.distinct_in_windows(days, windows)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberstar.operators import profiling
+from emberstar.plans import warehouse
 from emberstar.plans.inputs import cleaning_profile, raw_exports
 
 
@@ -28,3 +30,15 @@ def coded_column_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
     profile = cleaning_profile(spark, sf_dir, with_rules=False)
     columns = [c.column_name for c in profile.coded_columns]
     return profiling.approx_cardinality(raw_exports(spark, sf_dir), columns)
+
+
+def profile_by_month(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """The profile of each raw column for every month of exports and, with a null month, for all of them.
+
+    Only the stored monthly summaries are read for the longer period.
+    """
+    store = warehouse.open_store(spark, "profile_by_month", root)
+    store.write("monthly_profile", profiling.summaries(raw_exports(spark, sf_dir), F.trunc("export_date", "month")))
+    months = store.read("monthly_profile").withColumnRenamed("period", "month")
+    whole = months.withColumn("month", F.lit(None).cast("date"))
+    return profiling.merged_profile(months.unionByName(whole), "month")

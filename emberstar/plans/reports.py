@@ -50,3 +50,13 @@ def top_districts(spark: SparkSession, sf_dir: str, start=None, end=None, k: int
 def trend_by_period_district_situation(spark: SparkSession, sf_dir: str, start=None, end=None, grain: str = "month") -> DataFrame:
     """Incidents by period, district and primary situation."""
     return reports.trend_by(_rows(spark, sf_dir, start, end), grain)
+
+
+def trend_at_every_level(spark: SparkSession, sf_dir: str, start=None, end=None) -> DataFrame:
+    """Incident trends by period, district and situation with all their subtotals."""
+    return reports.trend_levels(_rows(spark, sf_dir, start, end))
+
+
+def map_at_every_zoom(spark: SparkSession, sf_dir: str, start=None, end=None, cell_size="0.01", levels: int = 8) -> DataFrame:
+    """Incidents per map cell at every zoom level."""
+    return reports.location_pyramid(_rows(spark, sf_dir, start, end), cell_size, levels)

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -134,6 +135,63 @@ def read_clustered(spark: SparkSession, path: str, schema: StructType, month: dt
     return df.select(*schema.fieldNames())
 
 
+LEVEL_BITS = 8
+
+
+def _levels(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How far along its key's order each key value lies, by rows, in steps of 2**-LEVEL_BITS.
+
+    Meant for keys with few distinct values, such as dates and districts.
+    """
+    values = df.select(*[F.col(k).cast("string").alias(k) for k in keys]).unpivot([], list(keys), "column_name", "value")
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    ahead = Window.partitionBy("column_name").orderBy(F.asc_nulls_first("value"))
+    before = F.sum("rows").over(ahead) - F.col("rows")
+    total = F.sum("rows").over(Window.partitionBy("column_name"))
+    return counted.select("column_name", "value", F.floor(before * 2**LEVEL_BITS / total).cast("int").alias("level"))
+
+
+def write_by_any_key(df: DataFrame, path: str, keys: Sequence[str], files: int = 64) -> None:
+    """Parquet in about ``files`` files, laid out so that a lookup by any one of ``keys`` reads few of them.
+
+    Rows lie along a curve that takes one bit of each key's level in turn, so a file covers a small range of
+    every key, not only of the first.
+    """
+    levels = _levels(df, keys)
+    placed = df
+    for i, key in enumerate(keys):
+        of_key = levels.where(F.col("column_name") == key).select(F.col("value").alias(f"_v{i}"), F.col("level").alias(f"_l{i}"))
+        placed = placed.join(of_key, F.col(key).cast("string").eqNullSafe(F.col(f"_v{i}")), "left")
+    bits = [
+        F.shiftleft(F.shiftright(f"_l{i}", b).bitwiseAND(F.lit(1)).cast("bigint"), b * len(keys) + len(keys) - 1 - i)
+        for b in range(LEVEL_BITS) for i in range(len(keys))
+    ]
+    # Rows of one place on the curve may be many, so they can be split.
+    curve = [reduce(Column.__add__, bits), F.xxhash64(*df.columns)]
+    placed.repartitionByRange(files, *curve).select(*df.columns).write.parquet(path)
+
+
+def files_by_key(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """Which files under ``path`` hold each value of each key, and in how many rows: ``(column_name, value,
+    file, rows)``, dates written yyyy-MM-dd."""
+    stored = spark.read.schema(schema).parquet(path)
+    values = stored.select(
+        F.col("_metadata.file_name").alias("file"), *[F.col(k).cast("string").alias(k) for k in keys]
+    ).unpivot(["file"], list(keys), "column_name", "value")
+    return values.groupBy("column_name", "value", "file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def read_by_key(
+    spark: SparkSession, path: str, schema: StructType, index: DataFrame, key: str, value: dt.date | str | None
+) -> DataFrame:
+    """The rows whose ``key`` is ``value``, from only the files that :func:`files_by_key` lists for it."""
+    wanted = (F.col("column_name") == key) & F.col("value").eqNullSafe(F.lit(None if value is None else str(value)))
+    names = [r[0] for r in index.where(wanted).select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{n}" for n in names]).where(F.col(key).eqNullSafe(F.lit(value)))
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

@@ -46,16 +46,17 @@ def exports_to_staging(rows: DataFrame, profile: CleaningProfile, store: TableSt
     """Keep staging current from a stream of export rows.
 
     Each micro-batch is landed once, by its batch id, and the exports that it brings are applied with
-    the date cursor and the upsert; the marts are rebuilt after each batch.  If a batch adds rows to an
-    export that was already applied, staging is replayed from the landed rows.  Returns the committed
-    staging table.
+    the date cursor and the upsert.  The marts as each export left them, however many a batch brings, go
+    to the record of mart changes, and the mart tables are rebuilt after each batch.  If a batch adds rows
+    to an export that was already applied, staging is replayed from the landed rows.  Returns the
+    committed staging table.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not store.has_batch("landed", batch_id):
             store.append("landed", batch, batch_id)
         landed = store.read_all("landed")
-        warehouse.refresh_staging(store, clean(landed, profile), arrived=landed)
+        warehouse.refresh_staging(store, clean(landed, profile), arrived=landed, records=[warehouse.MART_CHANGES])
 
     _run(rows, apply, checkpoint)
     return store.read(warehouse.STAGING)
