@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -45,11 +46,54 @@ SIDE_WORDS = ("ad ads advert aside banner bar bottom breadcrumb comment comments
               "reply respond share sidebar signup social sponsor subscribe tags toolbar top widget")
 MAIN, SIDE = set(MAIN_WORDS.split()), set(SIDE_WORDS.split())
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+START = re.compile(r"<!--|<[!?]|<(/?)([A-Za-z][^\s/>]*+)")
+QUOTED_END = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+")
-#: Opening and closing tags of each hidden element, and whether they close themselves.
-HIDDEN_TAGS = {tag: re.compile(rf"<(?:(/){tag}\s*|{tag}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*?(/?))>", re.I) for tag in HIDDEN}
+
+
+class Tag(NamedTuple):
+    """A tag's place in the page; a comment or declaration has no name."""
+
+    start: int
+    end: int
+    closes: bool = False
+    name: str = ""
+    attributes: str = ""
+
+
+class Tags:
+    """Finds the tags of a page in time proportional to its length, whatever it holds.
+
+    A tag ends at the next ``>`` outside quotes.  Once quotes turn out not to close, they are no longer
+    heeded in the rest of the page, and without a further ``>`` the rest is text.
+    """
+
+    def __init__(self, page: str):
+        self.page, self.quotes, self.last = page, True, page.rfind(">")
+
+    def after(self, at: int) -> Tag | None:
+        page = self.page
+        m = START.search(page, at)
+        if m and m[0] != "<!--" and m.end() > self.last:
+            # Nothing but a comment that is never closed can follow.
+            start = page.find("<!--", m.start())
+            return None if start < 0 else Tag(start, len(page))
+        if m is None:
+            return None
+        if m[0] == "<!--":
+            end = page.find("-->", m.end())
+            return Tag(m.start(), len(page) if end < 0 else end + 3)
+        end = QUOTED_END.match(page, m.end()) if m[2] and self.quotes else None
+        if m[2] and not end:
+            self.quotes = False
+        upto = end.end() if end else page.index(">", m.end()) + 1
+        return Tag(m.start(), upto, bool(m[1]), (m[2] or "").lower(), page[m.end() : upto - 1])
+
+    def content_end(self, tag: Tag) -> int:
+        """Where a script or style ends: its content is no markup."""
+        end = re.compile(rf"</{tag.name}\s*+>", re.I).search(self.page, tag.end)
+        return end.end() if end else len(self.page)
 
 
 class Node:
@@ -64,18 +108,21 @@ class Node:
         self.texts: list[tuple[int, str]] = []
 
 
-def closed_at(page: str, tag: str) -> dict[int, int]:
-    """The end of each element of this tag by its start, for those that are closed."""
+def closed_elements(page: str) -> dict[int, int]:
+    """The end of each hidden element by its start, for those that are closed."""
     ends: dict[int, int] = {}
-    opened: list[int] = []
-    for m in HIDDEN_TAGS[tag].finditer(page):
-        if m[1]:
-            if opened:
-                ends[opened.pop()] = m.end()
-        elif m[2] and tag == "svg":
-            ends[m.start()] = m.end()
-        else:
-            opened.append(m.start())
+    opened: dict[str, list[int]] = {}
+    tags, at = Tags(page), 0
+    while tag := tags.after(at):
+        at = tag.end
+        if tag.name in ("script", "style") and not tag.closes:
+            at = tags.content_end(tag)
+        elif tag.name == "svg" and tag.attributes.endswith("/"):
+            ends[tag.start] = tag.end
+        elif tag.name in HIDDEN and not tag.closes:
+            opened.setdefault(tag.name, []).append(tag.start)
+        elif opened.get(tag.name):
+            ends[opened[tag.name].pop()] = tag.end
     return ends
 
 
@@ -83,7 +130,9 @@ def nodes_of(page: str) -> list[Node]:
     """The page's block elements in document order, the root first. Unclosed and stray tags are tolerated."""
     nodes = [Node("html", "", -1, 0, 0)]
     opened, links, at, order = [0], 0, 0, 0
-    closed: dict[str, dict[int, int]] = {}
+    within: Counter[str] = Counter()
+    closed: dict[int, int] | None = None
+    tags = Tags(page)
 
     def text(upto: int) -> None:
         nonlocal order
@@ -96,38 +145,40 @@ def nodes_of(page: str) -> list[Node]:
             node.stops += piece.count(".") + piece.count(",")
             order += 1
 
-    while m := TOKEN.search(page, at):
-        text(m.start())
-        at, tag = m.end(), (m[2] or "").lower()
-        if not tag or tag in ("html", "body") and not m[1]:
+    while tag := tags.after(at):
+        text(tag.start)
+        at, name = tag.end, tag.name
+        if not name or name in ("html", "body") and not tag.closes:
             continue
-        if tag in HIDDEN and not m[1]:
-            if tag in ("script", "style"):
-                end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+        if name in HIDDEN and not tag.closes:
+            if name in ("script", "style"):
+                at = tags.content_end(tag)
             else:
                 # An element that is never closed hides nothing but its tag.
-                if tag not in closed:
-                    closed[tag] = closed_at(page, tag)
-                at = closed[tag].get(m.start(), at)
-        elif tag in INLINE:
-            links = max(0, links + (-1 if m[1] else 1)) if tag == "a" else links
+                closed = closed_elements(page) if closed is None else closed
+                at = closed.get(tag.start, at)
+        elif name in INLINE:
+            links = max(0, links + (-1 if tag.closes else 1)) if name == "a" else links
             nodes[opened[-1]].tags += 1
-        elif tag in VOID:
+        elif name in VOID:
             nodes[opened[-1]].texts.append((order, " "))
             order += 1
-        elif m[1]:
-            found = next((k for k in range(len(opened) - 1, 0, -1) if nodes[opened[k]].tag == tag), 0)
-            if found:
-                del opened[found:]
+        elif tag.closes:
+            if within[name]:
                 links = 0
+                while within[name]:
+                    last = nodes[opened.pop()].tag
+                    within[last] -= 1
+                    if last == name:
+                        break
         else:
-            if len(opened) > 1 and nodes[opened[-1]].tag in ENDS.get(tag, "p").split():
-                opened.pop()
+            if len(opened) > 1 and nodes[opened[-1]].tag in ENDS.get(name, "p").split():
+                within[nodes[opened.pop()].tag] -= 1
             links = 0
             parent = nodes[opened[-1]]
-            nodes.append(Node(tag, m[3], opened[-1], parent.depth + 1, parent.children))
+            nodes.append(Node(name, tag.attributes, opened[-1], parent.depth + 1, parent.children))
             parent.children += 1
+            within[name] += 1
             opened.append(len(nodes) - 1)
     text(len(page))
     return nodes
