@@ -1,7 +1,7 @@
 """Language identification in two steps: the family first, then the language within it.
 
-Texts are described by hashed letter trigrams.  Linear support vector machines, one for each pair,
-choose among the families, and others of the same kind among the languages of the chosen family, so
+Texts are described by hashed letter trigrams.  One logistic regression chooses the family, however many
+there are.  Linear support vector machines, one for each pair of its languages, choose within it, so
 closely related languages are told apart by machines that never saw the rest.
 """
 
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -22,8 +22,6 @@ from emberstar.llm.storing import stored
 
 #: Labelled texts to learn from, for each language at most.
 SAMPLE = 400
-#: Languages to learn, the most frequent first.
-LANGUAGES = 500
 #: Hashed trigram features.
 FEATURES = 2048
 #: Answer for texts without a letter.
@@ -81,8 +79,22 @@ class Choice(NamedTuple):
         return best, chance[np.arange(len(features)), best] / (len(self.names) - 1)
 
 
+class Families(NamedTuple):
+    """A regression that chooses among ``names``: weights and bias for each of them."""
+
+    names: list[str]
+    weights: np.ndarray
+    bias: np.ndarray
+
+    def pick(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chosen name's position for each row, and its chance."""
+        odds = features @ self.weights + self.bias
+        chance = np.exp(odds - odds.max(axis=1, keepdims=True))
+        return chance.argmax(axis=1), chance.max(axis=1) / chance.sum(axis=1)
+
+
 class Model(NamedTuple):
-    families: Choice
+    families: Families
     languages: dict[str, Choice]
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
@@ -102,29 +114,37 @@ class Model(NamedTuple):
         return names, scores
 
 
-def pairwise(sample: DataFrame, column: str, names: list[str]) -> Choice:
-    """Fit one machine for each pair of the column's ``names``."""
+def pairwise(sample: DataFrame, names: list[str]) -> Choice:
+    """Fit one machine for each pair of the languages ``names``."""
     pairs = list(combinations(range(len(names)), 2))
     fits = [
         LinearSVC(maxIter=15, regParam=1e-4, standardization=False).fit(
-            sample.where(F.col(column).isin(names[a], names[b]))
-            .select("features", (F.col(column) == names[a]).cast("double").alias("label")))
+            sample.where(F.col("lang").isin(names[a], names[b]))
+            .select("features", (F.col("lang") == names[a]).cast("double").alias("label")))
         for a, b in pairs
     ]
     weights = np.array([f.coefficients.toArray() for f in fits]).reshape(len(fits), FEATURES).T
     return Choice(names, pairs, weights, np.array([f.intercept for f in fits]))
 
 
+def regression(sample: DataFrame, names: list[str]) -> Families:
+    """Fit one regression for all families in ``sample``."""
+    if len(names) < 2:
+        return Families(names, np.zeros((FEATURES, len(names))), np.zeros(len(names)))
+    label = (F.array_position(F.array(*map(F.lit, names)), F.col("family")) - 1).cast("double").alias("label")
+    fit = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial", standardization=False).fit(
+        sample.select("features", label))
+    return Families(names, fit.coefficientMatrix.toArray().T, fit.interceptVector.toArray())
+
+
 def sample_of(labelled: DataFrame, size: int) -> DataFrame:
     """At most ``size`` different texts of each ``lang``, chosen by their hash.
 
-    A first pass thins out frequent languages where they are read, so few texts are shuffled.  It
-    needs one row for each of at most LANGUAGES languages, which is what gets broadcast.
+    A first pass thins out frequent languages where they are read, so few texts are shuffled.
     """
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
     chance = F.shiftrightunsigned("hash", 11) / float(1 << 53)
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("hash").alias("n_texts"))
-    counts = F.broadcast(counts.orderBy(F.desc("n"), "lang").limit(LANGUAGES))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n_texts"))
     return (
         labelled.join(counts, "lang").where(chance * F.col("n_texts") < 1.5 * size)
         .groupBy("lang", "hash").agg(F.first("text").alias("text"))
@@ -149,8 +169,7 @@ def learn(labelled: DataFrame, size: int = SAMPLE) -> Model:
         members.setdefault(FAMILY_OF.get(code, code), []).append(code)
     family = F.coalesce(*(F.when(F.col("lang").isin(codes), name) for name, codes in members.items()), F.lit(""))
     sample = rows.select("lang", family.alias("family"), array_to_vector("values").alias("features")).coalesce(4).cache()
-    model = Model(pairwise(sample, "family", list(members)),
-                  {name: pairwise(sample, "lang", codes) for name, codes in members.items()})
+    model = Model(regression(sample, list(members)), {name: pairwise(sample, codes) for name, codes in members.items()})
     sample.unpersist()
     return model
 

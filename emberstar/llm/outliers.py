@@ -20,6 +20,9 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 #: Share of a group that the robust estimates rest on.
 CORE = 0.75
+#: The core of normal data varies less than all of it: for four statistics and this CORE, its covariance
+#: times this factor is that of the whole group.
+CONSISTENT = 1.487
 STEPS = 3
 #: Smaller groups give no estimate of their own.
 LEAST_GROUP = 10
@@ -27,12 +30,13 @@ LEAST_GROUP = 10
 CUTOFF = 23.5
 
 #: Transformed statistics, and the standard deviation that each is given at least. Ratios that are zero
-#: for nearly all documents would otherwise leave no room for a single symbol or repeated line.
+#: for nearly all documents would otherwise leave no room for a single symbol or repeated line. Each is low
+#: enough for its statistic to reject a document alone.
 VECTOR = {
     "word_length": ("ln(word_chars / n_words)", 0.10),
-    "symbols": ("sqrt(n_symbols / word_chars)", 0.06),
-    "dup_lines": ("sqrt(n_dup_lines / n_lines)", 0.12),
-    "repeats": ("sqrt(n_repeat_words / n_words)", 0.12),
+    "symbols": ("sqrt(n_symbols / word_chars)", 0.05),
+    "dup_lines": ("sqrt(n_dup_lines / n_lines)", 0.10),
+    "repeats": ("sqrt(n_repeat_words / n_words)", 0.08),
 }
 NAMES = list(VECTOR)
 PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
@@ -120,7 +124,7 @@ def estimates(vectors: DataFrame) -> DataFrame:
         moments = matched(far, core).where("far <= reach").groupBy("lang", "source").agg(
             *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(NAMES)),
             *(F.covar_pop(NAMES[i], NAMES[j]).alias(f"c_{i}_{j}") for i, j in PAIRS))
-        lower = factor({(i, j): F.col(f"c_{i}_{j}") + (floor[i] if i == j else 0.0) for i, j in PAIRS})
+        lower = factor({(i, j): CONSISTENT * F.col(f"c_{i}_{j}") + (floor[i] if i == j else 0.0) for i, j in PAIRS})
         now = moments.select("lang", "source", *(f"m_{i}" for i in range(len(NAMES))),
                              *(lower[i, j].alias(f"l_{i}_{j}") for i, j in PAIRS))
     return stored(now, "group-estimates")

@@ -20,9 +20,9 @@ from zlib import crc32
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from emberstar.llm.spans import masked
+from emberstar.llm.spans import joined, masked
 from emberstar.llm.storing import packed, stored
 
 #: Words of a sentence that is a unit of its own.
@@ -80,17 +80,6 @@ def units(text: str) -> Iterator[tuple[bytes, int, int]]:
             yield xxhash.xxh3_128_digest(" ".join(words[start:end]).encode()), found[start].start(), found[end - 1].end()
 
 
-def joined(spans: Column) -> Column:
-    """Sorted spans, with those that overlap made one."""
-    def add(to: Column, s: Column) -> Column:
-        last = F.try_element_at(to, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
-        return F.when((F.size(to) > 0) & (s["start"] < last["end"]),
-                      F.concat(F.slice(to, 1, F.size(to) - 1), F.array(longer))).otherwise(F.concat(to, F.array(s)))
-
-    return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), add)
-
-
 def with_units(docs: DataFrame) -> DataFrame:
     """``docs (doc_id, text_key, text)`` as ``doc_id, text_key, units``."""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from emberstar.llm.spans import find, in_order, masked, run_start
+from emberstar.llm.spans import find, in_order, let, masked, run_start, running
 from emberstar.llm.storing import packed
 
 #: Kinds that are reported wherever they stand, in the order of spans with the same start.
@@ -45,24 +45,26 @@ def valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-PART = "struct<start:int,end:int,kind:string,value:string,linked:boolean>"
-
-
 def swept(parts: Column) -> Column:
     """Mark each weak part that starts within SCOPE of the end of an earlier part completing it."""
     far = -(1 << 30)
-    roles = ["id", "secret", "place"]
-    start = F.struct(*(F.lit(far).alias(r) for r in roles), F.array().cast(f"array<{PART}>").alias("done"))
-
-    def add(to: Column, p: Column) -> Column:
-        near = F.lit(False)
-        for weak, needs in COMPLETED_BY.items():
-            near = near | ((p["kind"] == weak) & (p["start"] - F.greatest(*(to[r] for r in needs), F.lit(far)) <= SCOPE))
-        ends = (F.when(p["kind"].isin([k for k, role in ROLES.items() if role == r]), F.greatest(to[r], p["end"]))
-                .otherwise(to[r]).alias(r) for r in roles)
-        return F.struct(*ends, F.concat(to["done"], F.array(p.withField("linked", p["linked"] | near))).alias("done"))
-
-    return F.aggregate(F.array_sort(parts), start, add, lambda to: to["done"])
+
+    def last_end(parts: Column, role: str) -> Column:
+        kinds = [k for k, r in ROLES.items() if r == role]
+        return running(parts, far, lambda end, p: F.when(p["kind"].isin(kinds), F.greatest(end, p["end"])).otherwise(end))
+
+    def marked(parts: Column, ends: Column) -> Column:
+        def mark(p: Column, i: Column) -> Column:
+            near = F.lit(False)
+            for weak, needs in COMPLETED_BY.items():
+                last = F.greatest(*(F.coalesce(F.get(ends[r], i - 1), F.lit(far)) for r in needs), F.lit(far))
+                near = near | ((p["kind"] == weak) & (p["start"] - last <= SCOPE))
+            return p.withField("linked", p["linked"] | near)
+
+        return F.transform(parts, mark)
+
+    return let(F.array_sort(parts), lambda parts: let(
+        F.struct(*(last_end(parts, r).alias(r) for r in ("id", "secret", "place"))), lambda ends: marked(parts, ends)))
 
 
 def mirrored(parts: Column) -> Column:

@@ -4,18 +4,56 @@ A span is a struct of ``start`` and ``end`` (code points, end exclusive), ``kind
 ``before``, the text just ahead of it.  Patterns use possessive quantifiers where giving characters
 back could not help, and start only where a run of their first character class starts (or the last
 match ended), so long runs cost time in proportion to their length.
+
+Adding to an array copies it, so spans are worked through in blocks: a text with very many of them takes
+time in proportion to their number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, functions as F
 
 #: Code points kept ahead of a span, back to the previous match at most.
 BEFORE = 40
 
+#: Spans that are worked through at a time.
+BLOCK = 64
+
 SPAN = "struct<start:int,end:int,kind:string,value:string,before:string>"
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out once, however often ``then`` names it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def cut(items: Column, size: int) -> Column:
+    last = lambda a: F.floor(F.greatest(F.size(a) - 1, F.lit(0)) / size).cast("int")
+    return let(items, lambda a: F.transform(F.sequence(F.lit(0), last(a)), lambda i: F.slice(a, i * size + 1, size)))
+
+
+def in_blocks(items: Column) -> Column:
+    """``items`` as an array of blocks; one empty block if there are none.
+
+    A slice takes time for the whole array, so blocks are cut from larger ones.
+    """
+    return F.flatten(F.transform(cut(items, BLOCK * BLOCK), lambda part: cut(part, BLOCK)))
+
+
+def running(items: Column, start: int, step: Callable[[Column, Column], Column]) -> Column:
+    """The number after each item that ``step`` makes of the item and the number after the one ahead of it."""
+    last = lambda numbers: F.try_element_at(numbers, F.lit(-1))
+
+    def block(done: Column, items: Column) -> Column:
+        before = F.coalesce(last(last(done)), F.lit(start))
+        add = lambda numbers, item: F.concat(numbers, F.array(step(last(numbers), item)))
+        return F.concat(done, F.array(F.aggregate(items, F.array(before), add, lambda n: F.slice(n, 2, F.size(n) - 1))))
+
+    return F.aggregate(in_blocks(items), F.array().cast("array<array<int>>"), block, F.flatten)
+
+
 def run_start(chars: str) -> str:
     """Matches where a run of ``chars`` starts, and where the last match ended."""
     return rf"(?:\G|(?<!{chars}))"
@@ -26,17 +64,15 @@ def find(text: Column, kind: str, pattern: str) -> Column:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.zip_with(hits, F.split(text, pattern, -1), lambda value, gap: F.struct(
         value.alias("value"), F.length(gap).alias("gap"), F.right(gap, F.lit(BEFORE)).alias("before")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
-    def add(to: Column, part: Column) -> Column:
-        begin = to["at"] + part["gap"]
-        end = begin + F.length(part["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"),
-                        part["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(to["found"], F.array(span)).alias("found"))
+    def spans(parts: Column) -> Column:
+        ends = running(parts, 0, lambda at, p: at + p["gap"] + F.length(p["value"]))
+        return F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - F.length(p["value"])).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), p["value"].alias("value"),
+            p["before"].alias("before")))
 
     # The text after the last match pairs with no value.
-    found = F.aggregate(F.filter(parts, lambda p: p["value"].isNotNull()), start, add, lambda to: to["found"])
+    found = let(F.filter(parts, lambda p: p["value"].isNotNull()), spans)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -57,16 +93,40 @@ def of_kinds(spans: Column, kinds: list[str]) -> Column:
     return F.filter(spans, lambda s: s["kind"].isin(kinds))
 
 
+def joined(spans: Column) -> Column:
+    """The stretches that sorted ``spans`` cover: those that overlap are made one."""
+
+    def stretches(spans: Column, ends: Column) -> Column:
+        new = lambda i: F.get(spans, i)["start"] >= F.coalesce(F.get(ends, i - 1), F.lit(0))
+        starts = F.filter(spans, lambda s, i: new(i))
+        return F.zip_with(starts, F.filter(ends, lambda e, i: F.coalesce(new(i + 1), F.lit(True))), lambda s, end: F.struct(
+            s["start"].alias("start"), end.alias("end")))
+
+    far = lambda spans: running(spans, 0, lambda far, s: F.greatest(far, s["end"]))
+    return let(spans, lambda spans: let(far(spans), lambda ends: stretches(spans, ends)))
+
+
 def masked(text: Column, spans: Column, mask: str) -> Column:
     """``text`` with each stretch covered by ``spans`` (sorted by start) replaced by ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def add(to: Column, s: Column) -> Column:
-        gap = F.substring(text, to["at"] + 1, s["start"] - to["at"])
-        # A span that starts inside the previous one only lengthens it.
-        parts = F.when(s["start"] >= to["at"], F.concat(to["parts"], F.array(gap, F.lit(mask)))).otherwise(to["parts"])
-        return F.struct(F.greatest(to["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def end_of(stretch: Column, otherwise: Column) -> Column:
+        return F.coalesce(stretch["end"], otherwise)
+
+    def pieces(blocks: Column) -> Column:
+        # Finding a place in a text takes as long as the text ahead of it, so each block has its own part.
+        def piece(block: Column, i: Column) -> Column:
+            begin = end_of(F.try_element_at(F.get(blocks, i - 1), F.lit(-1)), F.lit(0))
+
+            def filled(part: Column) -> Column:
+                def one(s: Column, j: Column) -> Column:
+                    at = end_of(F.get(block, j - 1), begin)
+                    return F.concat(F.substring(part, at - begin + 1, s["start"] - at), F.lit(mask))
+
+                return F.array_join(F.transform(block, one), "")
+
+            return let(F.substring(text, begin + 1, F.element_at(block, -1)["end"] - begin), filled)
+
+        rest = F.element_at(F.element_at(blocks, -1), -1)["end"]
+        return F.concat(F.array_join(F.transform(blocks, piece), ""), F.substring(text, rest + 1, F.length(text)))
 
-    done = F.aggregate(spans, start, add, lambda to: F.concat(F.array_join(to["parts"], ""), F.substring(
-        text, to["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return F.when(F.size(spans) > 0, let(in_blocks(joined(spans)), pieces)).otherwise(text)
