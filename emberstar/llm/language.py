@@ -22,6 +22,8 @@ from emberstar.llm.storing import stored
 
 #: Labelled texts to learn from, for each language at most.
 SAMPLE = 400
+#: A language with at least one in so many labelled rows is thinned out before the sample is taken.
+FREQUENT = 500
 #: Hashed trigram features.
 FEATURES = 2048
 #: Answer for texts without a letter.
@@ -140,13 +142,16 @@ def regression(sample: DataFrame, names: list[str]) -> Families:
 def sample_of(labelled: DataFrame, size: int) -> DataFrame:
     """At most ``size`` different texts of each ``lang``, chosen by their hash.
 
-    A first pass thins out frequent languages where they are read, so few texts are shuffled.
+    A first pass thins out frequent languages where they are read, so few texts are shuffled.  Frequent are
+    those with at least one in FREQUENT rows, so no more than that many are broadcast.
     """
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
     chance = F.shiftrightunsigned("hash", 11) / float(1 << 53)
-    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n_texts"))
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("hash").alias("n_texts"))
+    rows = counts.withColumn("all", F.sum("n").over(Window.partitionBy()))
+    frequent = F.broadcast(rows.where(F.col("n") * FREQUENT >= F.col("all")).select("lang", "n_texts"))
     return (
-        labelled.join(counts, "lang").where(chance * F.col("n_texts") < 1.5 * size)
+        labelled.join(frequent, "lang", "left").where(chance * F.coalesce("n_texts", F.lit(0)) < 1.5 * size)
         .groupBy("lang", "hash").agg(F.first("text").alias("text"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
         .where(F.col("place") <= size).select("lang", "text")
