@@ -1,11 +1,11 @@
 """Quality rules: fixed limits first, then robust multivariate outliers within a language and source.
 
 Word statistics of a document form a vector.  For each language and source the minimum covariance
-determinant is approached by concentration steps: from medians and absolute deviations on, the
-:data:`CORE` share of documents nearest to the centre gives the next centre and covariance.  Documents
-whose Mahalanobis distance exceeds :data:`CUTOFF` are rejected.  A group too small for an estimate is
-judged by that of its language, or else by that of all documents.  Each step is a grouped aggregation over
-a few numbers per document, so a source of any size is summed where it lies.
+determinant is approached by concentration steps from two starts: the :data:`CORE` share of documents
+nearest to the centre gives the next centre and covariance, and the smaller determinant wins.  Documents
+whose Mahalanobis distance exceeds :data:`CUTOFF` are rejected.  The smaller a group, the more its estimate
+is drawn towards that of its language, and that towards the estimate of all documents.  Each step is a grouped
+aggregation over a few numbers per document, so a source of any size is summed where it lies.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ CORE = 0.75
 #: times this factor is that of the whole group.
 CONSISTENT = 1.487
 STEPS = 3
-#: Smaller groups give no estimate of their own.
-LEAST_GROUP = 10
+#: Documents that the wider estimate stands for when it is blended with a group's own.
+WEIGHT = 30
 #: Squared distance beyond which a document is rejected: the 0.9999 quantile of chi-squared with four degrees of freedom.
 CUTOFF = 23.5
 
@@ -105,62 +105,108 @@ def distance() -> Column:
     return sum((s * s for s in solved[1:]), solved[0] * solved[0])
 
 
-def estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of each ``lang`` and ``source``."""
+def numbers(kind: str) -> list[str]:
+    """Names of the centre ``m_i``, spread ``s_i``, covariance ``c_i_j`` or factor ``l_i_j`` columns."""
+    return [f"{kind}_{i}" for i in range(len(NAMES))] if kind in "ms" else [f"{kind}_{i}_{j}" for i, j in PAIRS]
+
+
+def with_factor(groups: DataFrame) -> DataFrame:
+    """``groups`` with the Cholesky factor of their covariance in place of it."""
     floor = [low * low for _, low in VECTOR.values()]
-    middle = vectors.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *(F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(NAMES)))
-    middle = middle.where(F.col("n") >= LEAST_GROUP).drop("n")
-    spread = matched(vectors, middle).groupBy("lang", "source").agg(
-        *(F.first(f"m_{i}").alias(f"m_{i}") for i in range(len(NAMES))),
-        *(F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{i}")), 0.5).alias(f"s_{i}") for i, x in enumerate(NAMES)))
+    lower = factor({(i, j): F.col(f"c_{i}_{j}") + (floor[i] if i == j else 0.0) for i, j in PAIRS})
+    return groups.withColumns({f"l_{i}_{j}": lower[i, j] for i, j in PAIRS}).drop(*numbers("c"))
+
+
+def starts(vectors: DataFrame) -> DataFrame:
+    """Two first estimates of each group, told apart by ``start``, both from medians and absolute deviations.
+
+    The first takes the statistics as unrelated. The second adds their correlation after each is squashed by
+    a hyperbolic tangent, so that far values weigh little more than near ones.
+    """
+    middle = vectors.groupBy("lang", "source").agg(*(F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(NAMES)))
     # 1.4826 turns the median absolute deviation of normal data into a standard deviation.
-    now = spread.select("lang", "source", *(f"m_{i}" for i in range(len(NAMES))), *(
-        (F.sqrt(F.pow(1.4826 * F.col(f"s_{i}"), 2) + floor[i]) if i == j else F.lit(0.0)).alias(f"l_{i}_{j}") for i, j in PAIRS))
+    spread = stored(matched(vectors, middle).groupBy("lang", "source").agg(
+        *(F.first(m).alias(m) for m in numbers("m")),
+        *((1.4826 * F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{i}")), 0.5)).alias(f"s_{i}") for i, x in enumerate(NAMES))),
+        "group-spreads")
+    squashed = [F.when(F.col(f"s_{i}") > 0, F.tanh((F.col(x) - F.col(f"m_{i}")) / F.col(f"s_{i}"))).otherwise(0.0)
+                for i, x in enumerate(NAMES)]
+    related = matched(vectors, spread).groupBy("lang", "source").agg(
+        *(F.first(c).alias(c) for c in numbers("m") + numbers("s")),
+        *(F.covar_pop(squashed[i], squashed[j]).alias(f"r_{i}_{j}") for i, j in PAIRS))
+
+    def covariance(start: int) -> Column:
+        def entry(i: int, j: int) -> Column:
+            both = F.col(f"s_{i}") * F.col(f"s_{j}")
+            if i == j:
+                return both
+            size = F.sqrt(F.col(f"r_{i}_{i}") * F.col(f"r_{j}_{j}"))
+            return both * F.when(size > 0, F.col(f"r_{i}_{j}") / size).otherwise(0.0) if start else F.lit(0.0)
+
+        return F.struct(F.lit(start).alias("start"), *(entry(i, j).alias(f"c_{i}_{j}") for i, j in PAIRS))
+
+    return related.select("lang", "source", *numbers("m"), F.explode(F.array(covariance(0), covariance(1))).alias("of")).select(
+        "lang", "source", "of.start", *numbers("m"), *(f"of.{c}" for c in numbers("c")))
+
+
+def estimates(vectors: DataFrame) -> DataFrame:
+    """Size ``n``, centre and covariance of each ``lang`` and ``source``: of two starts, the one that ends with
+    the smaller determinant."""
+    group = ["lang", "source", "start"]
+    now = starts(vectors)
     for _ in range(STEPS):
-        now = stored(now, "group-estimates")
-        far = stored(matched(vectors, now).select("lang", "source", *NAMES, distance().alias("far")), "group-distances")
-        core = stored(far.groupBy("lang", "source").agg(F.percentile_approx("far", CORE, 1000).alias("reach")), "group-reach")
-        moments = matched(far, core).where("far <= reach").groupBy("lang", "source").agg(
-            *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(NAMES)),
-            *(F.covar_pop(NAMES[i], NAMES[j]).alias(f"c_{i}_{j}") for i, j in PAIRS))
-        lower = factor({(i, j): CONSISTENT * F.col(f"c_{i}_{j}") + (floor[i] if i == j else 0.0) for i, j in PAIRS})
-        now = moments.select("lang", "source", *(f"m_{i}" for i in range(len(NAMES))),
-                             *(lower[i, j].alias(f"l_{i}_{j}") for i, j in PAIRS))
-    return stored(now, "group-estimates")
+        now = stored(with_factor(now), "group-estimates")
+        far = stored(matched(vectors, now).select(*group, *NAMES, distance().alias("far")), "group-distances")
+        core = stored(far.groupBy(group).agg(F.percentile_approx("far", CORE, 1000).alias("reach"), F.count(F.lit(1)).alias("n")),
+                      "group-reach")
+        now = matched(far, core).where("far <= reach").groupBy(group).agg(
+            F.first("n").alias("n"), *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(NAMES)),
+            *((CONSISTENT * F.covar_pop(NAMES[i], NAMES[j])).alias(f"c_{i}_{j}") for i, j in PAIRS))
+    kept = ["n", *numbers("m"), *numbers("c")]
+    size = sum((F.ln(f"l_{i}_{i}") for i in range(len(NAMES))), F.lit(0.0))
+    sized = now.join(with_factor(now).select(*(F.col(c).alias(f"_{c}") for c in group), size.alias("size")),
+                     [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group])
+    best = sized.groupBy("lang", "source").agg(F.min_by(F.struct(*kept), F.struct("size", "start")).alias("best"))
+    return stored(best.select("lang", "source", "best.*"), "group-estimates")
 
 
 def matched(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on language and source, where null is a value like any other."""
-    groups = groups.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return rows.join(groups, same, how).drop("_lang", "_source")
+    """Join on language, source and, if both have it, start, where null is a value like any other."""
+    keys = [k for k in ("lang", "source", "start") if k in rows.columns and k in groups.columns]
+    groups = groups.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(groups, same, how).drop(*(f"_{k}" for k in keys))
+
+
+def blended(own: Column, wider: Column) -> Column:
+    """The estimate ``own``, drawn towards ``wider`` as if that stood for :data:`WEIGHT` more documents."""
+    share = own["n"] / (own["n"] + WEIGHT)
+    return F.struct(own["n"].alias("n"), *(
+        (share * own[c] + (1 - share) * wider[c]).alias(c) for c in numbers("m") + numbers("c")))
 
 
 def with_group(vectors: DataFrame) -> DataFrame:
-    """``vectors`` with the estimate that judges them: of their group, their language, or all documents."""
+    """``vectors`` with the estimate that judges them: their group's, blended with their language's, which is
+    blended with that of all documents."""
     nothing = F.lit(None).cast(vectors.schema["lang"].dataType)
     wider = F.explode(F.array(F.struct(F.col("lang"), F.lit(LANGUAGE).alias("source")),
                               F.struct(nothing.alias("lang"), F.lit(ALL).alias("source"))))
     wide = estimates(vectors.select(wider.alias("to"), *NAMES).select("to.*", *NAMES))
     own = estimates(vectors.select("lang", "source", *NAMES))
-    estimate = F.struct(*(c for c in own.columns if c not in ("lang", "source")))
-    language = wide.where(F.col("source") == LANGUAGE).select(F.col("lang").alias("_lang"), estimate.alias("_language"))
+    estimate = F.struct("n", *numbers("m"), *numbers("c"))
     everything = wide.where(F.col("source") == ALL).select(estimate.alias("_all"))
-    return (
-        matched(vectors, own.select("lang", "source", estimate.alias("_own")), "left")
-        .join(F.broadcast(language), F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .join(F.broadcast(everything), F.lit(True), "left")
-        .select(*vectors.columns, F.coalesce("_own", "_language", "_all").alias("_group")).select(*vectors.columns, "_group.*")
-    )
+    language = wide.where(F.col("source") == LANGUAGE).crossJoin(F.broadcast(everything)).select(
+        F.col("lang").alias("_lang"), blended(estimate, F.col("_all")).alias("_language"))
+    groups = own.join(language, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        "lang", "source", blended(estimate, F.col("_language")).alias("_group"))
+    return matched(vectors, stored(with_factor(groups.select("lang", "source", "_group.*")).drop("n"), "group-estimates"))
 
 
 def judged(docs: DataFrame) -> DataFrame:
     """``doc_id``, the statistics, ``base_failed``, ``distance`` and ``kept`` for each row of ``docs``.
 
     Fewer than ten words, or more than a fifth of the words in repeated windows, fail a document at
-    once and keep it out of the estimates.  Only where fewer than
-    LEAST_GROUP documents are left in all is there no ``distance``, and these are kept.
+    once and keep it out of the estimates; it has no ``distance``.  An empty table gives an empty result.
     """
     stats = with_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
     stats = stats.withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
@@ -171,4 +217,4 @@ def judged(docs: DataFrame) -> DataFrame:
     columns = [*stats.columns, "distance"]
     failed = stats.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return passed.select(columns).unionByName(failed.select(columns)).withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True)))
+        "kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))

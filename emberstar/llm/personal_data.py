@@ -2,8 +2,8 @@
 
 E-mail and IP addresses, payment cards and international phone numbers are reported whenever their
 pattern and validator agree.  Bank accounts (IBAN, confirmed by their mod-97 check), social security
-numbers and national phone numbers start from a score of their own, which words just ahead of them
-raise or lower, and are reported from :data:`ACCEPTED` on.
+numbers and national phone numbers start from a score of their own, which words just ahead of them or behind
+them raise or lower, and are reported from :data:`ACCEPTED` on.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ PATTERNS = {
 }
 #: Score of a valid match without any context.
 PRIOR = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.7, "ssn": 0.3, "local_phone": 0.3}
-#: Words ahead of a match that speak for its kind: they add 0.3.
+#: Words around a match that speak for its kind: they add 0.3.
 FOR = {
     "email": "mail|contact|kontakt|correo|courriel",
     "ip": "ip|address|host|adresse",
@@ -64,17 +64,17 @@ def valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def score(kind: str, before: Column) -> Column:
-    """The kind's prior, adjusted by the words just ahead."""
+def score(kind: str, around: Column) -> Column:
+    """The kind's prior, adjusted by the words just ahead and behind."""
 
     def hint(words: str) -> Column:
-        return before.rlike(rf"(?i)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
+        return around.rlike(rf"(?i)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
     return F.least(F.lit(1.0), F.lit(PRIOR[kind]) + 0.3 * hint(FOR[kind]) - 0.3 * hint(AGAINST))
 
 
 def personal_data(docs: DataFrame, text: str = "text", name: str = "personal") -> DataFrame:
-    """``docs`` with an array of spans ``(start, end, kind, value, before, score)`` sorted by start.
+    """``docs`` with an array of spans ``(start, end, kind, value, before, after, score)`` sorted by start.
 
     A null text counts as empty; every row keeps its own result, repeated or not.
     """
@@ -82,7 +82,7 @@ def personal_data(docs: DataFrame, text: str = "text", name: str = "personal") -
 
     def scored(kind: str) -> Column:
         spans = F.filter(find(whole, kind, PATTERNS[kind]), lambda s: valid(kind, s["value"]))
-        spans = F.transform(spans, lambda s: s.withField("score", score(kind, s["before"])))
+        spans = F.transform(spans, lambda s: s.withField("score", score(kind, F.concat_ws("\n", s["before"], s["after"]))))
         return spans if kind in CERTAIN else F.filter(spans, lambda s: s["score"] >= ACCEPTED)
 
     kinds = CERTAIN + SCORED

@@ -1,7 +1,7 @@
 """Spans that regular expressions find in a text, as expressions that Spark compiles.
 
-A span is a struct of ``start`` and ``end`` (code points, end exclusive), ``kind``, ``value`` and
-``before``, the text just ahead of it.  Patterns use possessive quantifiers where giving characters
+A span is a struct of ``start`` and ``end`` (code points, end exclusive), ``kind``, ``value``, and
+``before`` and ``after``, the text just ahead of it and just behind it.  Patterns use possessive quantifiers where giving characters
 back could not help, and start only where a run of their first character class starts (or the last
 match ended), so long runs cost time in proportion to their length.
 
@@ -17,11 +17,13 @@ from pyspark.sql import Column, functions as F
 
 #: Code points kept ahead of a span, back to the previous match at most.
 BEFORE = 40
+#: Code points kept behind a span, up to the next match at most.
+AFTER = 20
 
 #: Spans that are worked through at a time.
 BLOCK = 64
 
-SPAN = "struct<start:int,end:int,kind:string,value:string,before:string>"
+SPAN = "struct<start:int,end:int,kind:string,value:string,before:string,after:string>"
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -63,16 +65,19 @@ def find(text: Column, kind: str, pattern: str) -> Column:
     """The leftmost non-overlapping matches of ``pattern``, in order."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.zip_with(hits, F.split(text, pattern, -1), lambda value, gap: F.struct(
-        value.alias("value"), F.length(gap).alias("gap"), F.right(gap, F.lit(BEFORE)).alias("before")))
+        value.alias("value"), F.length(gap).alias("gap"), F.right(gap, F.lit(BEFORE)).alias("before"),
+        F.left(gap, F.lit(AFTER)).alias("head")))
 
     def spans(parts: Column) -> Column:
         ends = running(parts, 0, lambda at, p: at + p["gap"] + F.length(p["value"]))
-        return F.zip_with(parts, ends, lambda p, end: F.struct(
+        ahead = F.zip_with(parts, ends, lambda p, end: F.struct(
             (end - F.length(p["value"])).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), p["value"].alias("value"),
             p["before"].alias("before")))
+        # The last part is the text behind the last match, and pairs with no value.
+        matches = F.slice(ahead, 1, F.size(parts) - 1)
+        return F.zip_with(matches, F.slice(parts, 2, F.size(parts) - 1), lambda s, p: s.withField("after", p["head"]))
 
-    # The text after the last match pairs with no value.
-    found = let(F.filter(parts, lambda p: p["value"].isNotNull()), spans)
+    found = let(parts, spans)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 

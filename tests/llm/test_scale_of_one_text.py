@@ -77,14 +77,27 @@ def test_estimates_fit_normal_data(spark):
     df = spark.createDataFrame([("en", None, *map(float, v)) for v in data], "lang string, source string, " + ", ".join(f"{x} double" for x in outliers.NAMES))
     row = outliers.estimates(df).collect()[0]
     size = len(outliers.NAMES)
-    lower = np.array([[row[f"l_{i}_{j}"] if j <= i else 0.0 for j in range(size)] for i in range(size)])
-    floors = np.diag([low**2 for _, low in outliers.VECTOR.values()])
+    covariance = [[row[f"c_{max(i, j)}_{min(i, j)}"] for j in range(size)] for i in range(size)]
     assert np.allclose([row[f"m_{i}"] for i in range(size)], data.mean(axis=0), atol=0.05)
-    assert np.allclose(lower @ lower.T - floors, np.cov(data.T), atol=0.03)
-    far = outliers.matched(df, outliers.estimates(df)).select(outliers.distance().alias("far"))
+    assert np.allclose(covariance, np.cov(data.T), atol=0.03)
+    far = outliers.with_group(df).select(outliers.distance().alias("far"))
     assert far.where(F.col("far") > outliers.CUTOFF).count() <= 5
 
 
+def test_a_fifth_of_far_documents_does_not_move_the_estimate(spark):
+    """Related statistics beside a tight cluster of odd documents: only these are rejected."""
+    rng = np.random.default_rng(3)
+    mix = np.array([[0.5, 0, 0, 0], [0.3, 0.3, 0, 0], [0, 0.2, 0.5, 0], [0.2, 0, 0.2, 0.4]])
+    good = rng.normal(size=(2_000, 4)) @ mix.T
+    odd = rng.normal(size=(500, 4)) * 0.05 + [4, -4, 4, -4]
+    df = spark.createDataFrame([("en", "s", *map(float, v)) for v in (*good, *odd)],
+                               "lang string, source string, " + ", ".join(f"{x} double" for x in outliers.NAMES))
+    far = [r.far > outliers.CUTOFF for r in outliers.with_group(df).select(outliers.NAMES[0], outliers.distance().alias("far")).collect()
+           if r[0] > 3]
+    assert len(far) >= 500 and all(far)
+    assert outliers.with_group(df).where(outliers.distance() > outliers.CUTOFF).count() <= 503
+
+
 def test_each_statistic_can_reject_alone():
     most = {"symbols": 1.0, "dup_lines": 1.0, "repeats": 0.2}
     for name, share in most.items():
