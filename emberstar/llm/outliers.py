@@ -25,7 +25,7 @@ CORE = 0.75
 CONSISTENT = 1.487
 STEPS = 3
 #: Documents that the wider estimate stands for when it is blended with a group's own.
-WEIGHT = 30
+WEIGHT = 100
 #: Squared distance beyond which a document is rejected: the 0.9999 quantile of chi-squared with four degrees of freedom.
 CUTOFF = 23.5
 
