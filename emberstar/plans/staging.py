@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberstar.operators import incremental, marts
+from emberstar.operators.dimensions import dimension_name
 from emberstar.plans import warehouse
 from emberstar.plans.inputs import DEFAULT_RUN_DATE, cleaned_incidents, cleaning_profile, raw_exports
 
@@ -150,6 +151,31 @@ def catch_up_warehouse(spark: SparkSession, sf_dir: str, root: str | None = None
     return warehouse.catch_up(store, raw_exports(spark, sf_dir), cleaning_profile(spark, sf_dir))
 
 
+def expire_old_versions(spark: SparkSession, sf_dir: str, root: str | None = None, keep: int = 2) -> DataFrame:
+    """Bring a lasting warehouse up to date and free the space of its superseded tables.
+
+    Every table stays readable as it stood after each of the newest ``keep`` exports; returns how many rows
+    each of these versions holds.  Exports that an earlier run applied together left one version only.
+    Versions that earlier runs wrote expire too, but their files are left for the storage's own clean-up.
+    """
+    if keep < 1:
+        raise ValueError("keep at least one version")
+    store, profile = warehouse.open_store(spark, "warehouse", root), cleaning_profile(spark, sf_dir)
+    warehouse.catch_up(store, raw_exports(spark, sf_dir), profile, steps=keep)
+    named = [dimension_name(c.target_column) for c in profile.dimension_columns]
+    counts = [spark.createDataFrame([], "table_name string, export_date date, rows long")]
+    for day, tables in warehouse.keep_newest(store, keep).items():
+        export_date = F.lit(day).cast("date").alias("export_date")
+        for table, commit in tables.items():
+            rows, name = store.read_version(commit), F.lit(table.removeprefix("mart_"))
+            if table == warehouse.DIMENSIONS:
+                empty = spark.createDataFrame([(n, 0) for n in named], "table_name string, rows long")
+                counts.append(empty.select("table_name", export_date, "rows"))
+                rows, name = rows.groupBy("dimension"), F.col("dimension")
+            counts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(name.alias("table_name"), export_date, "rows"))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name", "export_date").agg(F.sum("rows").alias("rows"))
+
+
 def incident_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field that a re-sent incident changed against the previous export holding its id."""
     return incremental.corrections(cleaned_incidents(spark, sf_dir))

@@ -8,7 +8,6 @@ version of every table readable, and a repeated run finds its work already commi
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from emberstar.operators.cleaning import clean
 from emberstar.operators.profile import CleaningProfile
 from emberstar.session import fresh_dir
 from emberstar.sources import files
-from emberstar.sources.store import TableStore
+from emberstar.sources.store import Commit, TableStore
 
 FACT = "fact"
 STAGING = "staging"
@@ -63,11 +62,12 @@ def load_export(
     """
     snapshot = files.read_snapshot(exports, _date(run_date))
     fact = clean(snapshot, profile)
-    commit = store.write(FACT, fact, meta={"run_date": str(run_date)})
+    meta = {"run_date": str(run_date)}
+    commit = store.write(FACT, fact, meta)
     published = store.spark.read.parquet(commit.path)
     columns = [c.target_column for c in profile.dimension_columns]
-    store.write(DIMENSIONS, dimensions.dimensions(published, columns), partition_by=["dimension"])
-    write_extract(store, published, extract_rows, meta={"run_date": str(run_date)})
+    store.write(DIMENSIONS, dimensions.dimensions(published, columns), meta, partition_by=["dimension"])
+    write_extract(store, published, extract_rows, meta)
     return published
 
 
@@ -75,11 +75,9 @@ def write_extract(store: TableStore, fact: DataFrame, n: int = EXTRACT_ROWS, met
     """Write a CSV folder with a header holding at most ``n`` rows of ``fact``; returns its path.
 
     Each extract goes to a new folder and becomes current only once complete."""
-    previous = store.current(EXTRACT)
-    version = 1 if previous is None else previous.version + 1
-    path = f"{store.root}/{EXTRACT}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+    version, path = store.new_version(EXTRACT)
     files.write_csv(files.extract(fact, n).coalesce(1), path, mode="errorifexists")
-    store.commit(EXTRACT, path, meta)
+    store.commit(EXTRACT, path, meta, version)
     return path
 
 
@@ -243,10 +241,11 @@ def build_marts(store: TableStore) -> None:
     """Rebuild the four marts from the committed staging table; each replaces its previous
     version only once fully written, and one already built from this staging stays."""
     staging, version = store.read(STAGING), store.current(STAGING).version
+    meta = {"staging": version, "last_export": store.current(STAGING).meta["last_export"]}
     for name, build in STAGING_MARTS.items():
         built = store.current(name)
         if built is None or built.meta.get("staging") != version:
-            store.write(name, build(staging), meta={"staging": version})
+            store.write(name, build(staging), meta)
 
 
 def publish_current_marts(store: TableStore) -> None:
@@ -260,24 +259,48 @@ def publish_current_marts(store: TableStore) -> None:
             store.write(f"current_mart_{name}", mart.select(*measures), meta={"changes": last.version})
 
 
-def catch_up(store: TableStore, exports: DataFrame, profile: CleaningProfile) -> DataFrame:
+def catch_up(store: TableStore, exports: DataFrame, profile: CleaningProfile, steps: int = 1) -> DataFrame:
     """Apply every landed export that the warehouse has not applied yet, and publish the newest one.
 
-    Returns what each export applied since the warehouse began changed in staging.  Staging is
-    committed after the newest export is published, so a stopped run does both again; a run without
-    new exports writes nothing.
+    The last ``steps`` exports are published and applied one by one, so each leaves its own version of
+    every table; those before them go into staging together.  Returns what each export applied since the
+    warehouse began changed in staging.  Staging is committed after the export is published, so a stopped
+    run does both again; a run without new exports writes nothing.
     """
     batches = clean(exports, profile)
     new = arrivals(store, exports, records=[CHANGES])
     if not new.counts:
         return incremental.changes(batches)
-    newest, published = max(new.counts), store.current(EXTRACT)
-    if new.days or published is None or published.meta.get("run_date") != str(newest):
-        load_export(store, exports, profile, newest)
-    refresh_staging(store, batches, arrived=exports, records=[CHANGES])
+    newest, published, done = max(new.counts), store.current(EXTRACT), applied_through(store)
+    pending = [day for day in new.days if done is None or day > done][-steps:]
+    for day in pending or [newest]:
+        if new.days or published is None or published.meta.get("run_date") != str(newest):
+            load_export(store, exports, profile, day)
+        refresh_staging(store, batches, arrived=exports, until=day, records=[CHANGES])
     return store.read(CHANGES)
 
 
+def export_of(commit: Commit) -> str | None:
+    """The export after which a table's version was written."""
+    return commit.meta.get("run_date") or commit.meta.get("last_export")
+
+
+def keep_newest(store: TableStore, exports: int) -> dict[str, dict[str, Commit]]:
+    """Expire what stood before the newest ``exports`` exports; returns each one's version of every table.
+
+    An export counts if all of the fact, the dimensions, staging and the marts have a version of it.  Of
+    several versions after one export, the last stays.
+    """
+    last = {
+        table: {export_of(c): c for c in store.versions(table)}
+        for table in (FACT, DIMENSIONS, STAGING, *STAGING_MARTS)
+    }
+    days = sorted(set.intersection(*(set(found) for found in last.values())) - {None})[-exports:]
+    kept = {day: {table: found[day] for table, found in last.items()} for day in days}
+    store.expire(lambda c: c in kept.get(export_of(c), {}).values())
+    return kept
+
+
 def daily_refresh(
     store: TableStore,
     exports: DataFrame,

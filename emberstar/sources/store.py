@@ -14,17 +14,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from emberstar.session import new_dir, remove_dir
+
 LOG_SCHEMA = "table string, version bigint, path string, meta string, committed_at timestamp_ntz"
 PARTS = "parts"
 PART = "_part"
+EXPIRED = "_expired"
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,11 @@ class Commit:
     path: str
     meta: dict
 
+    @property
+    def folders(self) -> list[str]:
+        """The folders that hold this version's rows; versions can share some of them."""
+        return list(self.meta[PARTS].values()) if PARTS in self.meta else [self.path]
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -43,7 +50,7 @@ class TableStore:
         self._writer = False
 
     def _all_commits(self) -> dict[str, list[Commit]]:
-        """Every commit by table.  Readers read the log each time, so they see new versions; once
+        """Every commit by table, but for expired ones.  Readers read the log each time, so they see new versions; once
         this object has written, it is the store's one writer and keeps the list itself."""
         if self._seen is None or not self._writer:
             self._seen = {}
@@ -52,6 +59,9 @@ class TableStore:
                 for r in log.orderBy("version").collect():
                     commit = Commit(r["table"], r["version"], r["path"], json.loads(r["meta"] or "{}"))
                     self._seen.setdefault(commit.table, []).append(commit)
+        for expiry in self._seen.pop(EXPIRED, []):
+            for table, versions in expiry.meta.items():
+                self._seen[table] = [c for c in self._seen[table] if c.version not in versions]
         return self._seen
 
     @property
@@ -79,9 +89,9 @@ class TableStore:
         commit = self.current(table)
         if commit is None:
             return None
-        if PARTS not in commit.meta:
-            return self._data(commit, commit.path)
-        return self._data(commit, *(p for name, p in commit.meta[PARTS].items() if parts is None or name in parts))
+        if parts is None or PARTS not in commit.meta:
+            return self.read_version(commit)
+        return self._data(commit, *(p for name, p in commit.meta[PARTS].items() if name in parts))
 
     def _data(self, commit: Commit, *paths: str) -> DataFrame:
         """The files under ``paths`` with the schema recorded when they were written, so a table
@@ -97,6 +107,12 @@ class TableStore:
         commit = self.current(table)
         return None if commit is None else commit.path
 
+    def new_version(self, table: str) -> tuple[int, str]:
+        """The number of the next version of ``table`` and an unused folder for it."""
+        previous = self.current(table)
+        version = 1 if previous is None else previous.version + 1
+        return version, new_dir(f"{self.root}/{table}", f"v{version:08d}")
+
     def write(
         self,
         table: str,
@@ -108,9 +124,7 @@ class TableStore:
 
         The data lands in a fresh folder first; the commit record is appended only afterwards.
         """
-        previous = self.current(table)
-        version = 1 if previous is None else previous.version + 1
-        path = f"{self.root}/{table}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        version, path = self.new_version(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -126,8 +140,7 @@ class TableStore:
         The log lists every part, so there should be few, such as one per month.
         """
         previous = self.current(table)
-        version = 1 if previous is None else previous.version + 1
-        path = f"{self.root}/{table}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        version, path = self.new_version(table)
         named = df.withColumn(PART, part)
         named.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
         kept = {} if previous is None or replaced is None else {
@@ -152,6 +165,35 @@ class TableStore:
             self._seen.setdefault(table, []).append(commit)
         return commit
 
+    def versions(self, table: str) -> list[Commit]:
+        """The versions of ``table`` that can still be read, oldest first."""
+        return self._commits(table)
+
+    def read_version(self, commit: Commit) -> DataFrame:
+        """A version of a table as it was while current."""
+        return self._data(commit, *commit.folders)
+
+    def expire(self, kept: Callable[[Commit], bool]) -> list[str]:
+        """Forget all versions that are neither current nor ``kept``, and free their space.
+
+        The log forgets them first, so a stop in between leaves files that nobody reads, never a version
+        without its files.  Folders that a kept version shares stay, and so do append-only tables.  Folders
+        that an earlier run wrote are not removed: they are returned, for whoever cleans up the storage.
+        """
+        gone, live = {}, set()
+        for table, commits in self._all_commits().items():
+            for commit in commits:
+                if commit is commits[-1] or "append" in commit.meta or kept(commit):
+                    live.update(commit.folders)
+                else:
+                    gone.setdefault(table, []).append(commit)
+        if not gone:
+            return []
+        self.commit(EXPIRED, "", {table: [c.version for c in commits] for table, commits in gone.items()}, 1)
+        folders = {f for commits in gone.values() for c in commits for f in (c.path, *c.folders)}
+        unused = sorted(f for f in folders if not any(f"{path}/".startswith(f"{f}/") for path in live))
+        return [f for f in unused if not remove_dir(self.spark, f)]
+
     def _commits(self, table: str) -> list[Commit]:
         return list(self._all_commits().get(table, []))
 

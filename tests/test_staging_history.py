@@ -153,6 +153,58 @@ def test_jobs_continue_their_tables(spark, sf_small, scratch):
         assert TableStore(spark, root).current("staging").version == version
 
 
+def files_below(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith((".parquet", ".csv"))}
+
+
+def test_old_versions_expire(spark, sf_small, scratch):
+    exports, profile = raw_exports(spark, sf_small), cleaning_profile(spark, sf_small)
+    days = sorted(r[0] for r in exports.select("export_date").distinct().collect())[:9]
+    store, sizes, held = TableStore(spark, scratch), [], {}
+    for last in (5, 6, 7, 8):
+        landed = exports.where(F.col("export_date") <= days[last])
+        warehouse.catch_up(store, landed, profile, steps=2)
+        held[str(days[last])] = {t: rows(store.read(t)) for t in ("fact", "dimensions", "staging", "mart_by_date")}
+        kept = warehouse.keep_newest(store, 2)
+        assert list(kept) == [str(d) for d in days[last - 1 : last + 1]]
+        for day, tables in kept.items():
+            for table, expected in held.get(day, {}).items():
+                assert rows(TableStore(spark, scratch).read_version(tables[table])) == expected, (day, table)
+        needed = {f for t in store._all_commits() for c in store.versions(t) for f in c.folders}
+        data = {f for f in files_below(scratch) if "_commits" not in f}
+        assert all(any(f.startswith(n + "/") for n in needed) for f in data)
+        sizes.append(len(store.versions("staging")))
+    assert sizes == [2] * 4
+    # the whole history, replayed at once, gives the same tables
+    batches = cleaned_incidents(spark, sf_small).where(F.col("export_date") <= days[8])
+    assert rows(store.read("staging")) == rows(incremental.replay(batches))
+
+
+def test_files_of_an_earlier_run_stay(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    old = store.write("t", spark.range(3))
+    monkeypatch.setattr("emberstar.session._made", set())
+    store = TableStore(spark, scratch)
+    store.write("t", spark.range(4))
+    middle = store.write("t", spark.range(5))
+    store.write("t", spark.range(6))
+    assert store.expire(lambda commit: False) == [old.path]
+    assert os.path.exists(old.path) and not os.path.exists(middle.path)
+    assert [c.version for c in TableStore(spark, scratch).versions("t")] == [4]
+    assert store.expire(lambda commit: False) == [] and store.read("t").count() == 6
+
+
+def test_expiry_job_counts_the_versions_left(spark, sf_odd, scratch):
+    left = staging_jobs.expire_old_versions(spark, sf_odd, root=scratch, keep=3).collect()
+    days = sorted(r[0] for r in raw_exports(spark, sf_odd).select("export_date").distinct().collect() if r[0])
+    assert {r.export_date for r in left} == set(days[-3:]) and len(left) == 3 * 31 == len({r[:2] for r in left})
+    batches = cleaned_incidents(spark, sf_odd)
+    found = {tuple(r[:2]): r.rows for r in left}
+    for day in days[-3:]:
+        assert found["fact", day] == batches.where(F.col("export_date") == day).count()
+        assert found["staging", day] == incremental.replay(batches.where(F.col("export_date") <= day)).count()
+
+
 def test_checkpoint_folder_without_the_setting(tmp_path):
     """A session that was started without the setting still finds a folder for its tables."""
     import subprocess
