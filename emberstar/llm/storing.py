@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from emberstar.session import fresh_dir
+from emberstar.session import fresh_dir, remove_dir
 
 #: Bytes of text that the array code handles at a time; a longer single text is its own block.
 BLOCK_BYTES = 500_000
@@ -17,6 +18,7 @@ BLOCK_BYTES = 500_000
 #: would be held several times over, by the executor and by each of its Python workers.
 BATCH_ROWS = 1_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 @contextmanager
@@ -39,9 +41,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     with small_batches(df.sparkSession):
         df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def working_tables() -> Iterator[list[str]]:
+    """The folders that :func:`stored` writes inside, oldest first, for :func:`keep_last`."""
+    token = _written.set([])
+    try:
+        yield _written.get()
+    finally:
+        _written.reset(token)
+
+
+def keep_last(spark: SparkSession, tables: list[str]) -> None:
+    """Remove all working tables but the last, once nothing reads them any more."""
+    while len(tables) > 1:
+        remove_dir(spark, tables.pop(0))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, a ``text_key`` that tells apart texts under one id, and all columns as ``row``.
 
