@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberstar.llm import benchmark_overlap, byte_bpe, jobs, language, near_copies, secrets
-from emberstar.llm.storing import packed, stored
+from emberstar.llm.storing import keep_last, packed, stored, working_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.
+
+    Once a stage is stored, the tables it was made from are removed; the last one stays for the caller.
+    """
     docs = jobs.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with working_tables() as tables:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
+            keep_last(spark, tables)
     return docs
