@@ -140,3 +140,15 @@ def test_csv_files_of_one_date(spark, sf_small, scratch):
     valid = parse_export_lines(lines).where("reason IS NULL").drop("file_name", "line_number", "line", "reason")
     assert fact.count() == valid.distinct().count() > 0
     assert ingest.load_csv_files_to_warehouse(spark, sf_small, "1999-01-01", root=scratch).count() == 0
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, scratch):
+    df = spark.range(60).select(
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 20).cast("int")).alias("day"),
+        F.when(F.col("id") % 3 > 0, F.concat(F.lit("0"), F.col("id") % 3)).alias("place"), "id",
+    )
+    files.write_partitioned(df, f"{scratch}/many", ["day", "place"], many_folders=True)
+    stored = files.read_partitioned(spark, f"{scratch}/many", df.schema)
+    assert rows(stored) == rows(df)
+    names = stored.select(F.col("_metadata.file_name")).distinct().collect()
+    assert len({name.split("-")[1] for (name,) in names}) > 1
