@@ -9,7 +9,8 @@ import brute
 from emberstar import UNKNOWN
 from emberstar.functions.rules import Rule, first_match
 from emberstar.functions.text import code_of, description_of
-from emberstar.operators import cleaning
+from emberstar.operators import cleaning, sieve
+from emberstar.operators.cleaning import drop_rare_duplicates
 from emberstar.operators.profile import load_profile
 from emberstar.sources import tables
 
@@ -109,3 +110,15 @@ def test_fill_and_floor(spark):
     floored = cleaning.floor_amounts(df, ["loss", "n"])
     assert dict(floored.dtypes)["loss"] == "bigint"
     assert [tuple(r) for r in floored.select("n", "loss").collect()] == [(0, 0), (3, 0), (7, 0)]
+
+
+def test_rare_duplicates_leave_one_copy_and_other_rows_in_place(spark):
+    values = "id int, text string"
+    df = spark.createDataFrame([(i, None if i % 7 == 0 else f"t{i}") for i in range(200)] + [(3, "t3"), (7, None)] * 2, values)
+    kept = drop_rare_duplicates(df)
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, df.distinct().collect()))
+    repeated = spark.createDataFrame([(3, "t3"), (7, None)], values)
+    absent, possible = sieve.split(df, F.xxhash64("id", "text"), repeated.select(F.xxhash64("id", "text")))
+    assert absent.count() >= 190
+    assert {3, 7} <= {r.id for r in possible.collect()}
+    assert absent.where("id in (3, 7)").count() == 0
