@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emberstar.operators import incremental, marts
 from emberstar.operators.dimensions import dimension_name
 from emberstar.plans import warehouse
-from emberstar.plans.inputs import DEFAULT_RUN_DATE, cleaned_incidents, cleaning_profile, raw_exports
+from emberstar.plans.inputs import DEFAULT_RUN_DATE, cleaned_incidents, cleaning_profile, raw_exports, stored_incidents
 
 BATCH = incremental.BATCH
 
@@ -44,18 +44,14 @@ def replayed_staging(spark: SparkSession, sf_dir: str, lookback_days: int = 0) -
     With a lookback the cursors are found in several passes over the history, so its cleaned rows are
     stored once; each pass then reads only ids and dates.
     """
-    history = cleaned_incidents(spark, sf_dir)
-    if lookback_days:
-        store = warehouse.open_store(spark, "cleaned-history")
-        store.write("history", history)
-        history = store.read("history")
+    history = stored_incidents(spark, sf_dir) if lookback_days else cleaned_incidents(spark, sf_dir)
     return incremental.replay(history, lookback_days=lookback_days)
 
 
 def refresh_staging_and_marts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Replay every export into staging, store it, rebuild the four marts; returns staging."""
     store = warehouse.open_store(spark, "refresh", root)
-    return warehouse.refresh_staging(store, cleaned_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir))
+    return warehouse.refresh_staging(store, stored_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir))
 
 
 def staging_load_with_lookback(spark: SparkSession, sf_dir: str, lookback_days: int = 3) -> DataFrame:
@@ -71,8 +67,7 @@ def staging_with_lookback_marts(
     The lookback marts are stored as tables of their own; the published strict marts stay as they are.
     """
     store = warehouse.open_store(spark, "lookback", root)
-    store.write("cleaned_history", cleaned_incidents(spark, sf_dir))
-    history = store.read("cleaned_history")
+    history = stored_incidents(spark, sf_dir)
     store.write("lookback_staging", incremental.replay(history, lookback_days=lookback_days))
     store.write("strict_staging", incremental.replay(history))
     lookback, strict = store.read("lookback_staging"), store.read("strict_staging")
@@ -178,7 +173,7 @@ def expire_old_versions(spark: SparkSession, sf_dir: str, root: str | None = Non
 
 def incident_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field that a re-sent incident changed against the previous export holding its id."""
-    return incremental.corrections(cleaned_incidents(spark, sf_dir))
+    return incremental.corrections(stored_incidents(spark, sf_dir))
 
 
 def refresh_staging_by_month(
@@ -190,7 +185,7 @@ def refresh_staging_by_month(
     """
     store = warehouse.open_store(spark, "staging_by_month", root)
     warehouse.refresh_staging(
-        store, cleaned_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir), lookback_days=lookback_days,
+        store, stored_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir), lookback_days=lookback_days,
         rebuild_marts=False, records=[warehouse.MONTHS],
     )
     return store.read(warehouse.MONTHS)
@@ -206,7 +201,7 @@ def marts_from_changes(
     """
     store = warehouse.open_store(spark, "marts_from_changes", root)
     warehouse.refresh_staging(
-        store, cleaned_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir), lookback_days=lookback_days,
+        store, stored_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir), lookback_days=lookback_days,
         rebuild_marts=False, records=[warehouse.MART_CHANGES],
     )
     warehouse.publish_current_marts(store)
@@ -218,5 +213,5 @@ def choose_lookback(
 ) -> DataFrame:
     """What the staging load would miss and load with each lookback window."""
     store = warehouse.open_store(spark, "choose_lookback")
-    store.write("dates", cleaned_incidents(spark, sf_dir).select(incremental.KEY, incremental.CURSOR, BATCH))
+    store.write("dates", stored_incidents(spark, sf_dir).select(incremental.KEY, incremental.CURSOR, BATCH))
     return incremental.compare_lookbacks(store.read("dates"), sorted(set(lookbacks)))
