@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberstar.operators import reports
-from emberstar.plans.inputs import DEFAULT_RANGE, cleaned_incidents
+from emberstar.plans.inputs import DEFAULT_RANGE, cleaned_incidents, stored_incidents
 
 
 def _rows(spark: SparkSession, sf_dir: str, start=None, end=None) -> DataFrame:
@@ -54,7 +54,7 @@ def trend_by_period_district_situation(spark: SparkSession, sf_dir: str, start=N
 
 def trend_at_every_level(spark: SparkSession, sf_dir: str, start=None, end=None) -> DataFrame:
     """Incident trends by period, district and situation with all their subtotals."""
-    return reports.trend_levels(_rows(spark, sf_dir, start, end))
+    return reports.trend_levels(reports.maybe_in_date_range(stored_incidents(spark, sf_dir), start, end))
 
 
 def map_at_every_zoom(spark: SparkSession, sf_dir: str, start=None, end=None, cell_size="0.01", levels: int = 8) -> DataFrame:
