@@ -34,6 +34,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberstar.operators import sieve
 from emberstar.session import checkpoint_root
 
 KEY = "id"
@@ -394,9 +395,15 @@ def corrections(df: DataFrame, key: str = KEY, batch: str = BATCH, ignore: Seque
     A column's values in a batch are the distinct non-null values of the key's rows there, as text in
     byte order, so a key repeated within a batch is covered.  Columns: the key, the batch,
     column_name, ``previous_<batch>``, old_values, new_values.  Rows without a key are left out.
+
+    Few keys come in more than one batch, and only their rows are shuffled, once.
     """
     columns = [c for c in df.columns if c not in (key, batch, *ignore)]
-    held = df.where(F.col(key).isNotNull()).groupBy(key, batch).agg(
+    keyed = df.where(F.col(key).isNotNull())
+    several = (F.min(batch) != F.max(batch)) | (F.count(batch) < F.count(F.lit(1)))
+    resent = keyed.groupBy(key).agg(several.alias("_several")).where("_several").select(F.xxhash64(key))
+    _, rows = sieve.split(keyed.drop(*ignore), F.xxhash64(key), resent)
+    held = rows.repartition(key).groupBy(key, batch).agg(
         *[F.sort_array(F.collect_set(F.col(c).cast("string"))).alias(c) for c in columns]
     )
     earlier = F.lag(F.struct(batch, *columns)).over(Window.partitionBy(key).orderBy(batch))
