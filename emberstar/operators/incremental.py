@@ -325,25 +325,43 @@ def compare_lookbacks(
     keys are ``missing_incidents`` if staging has no row of them, ``outdated_incidents`` if it only has rows of
     an earlier batch than their last, and else ``current_incidents``.
     """
-    last = batches.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(batch).alias("_last"))
+    # A key with a single row is never replaced, like a row without a key, and needs no grouping by key.
+    known = F.col(key).isNotNull()
+    repeated = batches.where(known).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    single, others = sieve.split(batches.select(key, cursor, batch), F.xxhash64(key), repeated.select(F.xxhash64(key)))
+    rows = single.select(F.lit(None).cast(batches.schema[key].dataType).alias(key), known.alias("_known"), cursor, batch)
+    checkpoint_root(batches.sparkSession)
+    rows = rows.unionByName(others.withColumn("_known", known)).checkpoint()
+    last = rows.where(known).groupBy(key).agg(F.max(batch).alias("_last"))
+    singles = rows.agg(F.count_if(F.col("_known") & ~known)).scalar()
+    nothing = F.lit(0).cast("bigint")
     compared = []
     for days in lookbacks:
-        held = lifetimes(batches, lookback_days=days, key=key, cursor=cursor, batch=batch)
+        cursors = settled_cursors(rows, lookback_days=days, key=key, cursor=cursor, batch=batch)
+        held = lifetimes(rows.where(known), lookback_days=days, key=key, cursor=cursor, batch=batch, cursors=cursors)
         stays = F.col(REMOVED).isNull()
-        rows = held.groupBy(key).agg(
+        per_key = held.groupBy(key).agg(
             F.count(F.lit(1)).alias("_loaded"), F.count_if(stays).alias("_staged"), F.max(F.when(stays, F.col(batch))).alias("_held")
-        )
-        per_key = rows.join(last, key, "full")
-        known = F.col(key).isNotNull()
+        ).join(last, key, "full")
         compared.append(per_key.agg(
             F.lit(days).alias("lookback_days"),
-            F.coalesce(F.sum("_loaded"), F.lit(0)).alias("loaded_rows"),
-            F.coalesce(F.sum("_staged"), F.lit(0)).alias("staging_rows"),
-            F.count_if(known & F.col("_held").isNull()).alias("missing_incidents"),
-            F.count_if(known & (F.col("_held") < F.col("_last"))).alias("outdated_incidents"),
-            F.count_if(known & (F.col("_held") == F.col("_last"))).alias("current_incidents"),
+            F.sum("_loaded").alias("loaded_rows"),
+            F.sum("_staged").alias("staging_rows"),
+            F.count_if(F.col("_held").isNull()).alias("missing_incidents"),
+            F.count_if(F.col("_held") < F.col("_last")).alias("outdated_incidents"),
+            F.count_if(F.col("_held") == F.col("_last")).alias("current_incidents"),
         ))
-    return reduce(DataFrame.unionByName, compared)
+        alone = _attach(_sequenced(rows.where(~known), None, batch), cursors, batch).where(_qualifies(cursor, days))
+        found = alone.agg(F.count(F.lit(1)).alias("_rows"), F.count_if("_known").alias("_found"))
+        compared.append(found.select(
+            F.lit(days).alias("lookback_days"), F.col("_rows").alias("loaded_rows"), F.col("_rows").alias("staging_rows"),
+            (singles - F.col("_found")).alias("missing_incidents"), nothing.alias("outdated_incidents"),
+            F.col("_found").alias("current_incidents"),
+        ))
+    figures = ("loaded_rows", "staging_rows", "missing_incidents", "outdated_incidents", "current_incidents")
+    return reduce(DataFrame.unionByName, compared).groupBy("lookback_days").agg(
+        *[F.coalesce(F.sum(c), nothing).alias(c) for c in figures]
+    )
 
 
 def month_of(column: str = CURSOR) -> Column:
