@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from emberstar import UNKNOWN
+
 # CSV options that make a write/read round trip lossless for text: RFC 4180 doubled quotes, no
 # whitespace trimming, empty strings written as "" and nulls as the conventional \N marker
 # (with an empty null marker, Spark would read an empty string back as null).
@@ -104,6 +106,18 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return df.select(*(F.coalesce(f"{c}{KEPT}", c).alias(c) if c in texts else c for c in schema.fieldNames()))
 
 
+def swap_unknown(df: DataFrame, but: Sequence[str] = ()) -> DataFrame:
+    """``df`` with null in place of the unknown member and the unknown member in place of null, in every text
+    column ``but`` those named.  Doing it twice gives the same rows again.
+
+    Most texts of a cleaned row are the unknown member, and nulls take far less room in a shuffle.
+    """
+    texts = [f.name for f in df.schema.fields if f.dataType == StringType() and f.name not in but]
+    return df.withColumns({
+        c: F.when(F.col(c).isNull(), F.lit(UNKNOWN)).when(F.col(c) != UNKNOWN, F.col(c)) for c in texts
+    })
+
+
 MONTH = "incident_month"
 
 
@@ -122,14 +136,9 @@ def write_clustered(
     skip row groups for lookups by district, battalion or date.
     """
     month = F.trunc(F.col(date_column), "month")
-    keyed = df.withColumn(MONTH, month)
-    (
-        keyed.repartitionByRange(MONTH, *cluster_by)
-        .sortWithinPartitions(MONTH, *cluster_by)
-        .write.mode(mode)
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    keyed = swap_unknown(df.withColumn(MONTH, month), cluster_by)
+    placed = keyed.repartitionByRange(MONTH, *cluster_by).sortWithinPartitions(MONTH, *cluster_by)
+    swap_unknown(placed, cluster_by).write.mode(mode).partitionBy(MONTH).parquet(path)
 
 
 def read_clustered(spark: SparkSession, path: str, schema: StructType, month: dt.date | str | None = None) -> DataFrame:

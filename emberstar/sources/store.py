@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from emberstar.session import new_dir, remove_dir
+from emberstar.sources.files import swap_unknown
 
 LOG_SCHEMA = "table string, version bigint, path string, meta string, committed_at timestamp_ntz"
 PARTS = "parts"
@@ -142,7 +143,8 @@ class TableStore:
         previous = self.current(table)
         version, path = self.new_version(table)
         named = df.withColumn(PART, part)
-        named.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        placed = swap_unknown(named, [PART]).hint("rebalance", PART)
+        swap_unknown(placed, [PART]).write.mode("errorifexists").partitionBy(PART).parquet(path)
         kept = {} if previous is None or replaced is None else {
             name: p for name, p in previous.meta[PARTS].items() if name not in replaced
         }
