@@ -145,14 +145,25 @@ def _replaced(delta: DataFrame, key: str) -> DataFrame:
     return found.where(F.col("_by").isNotNull())
 
 
-def _surviving(delta: DataFrame, key: str) -> DataFrame:
+def _maybe_replaced(delta: DataFrame, replaced: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The delta rows that surely stay, and those that may be among the ``replaced`` pairs.
+
+    Most rows stay for good, so only the others need to be shuffled whole."""
+    return sieve.split(delta, F.xxhash64(key, _SEQ), replaced.select(F.xxhash64("_k", "_s")))
+
+
+def _surviving(delta: DataFrame, key: str, stored: bool = False) -> DataFrame:
     """Delta rows not superseded by a later batch's delta holding the same key.
 
     Rows meet the replaced pairs by key and batch, so the rows of a hot key spread over its batches,
     and adaptive execution can split what is left of it: no aggregation sits between shuffle and join.
     """
     replaced = _replaced(delta, key).select("_k", "_s")
-    return delta.join(replaced, F.col(key).eqNullSafe(F.col("_k")) & (F.col(_SEQ) == F.col("_s")), "left_anti")
+    same = F.col(key).eqNullSafe(F.col("_k")) & (F.col(_SEQ) == F.col("_s"))
+    if not stored:
+        return delta.join(replaced, same, "left_anti")
+    stay, others = _maybe_replaced(delta, replaced, key)
+    return stay.unionByName(others.join(replaced, same, "left_anti"))
 
 
 def _true_cursors(delta: DataFrame, batches: DataFrame, key: str, cursor: str) -> DataFrame:
@@ -233,19 +244,21 @@ def replay(
     cursor: str = CURSOR,
     batch: str = BATCH,
     cursors: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Staging after applying every batch of ``batches`` in ascending ``batch`` order.
 
     ``staging`` is the table before the first batch (missing or empty means the first batch is a
     first build).  Returns rows with the input's columns.  With the ``cursors`` of the whole staging table,
-    ``staging`` may be any part of it, and the same part comes back changed.
+    ``staging`` may be any part of it, and the same part comes back changed.  If all inputs are ``stored``
+    tables, they are read more often, so that few rows are shuffled whole.
     """
     if cursors is None:
         cursors = settled_cursors(
             batches, staging=staging, lookback_days=lookback_days, key=key, cursor=cursor, batch=batch
         )
     delta = _attach(_sequenced(batches, staging, batch), cursors, batch).where(_qualifies(cursor, lookback_days))
-    return _surviving(delta, key).select(*batches.columns)
+    return _surviving(delta, key, stored).select(*batches.columns)
 
 
 ADDED, REMOVED = "added_on", "removed_on"
@@ -260,12 +273,13 @@ def lifetimes(
     cursor: str = CURSOR,
     batch: str = BATCH,
     cursors: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Every row that staging holds at some time while :func:`replay` applies ``batches``.
 
     Beside the input's columns, ``added_on`` is the batch that added the row, null for a row of the given
     ``staging``, and ``removed_on`` the batch that replaced it, null while it stays.  What a batch changed,
-    and staging as it stood after any batch, follow from these two.
+    and staging as it stood after any batch, follow from these two.  ``stored`` is as in :func:`replay`.
     """
     if cursors is None:
         cursors = settled_cursors(
@@ -275,7 +289,10 @@ def lifetimes(
     # One row per export: the calendar bounds it.
     removal = F.broadcast(cursors.select(F.col(_SEQ).alias("_by"), F.col("_batch").alias(REMOVED)))
     replaced = _replaced(delta, key).select("_k", "_s", "_by").join(removal, "_by")
-    held = delta.join(replaced, F.col(key).eqNullSafe(F.col("_k")) & (F.col(_SEQ) == F.col("_s")), "left")
+    stay, others = _maybe_replaced(delta, replaced, key) if stored else (None, delta)
+    held = others.join(replaced, F.col(key).eqNullSafe(F.col("_k")) & (F.col(_SEQ) == F.col("_s")), "left")
+    if stored:
+        held = stay.unionByName(held.select(*delta.columns, REMOVED), allowMissingColumns=True)
     return held.select(*batches.columns, F.when(F.col(_SRC) == 1, F.col(batch)).alias(ADDED), REMOVED)
 
 

@@ -41,17 +41,16 @@ def upsert_by_id(spark: SparkSession, sf_dir: str, run_date: str = DEFAULT_RUN_D
 def replayed_staging(spark: SparkSession, sf_dir: str, lookback_days: int = 0) -> DataFrame:
     """Staging after every landed export has gone through the date cursor and the upsert.
 
-    With a lookback the cursors are found in several passes over the history, so its cleaned rows are
-    stored once; each pass then reads only ids and dates.
+    The history is read in several passes, so its cleaned rows are stored once; most passes then read only
+    ids and dates.
     """
-    history = stored_incidents(spark, sf_dir) if lookback_days else cleaned_incidents(spark, sf_dir)
-    return incremental.replay(history, lookback_days=lookback_days)
+    return incremental.replay(stored_incidents(spark, sf_dir), lookback_days=lookback_days, stored=True)
 
 
 def refresh_staging_and_marts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Replay every export into staging, store it, rebuild the four marts; returns staging."""
     store = warehouse.open_store(spark, "refresh", root)
-    return warehouse.refresh_staging(store, stored_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir))
+    return warehouse.refresh_staging(store, raw_exports(spark, sf_dir), profile=cleaning_profile(spark, sf_dir))
 
 
 def staging_load_with_lookback(spark: SparkSession, sf_dir: str, lookback_days: int = 3) -> DataFrame:
@@ -68,8 +67,8 @@ def staging_with_lookback_marts(
     """
     store = warehouse.open_store(spark, "lookback", root)
     history = stored_incidents(spark, sf_dir)
-    store.write("lookback_staging", incremental.replay(history, lookback_days=lookback_days))
-    store.write("strict_staging", incremental.replay(history))
+    store.write("lookback_staging", incremental.replay(history, lookback_days=lookback_days, stored=True))
+    store.write("strict_staging", incremental.replay(history, stored=True))
     lookback, strict = store.read("lookback_staging"), store.read("strict_staging")
     compared = []
     for name, build in warehouse.STAGING_MARTS.items():
@@ -99,11 +98,11 @@ def resume_refresh_after_stop(
     call finds what was applied in the log and continues with the first export not applied.
     """
     store = warehouse.open_store(spark, "resume", root)
-    batches = cleaned_incidents(spark, sf_dir)
+    batches, profile = raw_exports(spark, sf_dir), cleaning_profile(spark, sf_dir)
     first_days = batches.select(BATCH).distinct().orderBy(BATCH).limit(chunk_exports)
     stop_after = first_days.agg(F.max(BATCH)).first()[0]
-    warehouse.refresh_staging(store, batches, until=stop_after, arrived=raw_exports(spark, sf_dir), rebuild_marts=False)
-    return warehouse.refresh_staging(store, batches, arrived=raw_exports(spark, sf_dir), chunk_exports=chunk_exports)
+    warehouse.refresh_staging(store, batches, until=stop_after, profile=profile, rebuild_marts=False)
+    return warehouse.refresh_staging(store, batches, profile=profile, chunk_exports=chunk_exports)
 
 
 def _staging_mart(spark: SparkSession, sf_dir: str, name: str, root: str | None) -> DataFrame:
@@ -185,7 +184,7 @@ def refresh_staging_by_month(
     """
     store = warehouse.open_store(spark, "staging_by_month", root)
     warehouse.refresh_staging(
-        store, stored_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir), lookback_days=lookback_days,
+        store, raw_exports(spark, sf_dir), profile=cleaning_profile(spark, sf_dir), lookback_days=lookback_days,
         rebuild_marts=False, records=[warehouse.MONTHS],
     )
     return store.read(warehouse.MONTHS)
@@ -201,7 +200,7 @@ def marts_from_changes(
     """
     store = warehouse.open_store(spark, "marts_from_changes", root)
     warehouse.refresh_staging(
-        store, stored_incidents(spark, sf_dir), arrived=raw_exports(spark, sf_dir), lookback_days=lookback_days,
+        store, raw_exports(spark, sf_dir), profile=cleaning_profile(spark, sf_dir), lookback_days=lookback_days,
         rebuild_marts=False, records=[warehouse.MART_CHANGES],
     )
     warehouse.publish_current_marts(store)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberstar.operators import dimensions, incremental, marts, reports
-from emberstar.operators.cleaning import clean
+from emberstar.operators.cleaning import clean, drop_rare_duplicates
 from emberstar.operators.profile import CleaningProfile
 from emberstar.session import fresh_dir
 from emberstar.sources import files
@@ -148,7 +148,7 @@ class Step:
     def moved(self) -> DataFrame:
         """The rows that come to staging or leave it, with the columns that reports need."""
         held = incremental.lifetimes(
-            self.rows, staging=self.staging, lookback_days=self.lookback_days, cursors=self.cursors
+            self.rows, staging=self.staging, lookback_days=self.lookback_days, cursors=self.cursors, stored=True
         )
         columns = [marts.ID, marts.DATE, marts.BATTALION, marts.DISTRICT, marts.PROPERTY_LOSS, marts.CONTENTS_LOSS]
         times = [incremental.ADDED, incremental.REMOVED]
@@ -173,8 +173,11 @@ def refresh_staging(
     chunk_exports: int | None = None,
     rebuild_marts: bool = True,
     records: Collection[str] = (),
+    profile: CleaningProfile | None = None,
 ) -> DataFrame | None:
-    """Apply to staging every export of ``batches`` (cleaned rows) not applied yet, in order.
+    """Apply to staging every export of ``batches`` not applied yet, in order.
+
+    ``batches`` are cleaned rows, or with a ``profile`` raw ones, of which only the exports to apply are cleaned.
 
     Staging is stored by calendar month, and only the months that an export touches are written again.
 
@@ -198,10 +201,11 @@ def refresh_staging(
     for i in range(0, len(days), size):
         chunk = days[i : i + size]
         rows = batches.where(F.col(incremental.BATCH).between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        if records or lookback_days:
-            # These read the rows several times.
-            store.write("arriving", rows)
-            rows = store.read("arriving")
+        if profile is not None:
+            rows = clean(drop_rare_duplicates(rows), profile, dedupe=False)
+        # The steps below read the rows several times.
+        store.write("arriving", rows)
+        rows = store.read("arriving")
         current = None if new.replay else store.read(STAGING)
         cursors = incremental.settled_cursors(rows, staging=current, lookback_days=lookback_days)
         step = Step(rows, current, lookback_days, cursors)
@@ -214,7 +218,7 @@ def refresh_staging(
             if current is not None:
                 months = [r[0] for r in moved.select(_month_name()).distinct().collect()]
                 current = store.read(STAGING, months)
-        staged = incremental.replay(rows, staging=current, lookback_days=lookback_days, cursors=cursors)
+        staged = incremental.replay(rows, staging=current, lookback_days=lookback_days, cursors=cursors, stored=True)
         seen = {**seen, **{str(day): counts[day] for day in chunk}}
         meta = {"last_export": str(chunk[-1]), "arrived": seen, "lookback_days": lookback_days}
         store.write_parts(STAGING, staged, _month_name(), months, meta)
@@ -267,16 +271,15 @@ def catch_up(store: TableStore, exports: DataFrame, profile: CleaningProfile, st
     warehouse began changed in staging.  Staging is committed after the export is published, so a stopped
     run does both again; a run without new exports writes nothing.
     """
-    batches = clean(exports, profile)
     new = arrivals(store, exports, records=[CHANGES])
     if not new.counts:
-        return incremental.changes(batches)
+        return incremental.changes(clean(exports, profile))
     newest, published, done = max(new.counts), store.current(EXTRACT), applied_through(store)
     pending = [day for day in new.days if done is None or day > done][-steps:]
     for day in pending or [newest]:
         if new.days or published is None or published.meta.get("run_date") != str(newest):
             load_export(store, exports, profile, day)
-        refresh_staging(store, batches, arrived=exports, until=day, records=[CHANGES])
+        refresh_staging(store, exports, profile=profile, until=day, records=[CHANGES])
     return store.read(CHANGES)
 
 
@@ -311,7 +314,7 @@ def daily_refresh(
     staging up to date with every export through ``run_date`` and rebuild the marts.  Repeating a day, or
     running an older day, leaves staging as it is, but for rows that have come late since."""
     fact = load_export(store, exports, profile, run_date)
-    refresh_staging(store, clean(exports, profile), arrived=exports, until=run_date)
+    refresh_staging(store, exports, profile=profile, until=run_date)
     return fact
 
 
