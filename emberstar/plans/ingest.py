@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberstar.operators.cleaning import clean
 from emberstar.plans import warehouse
 from emberstar.plans.inputs import DEFAULT_FILE_DATE, cleaning_profile, raw_exports
 from emberstar.sources import export_files, tables
@@ -77,7 +76,7 @@ def land_new_files_and_merge(spark: SparkSession, sf_dir: str, root: str | None
     history = raw_exports(spark, sf_dir)
     landed = landed_rows(land_new_files(store, tables.export_lines(spark, sf_dir)), history)
     exports = history.unionByName(landed)
-    return warehouse.refresh_staging(store, clean(exports, cleaning_profile(spark, sf_dir)), arrived=exports)
+    return warehouse.refresh_staging(store, exports, profile=cleaning_profile(spark, sf_dir))
 
 
 def load_csv_files_to_warehouse(
