@@ -6,6 +6,7 @@ from collections import Counter
 
 from emberstar import UNKNOWN
 from emberstar.operators import cleaning, incremental
+from emberstar.plans import dimensions
 from emberstar.plans.inputs import cleaning_profile, raw_exports
 from emberstar.sources import files
 
@@ -32,3 +33,9 @@ def test_swapped_texts_come_back(spark):
     swapped = files.swap_unknown(df, ["b"])
     assert [tuple(r) for r in swapped.collect()] == [(UNKNOWN, None), (None, UNKNOWN), ("", "a")]
     assert files.swap_unknown(swapped, ["b"]).collect() == df.collect()
+
+
+def test_code_reports_store_only_the_columns_they_read(spark, sf_small):
+    codes = {"export_date", *dimensions.dimension_columns(spark, sf_small)}
+    drift = dimensions.code_drift(spark, sf_small)
+    assert set(spark.read.parquet(*drift.inputFiles()).columns) == codes
