@@ -39,3 +39,10 @@ def test_code_reports_store_only_the_columns_they_read(spark, sf_small):
     codes = {"export_date", *dimensions.dimension_columns(spark, sf_small)}
     drift = dimensions.code_drift(spark, sf_small)
     assert set(spark.read.parquet(*drift.inputFiles()).columns) == codes
+
+
+def test_orphaned_keys_move_only_rows_that_may_be_replaced(spark, sf_small):
+    codes = {"id", "incident_date", "export_date", *dimensions.dimension_columns(spark, sf_small)}
+    orphans = dimensions.orphaned_keys(spark, sf_small)
+    assert set(spark.read.parquet(*orphans.inputFiles()).columns) == codes
+    assert "getbit" in orphans._jdf.queryExecution().optimizedPlan().toString().lower()
