@@ -4,8 +4,10 @@ import datetime as dt
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from emberstar import UNKNOWN
-from emberstar.operators import cleaning, incremental
+from emberstar.operators import cleaning, incremental, sieve
 from emberstar.plans import dimensions
 from emberstar.plans.inputs import cleaning_profile, raw_exports
 from emberstar.sources import files
@@ -35,6 +37,14 @@ def test_swapped_texts_come_back(spark):
     assert files.swap_unknown(swapped, ["b"]).collect() == df.collect()
 
 
+def test_few_rows_are_held_for_wanted_ones_among_millions(spark):
+    wanted, others = spark.range(3_000_000), spark.range(10**9, 10**9 + 100_000)
+    absent, possible = sieve.split(others, F.xxhash64("id"), wanted.select(F.xxhash64("id")))
+    assert possible.count() < 2_000
+    absent, possible = sieve.split(spark.range(1_000), F.xxhash64("id"), wanted.select(F.xxhash64("id")))
+    assert (absent.count(), possible.count()) == (0, 1_000)
+
+
 def test_code_reports_store_only_the_columns_they_read(spark, sf_small):
     codes = {"export_date", *dimensions.dimension_columns(spark, sf_small)}
     drift = dimensions.code_drift(spark, sf_small)
