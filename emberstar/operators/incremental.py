@@ -129,9 +129,9 @@ def _qualifies(cursor: str, lookback_days: int) -> Column:
     return F.col(_FIRST) | F.col(_CUR).isNull() | newer
 
 
-def _replaced(delta: DataFrame, key: str) -> DataFrame:
-    """The (key, batch) pairs whose delta rows a later batch replaces: ``_k``, ``_s``, their ``_rows`` and
-    ``_by``, the batch that replaces them.
+def _pairs(delta: DataFrame, key: str) -> DataFrame:
+    """The (key, batch) pairs of the delta rows: ``_k``, ``_s``, their ``_rows`` and ``_by``, the later batch
+    that replaces them, null if none does.
 
     A key is one pair per batch here, however many rows hold it.  A null key is never replaced; that
     is settled after the window, since a filter pushed below it would keep Spark from reusing the
@@ -139,31 +139,40 @@ def _replaced(delta: DataFrame, key: str) -> DataFrame:
     """
     pairs = delta.groupBy(key, _SEQ).agg(F.count(F.lit(1)).alias("_rows"))
     later = F.lead(_SEQ).over(Window.partitionBy(key).orderBy(_SEQ))
-    found = pairs.select(
+    return pairs.select(
         F.col(key).alias("_k"), F.col(_SEQ).alias("_s"), "_rows", F.when(F.col(key).isNotNull(), later).alias("_by")
     )
-    return found.where(F.col("_by").isNotNull())
 
 
-def _maybe_replaced(delta: DataFrame, replaced: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The delta rows that surely stay, and those that may be among the ``replaced`` pairs.
+def _replaced(delta: DataFrame, key: str) -> DataFrame:
+    """The pairs of :func:`_pairs` whose rows a later batch replaces."""
+    return _pairs(delta, key).where(F.col("_by").isNotNull())
+
+
+def _maybe_among(delta: DataFrame, pairs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The delta rows that are surely not among the ``pairs``, and those that may be.
 
     Most rows stay for good, so only the others need to be shuffled whole."""
-    return sieve.split(delta, F.xxhash64(key, _SEQ), replaced.select(F.xxhash64("_k", "_s")))
+    return sieve.split(delta, F.xxhash64(key, _SEQ), pairs.select(F.xxhash64("_k", "_s")))
 
 
-def _surviving(delta: DataFrame, key: str, stored: bool = False) -> DataFrame:
+def _surviving(delta: DataFrame, key: str, stored: bool = False, distinct: bool = False) -> DataFrame:
     """Delta rows not superseded by a later batch's delta holding the same key.
 
     Rows meet the replaced pairs by key and batch, so the rows of a hot key spread over its batches,
     and adaptive execution can split what is left of it: no aggregation sits between shuffle and join.
+    Equal rows share their key and batch, so only pairs of several rows can hold repeats.
     """
-    replaced = _replaced(delta, key).select("_k", "_s")
+    pairs = _pairs(delta, key)
+    # Every pair has rows.  Asking for them here too makes both uses read the same columns, so Spark shuffles once.
+    replaced = pairs.where("_by is not null and _rows > 0").select("_k", "_s")
     same = F.col(key).eqNullSafe(F.col("_k")) & (F.col(_SEQ) == F.col("_s"))
     if not stored:
-        return delta.join(replaced, same, "left_anti")
-    stay, others = _maybe_replaced(delta, replaced, key)
-    return stay.unionByName(others.join(replaced, same, "left_anti"))
+        left = delta.join(replaced, same, "left_anti")
+        return left.dropDuplicates() if distinct else left
+    stay, others = _maybe_among(delta, pairs.where("_by is not null or _rows > 1") if distinct else replaced, key)
+    left = others.join(replaced, same, "left_anti")
+    return stay.unionByName(left.dropDuplicates() if distinct else left)
 
 
 def _true_cursors(delta: DataFrame, batches: DataFrame, key: str, cursor: str) -> DataFrame:
@@ -245,20 +254,22 @@ def replay(
     batch: str = BATCH,
     cursors: DataFrame | None = None,
     stored: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Staging after applying every batch of ``batches`` in ascending ``batch`` order.
 
     ``staging`` is the table before the first batch (missing or empty means the first batch is a
     first build).  Returns rows with the input's columns.  With the ``cursors`` of the whole staging table,
     ``staging`` may be any part of it, and the same part comes back changed.  If all inputs are ``stored``
-    tables, they are read more often, so that few rows are shuffled whole.
+    tables, they are read more often, so that few rows are shuffled whole.  With ``distinct``, rows of a batch
+    that are equal in every column count as one.
     """
     if cursors is None:
         cursors = settled_cursors(
             batches, staging=staging, lookback_days=lookback_days, key=key, cursor=cursor, batch=batch
         )
     delta = _attach(_sequenced(batches, staging, batch), cursors, batch).where(_qualifies(cursor, lookback_days))
-    return _surviving(delta, key, stored).select(*batches.columns)
+    return _surviving(delta, key, stored, distinct).select(*batches.columns)
 
 
 ADDED, REMOVED = "added_on", "removed_on"
@@ -289,7 +300,7 @@ def lifetimes(
     # One row per export: the calendar bounds it.
     removal = F.broadcast(cursors.select(F.col(_SEQ).alias("_by"), F.col("_batch").alias(REMOVED)))
     replaced = _replaced(delta, key).select("_k", "_s", "_by").join(removal, "_by")
-    stay, others = _maybe_replaced(delta, replaced, key) if stored else (None, delta)
+    stay, others = _maybe_among(delta, replaced, key) if stored else (None, delta)
     held = others.join(replaced, F.col(key).eqNullSafe(F.col("_k")) & (F.col(_SEQ) == F.col("_s")), "left")
     if stored:
         held = stay.unionByName(held.select(*delta.columns, REMOVED), allowMissingColumns=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberstar.operators import incremental, marts
+from emberstar.operators.cleaning import clean, normalize_names
 from emberstar.operators.dimensions import dimension_name
 from emberstar.plans import warehouse
 from emberstar.plans.inputs import DEFAULT_RUN_DATE, cleaned_incidents, cleaning_profile, raw_exports, stored_incidents
@@ -41,10 +42,11 @@ def upsert_by_id(spark: SparkSession, sf_dir: str, run_date: str = DEFAULT_RUN_D
 def replayed_staging(spark: SparkSession, sf_dir: str, lookback_days: int = 0) -> DataFrame:
     """Staging after every landed export has gone through the date cursor and the upsert.
 
-    The history is read in several passes, so its cleaned rows are stored once; most passes then read only
-    ids and dates.
+    Cleaning changes neither ids nor dates, so the landed rows are replayed and only those left are cleaned.
     """
-    return incremental.replay(stored_incidents(spark, sf_dir), lookback_days=lookback_days, stored=True)
+    exports = normalize_names(raw_exports(spark, sf_dir))
+    staged = incremental.replay(exports, lookback_days=lookback_days, stored=True, distinct=True)
+    return clean(staged, cleaning_profile(spark, sf_dir), dedupe=False)
 
 
 def refresh_staging_and_marts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberstar import UNKNOWN
 from emberstar.operators import cleaning, incremental, sieve
-from emberstar.plans import dimensions
+from emberstar.plans import dimensions, staging
 from emberstar.plans.inputs import cleaning_profile, raw_exports
 from emberstar.sources import files
 
@@ -30,6 +30,22 @@ def test_stored_replay_equals_plain_replay(spark):
         assert Counter(step(df, stored=True).collect()) == Counter(step(df).collect())
 
 
+def test_replay_drops_repeated_rows_without_shuffling_all(spark):
+    """Made-up exports of six days, each sent twice in part; some repeated rows have no id, one differs in its note."""
+    day = lambda d: dt.date(2024, 1, 1 + d)
+    rows = [(d * 100 + i if i else None, day(d), f"text {d} {i}", day(d)) for d in range(6) for i in range(8)]
+    rows += rows[::3] + rows[::8] + [(101, day(1), "other text", day(1))] + [(i, day(4), "again", day(4)) for i in (1, 1, 2)]
+    df = spark.createDataFrame(rows, "id long, incident_date date, note string, export_date date").localCheckpoint()
+    expected = Counter(incremental.replay(df.dropDuplicates()).collect())
+    for stored in (False, True):
+        assert Counter(incremental.replay(df, stored=stored, distinct=True).collect()) == expected
+
+
+def test_lookback_staging_keeps_no_second_copy_of_the_history(spark, sf_small):
+    staged = staging.staging_load_with_lookback(spark, sf_small)
+    assert set(staged.inputFiles()) == set(raw_exports(spark, sf_small).inputFiles())
+
+
 def test_swapped_texts_come_back(spark):
     df = spark.createDataFrame([(None, None), (UNKNOWN, UNKNOWN), ("", "a")], "a string, b string")
     swapped = files.swap_unknown(df, ["b"])
