@@ -215,10 +215,11 @@ def settled_cursors(
     max_rounds: int | None = None,
 ) -> DataFrame:
     """The cursor that each batch meets when the batches are applied in order: one row per batch, to be
-    passed on to :func:`replay` or :func:`lifetimes`."""
+    passed on to :func:`replay` or :func:`lifetimes`.  Only the key, the date and the batch are read."""
     if lookback_days < 0:
         raise ValueError("lookback_days must be >= 0")
-    rows = _sequenced(batches, staging, batch)
+    used = (key, cursor, batch)
+    rows = _sequenced(batches.select(*used), None if staging is None else staging.select(*used), batch)
     batch_table = _batch_table(rows, batch, cursor)
     cursors = _running_cursors(batch_table)
     if lookback_days == 0:
@@ -244,6 +245,29 @@ def settled_cursors(
         cursors = true
 
 
+def taken(
+    batches: DataFrame,
+    cursors: DataFrame,
+    *,
+    lookback_days: int = 0,
+    key: str = KEY,
+    cursor: str = CURSOR,
+    batch: str = BATCH,
+    count_others: bool = False,
+) -> DataFrame:
+    """The rows that staging takes from their batches, given the ``cursors`` that the batches meet.
+
+    With ``count_others`` the other rows come too, but hold only their key, date and batch, so that
+    :func:`changes` can count them.
+    """
+    attached = _attach(_sequenced(batches, None, batch), cursors, batch)
+    qualifies = _qualifies(cursor, lookback_days)
+    if not count_others:
+        return attached.where(qualifies).select(*batches.columns)
+    kept = (key, cursor, batch)
+    return attached.select(*[c if c in kept else F.when(qualifies, F.col(c)).alias(c) for c in batches.columns])
+
+
 def replay(
     batches: DataFrame,
     *,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberstar.operators import dimensions, incremental, marts, reports
-from emberstar.operators.cleaning import clean, drop_rare_duplicates
+from emberstar.operators.cleaning import clean, drop_rare_duplicates, normalize_names
 from emberstar.operators.profile import CleaningProfile
 from emberstar.session import fresh_dir
 from emberstar.sources import files
@@ -177,7 +177,7 @@ def refresh_staging(
 ) -> DataFrame | None:
     """Apply to staging every export of ``batches`` not applied yet, in order.
 
-    ``batches`` are cleaned rows, or with a ``profile`` raw ones, of which only the exports to apply are cleaned.
+    ``batches`` are cleaned rows, or with a ``profile`` raw ones, of which only those that staging takes are cleaned.
 
     Staging is stored by calendar month, and only the months that an export touches are written again.
 
@@ -201,13 +201,24 @@ def refresh_staging(
     for i in range(0, len(days), size):
         chunk = days[i : i + size]
         rows = batches.where(F.col(incremental.BATCH).between(F.lit(chunk[0]), F.lit(chunk[-1])))
+        current = None if new.replay else store.read(STAGING)
+        cursors = None
         if profile is not None:
-            rows = clean(drop_rare_duplicates(rows), profile, dedupe=False)
+            # Cleaning changes neither ids nor dates, so raw rows tell which of them staging takes.
+            rows = normalize_names(rows)
+            store.write("cursors", incremental.settled_cursors(rows, staging=current, lookback_days=lookback_days))
+            cursors = store.read("cursors")
+            if CHANGES in records:
+                rows = drop_rare_duplicates(rows)
+                rows = incremental.taken(rows, cursors, lookback_days=lookback_days, count_others=True)
+            else:
+                rows = drop_rare_duplicates(incremental.taken(rows, cursors, lookback_days=lookback_days))
+            rows = clean(rows, profile, dedupe=False)
         # The steps below read the rows several times.
         store.write("arriving", rows)
         rows = store.read("arriving")
-        current = None if new.replay else store.read(STAGING)
-        cursors = incremental.settled_cursors(rows, staging=current, lookback_days=lookback_days)
+        if cursors is None:
+            cursors = incremental.settled_cursors(rows, staging=current, lookback_days=lookback_days)
         step = Step(rows, current, lookback_days, cursors)
         months = None
         if records or current is not None:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from emberstar import UNKNOWN
 from emberstar.operators import cleaning, incremental, sieve
-from emberstar.plans import dimensions, staging
+from emberstar.plans import dimensions, staging, warehouse
 from emberstar.plans.inputs import cleaning_profile, raw_exports
 from emberstar.sources import files
+from emberstar.sources.store import TableStore
 
 
 def test_cleaning_stays_within_what_the_jvm_optimises(spark, sf_small):
@@ -46,6 +47,21 @@ def test_lookback_staging_keeps_no_second_copy_of_the_history(spark, sf_small):
     assert set(staged.inputFiles()) == set(raw_exports(spark, sf_small).inputFiles())
 
 
+def test_refresh_stores_only_rows_that_staging_takes(spark, sf_small, scratch):
+    raw, profile = raw_exports(spark, sf_small), cleaning_profile(spark, sf_small)
+    cleaned = cleaning.clean(raw, profile).localCheckpoint()
+    taken = cleaned.count() - incremental.skipped_rows(cleaned).count()
+    store = TableStore(spark, f"{scratch}/plain")
+    staged = warehouse.refresh_staging(store, raw, profile=profile, rebuild_marts=False)
+    assert store.read("arriving").count() == taken < cleaned.count()
+    assert Counter(staged.collect()) == Counter(incremental.replay(cleaned).collect())
+    counted = TableStore(spark, f"{scratch}/counted")
+    warehouse.refresh_staging(counted, raw, profile=profile, rebuild_marts=False, records=[warehouse.CHANGES])
+    arriving = counted.read("arriving")
+    assert (arriving.count(), arriving.where("exported_at is not null").count()) == (cleaned.count(), taken)
+    assert Counter(counted.read(warehouse.CHANGES).collect()) == Counter(incremental.changes(cleaned).collect())
+
+
 def test_swapped_texts_come_back(spark):
     df = spark.createDataFrame([(None, None), (UNKNOWN, UNKNOWN), ("", "a")], "a string, b string")
     swapped = files.swap_unknown(df, ["b"])
