trend_at_every_level: add up small cells instead of following every incident

Symptom: The trend report spilled to disk, 840 MB over 2.3 million export rows.
Evidence: Every incident was copied into up to 16 groups and regrouped by id there: 32 million rows shuffled, 512 MB held by one task.
Fix: Rows and losses add up from weeks within a month, and so do ids found in one such cell; only ids found in several cells are followed into every group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3424 -> 1748 s, shuffle 7.58 -> 1.61 GB, spill 4.19 -> 0.00 GB, read 2.89 -> 2.95 GB, longest task 154 -> 83 s, peak JVM execution memory of a task 2282 -> 403 MB; at 6 GB of input CPU 21256 -> 8331 s, shuffle 42.57 -> 9.30 GB, spill 54.53 -> 0.88 GB, read 17.28 -> 17.67 GB, longest task 168 -> 105 s, peak JVM execution memory of a task 2919 -> 1007 MB; with hot keys, at 1 GB of input CPU 4025 -> 1729 s, shuffle 7.53 -> 1.52 GB, spill 4.28 -> 0.00 GB, read 2.88 -> 2.95 GB, longest task 182 -> 85 s, peak JVM execution memory of a task 2282 -> 403 MB.

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberstar.operators import sieve
 from emberstar.operators.marts import BATTALION, DATE, DISTRICT, ID, PROPERTY_LOSS
 
 DateLike = str | dt.date | None
@@ -141,33 +142,48 @@ def trend_by(df: DataFrame, grain: str = "month", keys: Sequence[str] = (DISTRIC
 
 
 SITUATION = "primary_situation"
+_CELL = ("week", "month", DISTRICT, SITUATION)
+_LEVEL = ("grain", "period", "grouping", DISTRICT, SITUATION)
+
+
+def _at_every_level(cells: DataFrame) -> DataFrame:
+    """Each row once for every group that it counts in, with the group's ``_LEVEL`` in place of its ``_CELL``."""
+    week, month = F.col("week"), F.col("month")
+    none = F.lit(None)
+    whole = F.struct(F.lit("all").alias("grain"), none.cast("date").alias("period"))
+    starts = {"year": F.trunc(month, "year"), "month": month, "week": week}
+    periods = F.array(whole, *[F.struct(F.lit(g).alias("grain"), start.alias("period")) for g, start in starts.items()])
+    groups = F.array(*[
+        F.struct(F.lit(i).alias("grouping"), *[(F.col(k) if k in keys else none.cast("string")).alias(k) for k in (DISTRICT, SITUATION)])
+        for i, keys in enumerate([(DISTRICT, SITUATION), (DISTRICT,), (SITUATION,), ()])
+    ])
+    others = [c for c in cells.columns if c not in _CELL]
+    dated = cells.select(*others, groups.alias("_groups"), F.explode(F.when(month.isNull(), F.array(whole)).otherwise(periods)).alias("_p"))
+    return dated.select(*others, "_p.*", F.explode("_groups").alias("_g")).select(*others, "grain", "period", "_g.*")
 
 
 def trend_levels(df: DataFrame) -> DataFrame:
     """Incidents per period, district and situation with every subtotal.
 
     ``grain`` is 'all', 'year', 'month' or 'week' (null dates count in 'all' only).  Within each period there
-    are groups by both keys, by either, and by neither; a key that a group does not go by is null.  One
-    job: rows are first combined per group and id, which counts distinct ids without holding them.
+    are groups by both keys, by either, and by neither; a key that a group does not go by is null.
+
+    Weeks within a month are the smallest cells, of which all groups consist.  Rows and losses add up from
+    cells to groups, and so do the ids that have a single cell.  Only the few ids found in several cells are
+    followed into every group, to count once there.
     """
-    date, whole = F.col(DATE), F.struct(F.lit("all").alias("grain"), F.lit(None).cast("date").alias("period"))
-    periods = F.array(
-        whole,
-        *[F.struct(F.lit(g).alias("grain"), F.date_trunc(g, date).cast("date").alias("period")) for g in GRAINS],
-    )
-    none = F.lit(None).cast("string")
-    groups = F.array(*[
-        F.struct(F.lit(i).alias("grouping"), d.alias(DISTRICT), s.alias(SITUATION))
-        for i, (d, s) in enumerate([(F.col(DISTRICT), F.col(SITUATION)), (F.col(DISTRICT), none), (none, F.col(SITUATION)), (none, none)])
-    ])
-    rows = df.select(ID, PROPERTY_LOSS, DATE, DISTRICT, SITUATION).groupBy(ID, DATE, DISTRICT, SITUATION).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(PROPERTY_LOSS).alias("loss")
+    rows = df.select(
+        ID, PROPERTY_LOSS, F.trunc(DATE, "week").alias("week"), F.trunc(DATE, "month").alias("month"), DISTRICT, SITUATION
     )
-    dated = rows.select("*", F.explode(F.when(date.isNull(), F.array(whole)).otherwise(periods)).alias("_p"))
-    spread = dated.select(ID, "rows", "loss", "_p.*", F.explode(groups).alias("_g")).select("*", "_g.*")
-    keys = ["grain", "period", "grouping", DISTRICT, SITUATION]
-    per_id = spread.groupBy(*keys, ID).agg(F.sum("rows").alias("rows"), F.sum("loss").alias("loss"))
-    return per_id.groupBy(*keys).agg(
-        F.sum("rows").alias("total_incidents"), F.count(ID).alias("unique_incidents"),
-        F.coalesce(F.sum("loss"), F.lit(0)).cast("bigint").alias("total_property_loss"),
-    ).drop("grouping")
+    placed = rows.where(F.col(ID).isNotNull()).select(ID, *_CELL).distinct()
+    several = placed.groupBy(ID).agg(F.count(F.lit(1)).alias("cells")).where("cells > 1").select(F.xxhash64(ID))
+    settled, others = sieve.split(placed, F.xxhash64(ID), several)
+
+    one = F.lit(1).cast("bigint")
+    counted = rows.select(*_CELL, one.alias("total_incidents"), F.col(PROPERTY_LOSS).alias("total_property_loss"))
+    cells = counted.unionByName(settled.select(*_CELL, one.alias("unique_incidents")), allowMissingColumns=True)
+    measures = ("total_incidents", "unique_incidents", "total_property_loss")
+    sums = [F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
+    once = _at_every_level(others).distinct().select(*_LEVEL, one.alias("unique_incidents"))
+    together = _at_every_level(cells.groupBy(*_CELL).agg(*sums)).unionByName(once, allowMissingColumns=True)
+    return together.groupBy(*_LEVEL).agg(*sums).drop("grouping")
