marts_from_changes: follow only incidents with several rows by id

Symptom: The marts kept from changes can spill on large tables: every moved row is copied into four marts and sorted there by mart, group and id.
Evidence: Over 231,000 export rows that sort is fed 591,000 rows, three for each row that moved; over 2.3 million, 5.8 million rows and up to 102 MB in a task. Nothing spilled at either size.
Fix: An incident with a single row comes and goes with it, so such rows are added up per group at once; only incidents with several rows are sorted by id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3357 -> 3102 s, shuffle 8.29 -> 6.17 GB, spill 0.92 -> 0.00 GB, read 5.70 -> 5.98 GB, longest task 82 -> 94 s, peak JVM execution memory of a task 671 -> 377 MB; at 6 GB of input CPU 14455 -> 13383 s, shuffle 49.62 -> 37.77 GB, spill 5.57 -> 1.75 GB, read 34.03 -> 35.71 GB, longest task 159 -> 88 s, peak JVM execution memory of a task 1161 -> 963 MB; with hot keys, at 1 GB of input CPU 3002 -> 2773 s, shuffle 8.35 -> 6.21 GB, spill 0.88 -> 0.00 GB, read 5.71 -> 6.00 GB, longest task 60 -> 75 s, peak JVM execution memory of a task 671 -> 419 MB.

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberstar.operators import sieve
+
 ID = "id"
 DATE = "incident_date"
 BATTALION = "battalion"
@@ -98,7 +100,9 @@ def marts_changed(
     (null where a mart does not group by them) and the measures, 0 for a group that vanished.
 
     A distinct incident enters a group with its first row there and leaves with its last.  Rows that a batch
-    removes and rows it leaves alone never share an id, so the changed rows tell both.
+    removes and rows it leaves alone never share an id, so the changed rows tell both.  An incident that has a
+    single row comes and goes with it, so only those with several rows are followed by id.  Several steps
+    read ``held``, so it should be stored.
     """
     keys = ["mart", DATE, BATTALION, DISTRICT]
     groups = F.explode(F.array(*[
@@ -116,19 +120,28 @@ def marts_changed(
         ),
         lambda e: (e["sign"] == 1) | e["at"].isNotNull(),
     ))
-    moved = held.select("*", events.alias("_event")).select(
-        groups.alias("_group"), "_event.*", PROPERTY_LOSS, CONTENTS_LOSS
-    )
-    per_id = moved.groupBy(*[F.col(f"_group.{k}").alias(k) for k in (*keys, ID)], "at").agg(
-        F.sum("sign").alias("total_incidents"),
-        F.sum(F.col("sign") * F.col(PROPERTY_LOSS)).alias("total_property_loss"),
-        F.sum(F.col("sign") * F.col(CONTENTS_LOSS)).alias("total_contents_loss"),
+
+    def moves(rows: DataFrame) -> DataFrame:
+        moved = rows.select("*", events.alias("_event")).select(groups.alias("_group"), "_event.*", PROPERTY_LOSS, CONTENTS_LOSS)
+        return moved.select(
+            *[F.col(f"_group.{k}").alias(k) for k in (*keys, ID)], "at", F.col("sign").cast("bigint").alias("total_incidents"),
+            (F.col("sign") * F.col(PROPERTY_LOSS)).alias("total_property_loss"),
+            (F.col("sign") * F.col(CONTENTS_LOSS)).alias("total_contents_loss"),
+        )
+
+    repeated = held.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    single, others = sieve.split(held, F.xxhash64(ID), repeated.select(F.xxhash64(ID)))
+    per_id = moves(others).groupBy(*keys, ID, "at").agg(
+        *[F.sum(m).alias(m) for m in STANDARD_MEASURES if m != "unique_incidents"]
     )
     so_far = Window.partitionBy(*keys, ID).orderBy(F.asc_nulls_first("at"))
     rows = F.sum("total_incidents").over(so_far)
     entered = (rows > 0).cast("bigint") - (rows - F.col("total_incidents") > 0).cast("bigint")
+    both = moves(single).withColumn("unique_incidents", F.col("total_incidents")).unionByName(
+        per_id.withColumn("unique_incidents", entered)
+    )
     per_group = (
-        per_id.withColumn("unique_incidents", F.when(F.col(ID).isNotNull(), entered).otherwise(0))
+        both.withColumn("unique_incidents", F.when(F.col(ID).isNotNull(), F.col("unique_incidents")).otherwise(0))
         .where(F.col("at").isNotNull())
         .groupBy(*keys, F.col("at").alias(batch))
         .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in STANDARD_MEASURES])

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from emberstar.operators import reports
+from emberstar.operators import marts, reports
 
 D = dt.date
 
@@ -19,11 +19,11 @@ def fixed_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def rows_made(plan, operator: str) -> int:
+def rows_made(plan, operator: str, metric: str = "numOutputRows") -> int:
     """The rows that all operators of that name made while ``plan`` ran."""
     below = [plan.children().apply(i) for i in range(plan.children().size())]
-    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == operator else 0
-    return own + sum(rows_made(p, operator) for p in below)
+    own = plan.metrics().apply(metric).value() if plan.nodeName() == operator else 0
+    return own + sum(rows_made(p, operator, metric) for p in below)
 
 
 TREND = "id long, incident_date date, neighborhood_district string, primary_situation string, estimated_property_loss long"
@@ -65,3 +65,33 @@ def test_trend_levels_follow_only_incidents_found_in_several_places(spark, fixed
     levels = reports.trend_levels(spark.createDataFrame(rows, TREND))
     assert Counter(tuple(r) for r in levels.collect()) == counted_one_by_one(rows)
     assert rows_made(levels._jdf.queryExecution().executedPlan(), "Generate") < len(rows)
+
+
+HELD = """id long, incident_date date, battalion string, neighborhood_district string, estimated_property_loss long,
+    estimated_contents_loss long, added_on date, removed_on date"""
+
+
+def test_mart_changes_follow_only_incidents_with_several_rows(spark, fixed_plans):
+    first, second = D(2025, 1, 2), D(2025, 1, 3)
+    held = [(i, first, "B01", "north", 1, 2, first, None) for i in range(3_000)]
+    held += [(-1, first, "B01", "north", 5, 0, first, second), (-1, first, "B02", "north", 6, None, second, None)]
+    held += [(-2, None, "B01", "south", 1, 1, first, None)] * 2 + [(None, None, "B01", None, 1, None, first, None)] * 2
+    held += [(-3, first, "B02", "north", 9, 9, None, second)]  # there before, and gone without a new row
+    changed = marts.marts_changed(spark.createDataFrame(held, HELD))
+    got = {tuple(r) for r in changed.where("mart != 'by_date'").collect()}
+    assert got == {
+        (first, "by_battalion", None, "B01", None, 3_005, 3_002, 3_009, 6_002),
+        (second, "by_battalion", None, "B01", None, 3_004, 3_001, 3_004, 6_002),
+        (second, "by_battalion", None, "B02", None, 0, 0, -3, -9),
+        (first, "by_neighborhood", None, None, "north", 3_001, 3_001, 3_005, 6_000),
+        (second, "by_neighborhood", None, None, "north", 3_000, 3_000, 2_997, 5_991),
+        (first, "by_neighborhood", None, None, "south", 2, 1, 2, 2),
+        (first, "by_neighborhood", None, None, None, 2, 0, 2, 0),
+        (first, "by_day_and_battalion", first, "B01", None, 3_001, None, 3_005, None),
+        (second, "by_day_and_battalion", first, "B01", None, 3_000, None, 3_000, None),
+        (second, "by_day_and_battalion", first, "B02", None, 0, None, -3, None),
+        (first, "by_day_and_battalion", None, "B01", None, 4, None, 4, None),
+    }
+    changed.collect()
+    moved = rows_made(changed._jdf.queryExecution().executedPlan(), "Exchange", "shuffleRecordsWritten")
+    assert moved < 2 * len(held)
