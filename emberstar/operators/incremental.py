@@ -378,22 +378,29 @@ def compare_lookbacks(
     an earlier batch than their last, and else ``current_incidents``.
     """
     # A key with a single row is never replaced, like a row without a key, and needs no grouping by key.
+    # Rows with equal key, date and batch share their fate, so each lookback reads them once, with their number.
     known = F.col(key).isNotNull()
     repeated = batches.where(known).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     single, others = sieve.split(batches.select(key, cursor, batch), F.xxhash64(key), repeated.select(F.xxhash64(key)))
     rows = single.select(F.lit(None).cast(batches.schema[key].dataType).alias(key), known.alias("_known"), cursor, batch)
     checkpoint_root(batches.sparkSession)
-    rows = rows.unionByName(others.withColumn("_known", known)).checkpoint()
+    rows = rows.unionByName(others.withColumn("_known", known)).groupBy(key, "_known", cursor, batch).agg(
+        F.count(F.lit(1)).alias("_alike")
+    ).checkpoint()
     last = rows.where(known).groupBy(key).agg(F.max(batch).alias("_last"))
-    singles = rows.agg(F.count_if(F.col("_known") & ~known)).scalar()
     nothing = F.lit(0).cast("bigint")
+
+    def number(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("_alike"))), nothing)
+
+    singles = rows.agg(number(F.col("_known") & ~known)).scalar()
     compared = []
     for days in lookbacks:
         cursors = settled_cursors(rows, lookback_days=days, key=key, cursor=cursor, batch=batch)
         held = lifetimes(rows.where(known), lookback_days=days, key=key, cursor=cursor, batch=batch, cursors=cursors)
         stays = F.col(REMOVED).isNull()
         per_key = held.groupBy(key).agg(
-            F.count(F.lit(1)).alias("_loaded"), F.count_if(stays).alias("_staged"), F.max(F.when(stays, F.col(batch))).alias("_held")
+            F.sum("_alike").alias("_loaded"), number(stays).alias("_staged"), F.max(F.when(stays, F.col(batch))).alias("_held")
         ).join(last, key, "full")
         compared.append(per_key.agg(
             F.lit(days).alias("lookback_days"),
@@ -404,7 +411,7 @@ def compare_lookbacks(
             F.count_if(F.col("_held") == F.col("_last")).alias("current_incidents"),
         ))
         alone = _attach(_sequenced(rows.where(~known), None, batch), cursors, batch).where(_qualifies(cursor, days))
-        found = alone.agg(F.count(F.lit(1)).alias("_rows"), F.count_if("_known").alias("_found"))
+        found = alone.agg(number(F.lit(True)).alias("_rows"), number(F.col("_known")).alias("_found"))
         compared.append(found.select(
             F.lit(days).alias("lookback_days"), F.col("_rows").alias("loaded_rows"), F.col("_rows").alias("staging_rows"),
             (singles - F.col("_found")).alias("missing_incidents"), nothing.alias("outdated_incidents"),

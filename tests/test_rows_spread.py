@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from emberstar.operators import marts, reports
+from emberstar.operators import incremental, marts, reports
 
 D = dt.date
 
@@ -95,3 +95,19 @@ def test_mart_changes_follow_only_incidents_with_several_rows(spark, fixed_plans
     changed.collect()
     moved = rows_made(changed._jdf.queryExecution().executedPlan(), "Exchange", "shuffleRecordsWritten")
     assert moved < 2 * len(held)
+
+
+def test_lookbacks_share_rows_with_equal_dates(spark, monkeypatch):
+    first, second, third = D(2025, 1, 2), D(2025, 1, 3), D(2025, 1, 4)
+    dates = [(i, first, first) for i in range(500)] + [(i, second, second) for i in range(500, 1_000)]
+    dates += [(None, second, second)] * 3 + [(None, None, first)] * 2 + [(None, None, second)]
+    dates += [(-1, first, first)] * 2 + [(-1, second, second)] * 2 + [(-1, first, third)]  # an old date, sent late
+    dates += [(-2, first, second), (-3, None, third)]
+    read, settle = [], incremental.settled_cursors
+    monkeypatch.setattr(incremental, "settled_cursors", lambda rows, **kw: read.append(rows.count()) or settle(rows, **kw))
+    df = spark.createDataFrame(dates, "id long, incident_date date, export_date date")
+    got = incremental.compare_lookbacks(df, [0, 2])
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 1_009, 1_007, 2, 1, 1_000), (2, 1_011, 1_007, 1, 0, 1_002)]
+    assert max(read) < 20
+    nothing = incremental.compare_lookbacks(df.limit(0), [0])
+    assert [tuple(r) for r in nothing.collect()] == [(0, 0, 0, 0, 0, 0)]
